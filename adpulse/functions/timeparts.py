@@ -21,8 +21,8 @@ def _col(c: str | Column) -> Column:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer floor division that is also right for negative values."""
-    return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("long")
+    """Exact integer floor division (also for negative values), with no floating point."""
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
 def epoch_millis(ts: str | Column) -> Column:
@@ -36,11 +36,11 @@ def utc_day(ts: str | Column) -> Column:
 
 
 def utc_hour(ts: str | Column) -> Column:
-    return (F.pmod(epoch_millis(ts), F.lit(MS_PER_DAY)) / MS_PER_HOUR).cast("int")
+    return F.call_function("div", F.pmod(epoch_millis(ts), F.lit(MS_PER_DAY)), F.lit(MS_PER_HOUR)).cast("int")
 
 
 def utc_minute(ts: str | Column) -> Column:
-    return (F.pmod(epoch_millis(ts), F.lit(MS_PER_HOUR)) / MS_PER_MINUTE).cast("int")
+    return F.call_function("div", F.pmod(epoch_millis(ts), F.lit(MS_PER_HOUR)), F.lit(MS_PER_MINUTE)).cast("int")
 
 
 def minute_index(ts: str | Column) -> Column:
@@ -53,7 +53,8 @@ def minute_parts(index: str | Column) -> tuple[Column, Column, Column]:
     idx = _col(index)
     day = F.date_from_unix_date(floor_div(idx, 1440).cast("int"))
     minute_of_day = F.pmod(idx, F.lit(1440))
-    return day, (minute_of_day / 60).cast("int"), F.pmod(minute_of_day, F.lit(60)).cast("int")
+    hour = F.call_function("div", minute_of_day, F.lit(60)).cast("int")
+    return day, hour, F.pmod(minute_of_day, F.lit(60)).cast("int")
 
 
 def wall_clock_parts(ts: str | Column, tz: str = "UTC") -> tuple[Column, Column, Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.timeparts import utc_day
-from adpulse.operators import counts, fraud, merge, ranking, reach, reports, trend, windows
+from adpulse.operators import counts, fraud, merge, ranking, reach, reports, reviews, trend, windows
 from adpulse.plans.inputs import ClickInputs
 from adpulse.schema import CLICK_FIELDS, GEO_TOTALS_KEY, RECORD_KEY, TOP_ADS_GROUP, TREND_KEY, USER_CLICKS_KEY
 from adpulse.sources import records as rec
@@ -287,3 +287,14 @@ def replace_top_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_ad_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = ClickInputs(spark, data_dir)
     return merge.upsert_points(inp.table("store_ad_trend"), trend.minute_trend(inp.clicks), TREND_KEY)
+
+
+# --- analyst reviews -----------------------------------------------------------------------
+
+def current_review_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.current_verdicts(ClickInputs(spark, data_dir).table("abuse_reviews"))
+
+
+def blacklist_vs_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = ClickInputs(spark, data_dir)
+    return reviews.blacklist_vs_reviews(reviews.current_verdicts(inp.table("abuse_reviews")), inp.blacklist_table)

@@ -412,3 +412,8 @@ BLACKLIST_VS_REVIEWS = "WITH " + _ADMITTED + """
 )
 SELECT day, verdict, user_id IN (SELECT user_id FROM bl_table) AS listed, count(*) AS pairs
 FROM v GROUP BY ALL"""
+
+REPLAYED_LINES = "WITH " + _TAGGED + """
+SELECT broker_time,
+       concat_ws(chr(9), CAST(epoch_ms(event_time) AS VARCHAR), ip, user_id, ad_id, province, city) AS line
+FROM clicks"""

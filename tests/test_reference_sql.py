@@ -54,6 +54,8 @@ PAIRS = {
     "sliding_user_bursts": (Q.sliding_user_bursts, R.SLIDING_USER_BURSTS),
     "watermarked_trend_batch": (Q.watermarked_trend_batch, R.WATERMARKED_MINUTE_TREND),
     "late_clicks_batch": (Q.late_clicks_batch, R.LATE_CLICKS_DROPPED),
+    "current_review_verdicts": (Q.current_review_verdicts, R.CURRENT_REVIEW_VERDICTS),
+    "blacklist_vs_reviews": (Q.blacklist_vs_reviews, R.BLACKLIST_VS_REVIEWS),
 }
 
 # Plain-window oracles generate 360 rows per click; they run on the smallest tables.
