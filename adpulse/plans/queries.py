@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.timeparts import utc_day
-from adpulse.operators import counts, fraud, merge, ranking, reach, reports, reviews, trend, windows
+from adpulse.operators import counts, fraud, fraud_model, merge, ranking, reach, reports, reviews, trend, windows
 from adpulse.plans.inputs import ClickInputs
 from adpulse.schema import CLICK_FIELDS, GEO_TOTALS_KEY, RECORD_KEY, TOP_ADS_GROUP, TREND_KEY, USER_CLICKS_KEY
+from adpulse.session import new_run_folder
 from adpulse.sources import records as rec
 
 # Moment at which the trailing trend is taken when none is given.
@@ -298,3 +299,20 @@ def current_review_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def blacklist_vs_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = ClickInputs(spark, data_dir)
     return reviews.blacklist_vs_reviews(reviews.current_verdicts(inp.table("abuse_reviews")), inp.blacklist_table)
+
+
+def fraud_user_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud score per (user, day) from a model trained on analyst verdicts.
+
+    Features are written below the run folder first, so the five cross-fitted
+    models and the final one read them instead of recomputing them; the final
+    model is saved beside them.
+    """
+    inp = ClickInputs(spark, data_dir)
+    run = new_run_folder(spark, "fraud-model")
+    fraud_model.user_day_features(inp.clicks).write.parquet(f"{run}/features")
+    features = spark.read.parquet(f"{run}/features")
+    verdicts = reviews.current_verdicts(inp.table("abuse_reviews"))
+    scores, _ = fraud_model.score_user_days(features, verdicts, model_path=f"{run}/model")
+    scores.write.parquet(f"{run}/scores")
+    return spark.read.parquet(f"{run}/scores")
