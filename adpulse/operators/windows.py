@@ -61,15 +61,21 @@ def window_intervals(
 
     pane = floor_div(F.unix_millis(F.col(time_col)), slide_ms)
     panes = df.groupBy(*keys, pane.alias("pane")).agg(F.count(F.lit(1)).alias("n"))
-    deltas = panes.select(*keys, (F.col("pane") - (k - 1)).alias("s"), F.col("n").alias("d")).unionByName(
-        panes.select(*keys, (F.col("pane") + 1).alias("s"), (-F.col("n")).alias("d"))
+    # Each pane gives +n where its first window starts and -n after its last one,
+    # plus a zero at the start of each of their blocks, so every block is self-contained.
+    first, after = F.col("pane") - (k - 1), F.col("pane") + 1
+    events = F.array(
+        F.struct(first.alias("s"), F.col("n").alias("d")),
+        F.struct(after.alias("s"), (-F.col("n")).alias("d")),
+        F.struct((floor_div(first, block) * block).alias("s"), F.lit(0).cast("long").alias("d")),
+        F.struct((floor_div(after, block) * block).alias("s"), F.lit(0).cast("long").alias("d")),
     )
-    deltas = deltas.withColumn("blk", floor_div(F.col("s"), block))
-    # A zero delta at each touched block start makes every block self-contained.
-    starts = deltas.select(*keys, "blk").distinct().select(
-        *keys, (F.col("blk") * block).alias("s"), F.lit(0).cast("long").alias("d"), "blk"
+    deltas = (
+        panes.select(*keys, F.explode(events).alias("e"))
+        .groupBy(*keys, F.col("e.s").alias("s"))
+        .agg(F.sum("e.d").alias("d"))
+        .withColumn("blk", floor_div(F.col("s"), block))
     )
-    deltas = deltas.unionByName(starts).groupBy(*keys, "blk", "s").agg(F.sum("d").alias("d"))
 
     totals = deltas.groupBy(*keys, "blk").agg(F.sum("d").alias("blk_total"))
     carry = totals.select(
@@ -107,7 +113,10 @@ def sliding_counts(
     """(window_start, window_end, keys, click_count) for every window with a row in it."""
     window_ms, slide_ms = interval_ms(window), interval_ms(slide)
     runs = window_intervals(df, time_col, keys, window_ms, slide_ms)
-    starts = runs.select(
+    # Runs are few but expand into many rows; spread them so the expansion is parallel.
+    spark = df.sparkSession
+    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    starts = runs.repartition(width).select(
         *keys, "click_count", F.explode(F.sequence(F.col("start"), F.col("stop") - 1)).alias("s")
     )
     start_ts = F.timestamp_millis(F.col("s") * slide_ms)

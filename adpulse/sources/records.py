@@ -60,10 +60,15 @@ def tag_records(records: DataFrame) -> DataFrame:
 def parse_records(records: DataFrame) -> DataFrame:
     """One row per distinct record, tagged, with ``copies`` = rows delivered.
 
-    Copies of a record are equal rows, so grouping on every column is an exact
-    de-duplication that keeps hash aggregation (with map-side combine).
+    Raw records are hash-partitioned by their key first. That is the one
+    shuffle the de-duplication needs anyway (grouping on every column is
+    satisfied by it, so no second exchange is planned), and it lets the
+    parsing run in parallel even when the input arrives in few large splits.
+    Copies of a record are equal rows, so the grouping is an exact
+    de-duplication.
     """
-    tagged = tag_records(records)
+    spread = records.select(*RECORD_KEY, "broker_time", "value").repartition(*RECORD_KEY)
+    tagged = tag_records(spread)
     return tagged.groupBy(*tagged.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
