@@ -79,3 +79,22 @@ def blacklist_hits(blocked: DataFrame, seed: DataFrame, blacklist_table: DataFra
             "blocked_clicks",
         )
     )
+
+
+def blacklist_growth(blacklist_table: DataFrame, batch_seconds: int = 5) -> DataFrame:
+    """(day, flagged, listed): users flagged per UTC day and the blacklist size after it.
+
+    ``day`` is the date of the flagging batch's start. Seed users form one
+    row without a day, which sorts first, so the running sum starts from the
+    seed count. The ordered window runs over one row per day.
+    """
+    flag_day = utc_day(F.timestamp_seconds(F.col("since_batch") * batch_seconds))
+    per_day = blacklist_table.groupBy(
+        F.when(F.col("since_batch") >= 0, flag_day).alias("day")
+    ).agg(F.count(F.lit(1)).alias("flagged"))
+    running = F.sum("flagged").over(
+        Window.orderBy(F.col("day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return per_day.select("day", "flagged", running.cast("long").alias("listed")).where(
+        F.col("day").isNotNull()
+    )

@@ -316,3 +316,8 @@ def fraud_user_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, _ = fraud_model.score_user_days(features, verdicts, model_path=f"{run}/model")
     scores.write.parquet(f"{run}/scores")
     return spark.read.parquet(f"{run}/scores")
+
+
+def blacklist_growth(spark: SparkSession, data_dir: str, threshold: int = 50) -> DataFrame:
+    """Users flagged per day by the feedback rule, and the blacklist size after each day."""
+    return reports.blacklist_growth(ClickInputs(spark, data_dir, threshold).blacklist_table)

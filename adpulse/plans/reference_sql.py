@@ -417,3 +417,13 @@ REPLAYED_LINES = "WITH " + _TAGGED + """
 SELECT broker_time,
        concat_ws(chr(9), CAST(epoch_ms(event_time) AS VARCHAR), ip, user_id, ad_id, province, city) AS line
 FROM clicks"""
+
+BLACKLIST_GROWTH = "WITH " + _ADMITTED + """
+, per_day AS (
+  SELECT CAST(make_timestamp(since_batch * 5 * 1000000) AS DATE) AS day, count(*) AS flagged
+  FROM flagged GROUP BY ALL
+)
+SELECT day, flagged,
+       CAST(sum(flagged) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            + (SELECT count(*) FROM blacklist_users) AS BIGINT) AS listed
+FROM per_day"""

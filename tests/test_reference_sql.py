@@ -56,6 +56,7 @@ PAIRS = {
     "late_clicks_batch": (Q.late_clicks_batch, R.LATE_CLICKS_DROPPED),
     "current_review_verdicts": (Q.current_review_verdicts, R.CURRENT_REVIEW_VERDICTS),
     "blacklist_vs_reviews": (Q.blacklist_vs_reviews, R.BLACKLIST_VS_REVIEWS),
+    "blacklist_growth": (Q.blacklist_growth, R.BLACKLIST_GROWTH),
 }
 
 # Plain-window oracles generate 360 rows per click; they run on the smallest tables.
