@@ -84,6 +84,7 @@ class ClickJob:
         top_n: int = DEFAULT_TOP_N,
         with_user_clicks: bool = True,
         preview_rows: int = 0,
+        compact_every: int = 100,
     ):
         self.spark = spark
         self.layout = layout
@@ -91,6 +92,7 @@ class ClickJob:
         self.top_n = top_n
         self.with_user_clicks = with_user_clicks
         self.preview_rows = preview_rows
+        self.compact_every = compact_every
 
     # -- state of earlier epochs ------------------------------------------------------------
 
@@ -98,12 +100,42 @@ class ClickJob:
         """The blacklist table as stored now; re-read for every epoch."""
         return self.spark.read.parquet(self.layout.blacklist_path).select("user_id")
 
+    def _snapshot(self, before: int | None) -> int | None:
+        """Latest compaction of the carried state taken after an epoch < ``before``."""
+        marks = read_epochs(self.spark, self.layout.out("snapshots"), "upto BIGINT")
+        if before is not None:
+            marks = marks.where(F.col("upto") < before)
+        return marks.agg(F.max("upto")).first()[0]
+
+    def _state(self, name: str, schema: str, before: int | None) -> DataFrame:
+        """Compacted snapshot plus the epochs after it (and before ``before``)."""
+        snap = self._snapshot(before)
+        recent = read_epochs(self.spark, self.layout.out(name), schema, before)
+        if snap is None:
+            return recent.drop("epoch")
+        base = read_epochs(self.spark, self.layout.out(f"{name}_snapshot"), schema).where(F.col("epoch") == snap)
+        return base.drop("epoch").unionByName(recent.where(F.col("epoch") > snap).drop("epoch"))
+
     def flags(self, before: int | None = None) -> DataFrame:
-        return read_epochs(self.spark, self.layout.out("flags"), FLAGS_SCHEMA, before).drop("epoch")
+        return self._state("flags", FLAGS_SCHEMA, before)
 
     def carried_counts(self, before: int) -> DataFrame:
-        carry = read_epochs(self.spark, self.layout.out("carry"), CARRY_SCHEMA, before)
-        return carry.groupBy("user_id", "day", "ad_id").agg(F.sum("click_count").alias("click_count"))
+        carry = self._state("carry", CARRY_SCHEMA, before)
+        return carry.groupBy("user_id", "day", "ad_id").agg(F.sum("click_count").cast("long").alias("click_count"))
+
+    def compact(self, upto: int) -> None:
+        """Fold flags and carried counts of epochs <= ``upto`` into one snapshot.
+
+        The snapshot is written first and its marker last; epochs after
+        ``upto`` read it, while a replay of ``upto`` itself still reads the
+        previous one, so compaction never changes a result.
+        """
+        flags = self.flags(before=upto + 1)
+        carry = self.carried_counts(before=upto + 1)
+        write_epoch(flags, self.layout.out("flags_snapshot"), upto)
+        write_epoch(carry, self.layout.out("carry_snapshot"), upto)
+        marker = self.spark.range(1).select(F.lit(upto).cast("long").alias("upto"))
+        write_epoch(marker, self.layout.out("snapshots"), upto)
 
     # -- one epoch --------------------------------------------------------------------------
 
@@ -118,9 +150,10 @@ class ClickJob:
     def _process(self, batched: DataFrame, epoch: int) -> None:
         seed = self.seed()
         prior = self.flags(before=epoch)
-        new_flags = fraud.flag_users(
-            batched, seed, self.threshold, prior_counts=self.carried_counts(epoch), prior_flags=prior
-        )
+        # Only the (user, day, ad) groups this epoch touches can cross the threshold now.
+        touched = counts.with_day(batched).select("user_id", "day", "ad_id").distinct()
+        carried = self.carried_counts(epoch).join(touched, ["user_id", "day", "ad_id"], "left_semi")
+        new_flags = fraud.flag_users(batched, seed, self.threshold, prior_counts=carried, prior_flags=prior)
         write_epoch(new_flags, self.layout.out("flags"), epoch)
         all_flags = self.flags(before=epoch + 1)
 
@@ -144,6 +177,8 @@ class ClickJob:
             self.layout.out("delta_province_ads"), epoch,
         )
         write_epoch(trend.minute_trend(admitted), self.layout.out("delta_ad_trend"), epoch)
+        if self.compact_every and (epoch + 1) % self.compact_every == 0:
+            self.compact(epoch)
         if self.preview_rows:
             self.preview(self.preview_rows)
 

@@ -77,12 +77,12 @@ def test_click_job_equals_batch_across_restart_and_replay(spark, data_dir, repla
         ad_trend_path=table_path(data_dir, "store_ad_trend"),
     )
     _feed(replay_parts, source, 2)
-    q = ClickJob(spark, layout).start(_stream(spark, source), f"{run}/checkpoint")
+    q = ClickJob(spark, layout, compact_every=2).start(_stream(spark, source), f"{run}/checkpoint")
     q.awaitTermination()
     assert q.exception() is None
     # Stop, more data arrives, restart from the same checkpoint.
     _feed(replay_parts, source, PARTS, start_index=2)
-    job = ClickJob(spark, layout)
+    job = ClickJob(spark, layout, compact_every=3)
     q = job.start(_stream(spark, source), f"{run}/checkpoint")
     q.awaitTermination()
     assert q.exception() is None
