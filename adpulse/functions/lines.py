@@ -15,6 +15,9 @@ from adpulse.schema import MAX_EVENT_MS, TEXT_FIELDS
 
 _MAX_MS_TEXT = str(MAX_EVENT_MS)
 
+# Reasons a record is rejected, in the order they are tested.
+REJECT_REASONS = ("empty", "too_few_fields", "empty_field", "bad_time")
+
 
 def split_fields(value: Column) -> Column:
     """Split on the tab character only, keeping trailing empty fields."""

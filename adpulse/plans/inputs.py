@@ -11,7 +11,7 @@ from adpulse.operators.counts import with_batch
 from adpulse.operators.fraud import dynamic_blacklist
 from adpulse.schema import DEFAULT_THRESHOLD
 from adpulse.sources.blacklist import read_blacklist
-from adpulse.sources.records import CLICK_COLUMNS, parse_records
+from adpulse.sources.records import CLICK_COLUMNS, parse_records, spread_input
 from adpulse.sources.tables import read_table
 
 
@@ -32,7 +32,7 @@ class ClickInputs:
 
     @cached_property
     def records(self) -> DataFrame:
-        return self.table("click_lines")
+        return spread_input(self.table("click_lines"))
 
     @cached_property
     def tagged(self) -> DataFrame:

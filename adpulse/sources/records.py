@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.lines import encode_line, parse_value, reject_reason, split_fields
+from adpulse.functions.lines import REJECT_REASONS, encode_line, parse_value, reject_reason, split_fields
 from adpulse.schema import CLICK_FIELDS, RECORD_KEY
 
 CLICK_COLUMNS = RECORD_KEY + ["broker_time"] + CLICK_FIELDS
@@ -60,16 +60,35 @@ def tag_records(records: DataFrame) -> DataFrame:
 def parse_records(records: DataFrame) -> DataFrame:
     """One row per distinct record, tagged, with ``copies`` = rows delivered.
 
-    Raw records are hash-partitioned by their key first. That is the one
-    shuffle the de-duplication needs anyway (grouping on every column is
-    satisfied by it, so no second exchange is planned), and it lets the
-    parsing run in parallel even when the input arrives in few large splits.
-    Copies of a record are equal rows, so the grouping is an exact
-    de-duplication.
+    Parsing runs in the scan stage, so only the narrow parsed columns (and the
+    raw value of rejected records) cross the de-duplication shuffle. Copies
+    of a record are equal rows, so grouping on every column is an exact
+    de-duplication with map-side combine.
     """
-    spread = records.select(*RECORD_KEY, "broker_time", "value").repartition(*RECORD_KEY)
-    tagged = tag_records(spread)
-    return tagged.groupBy(*tagged.columns).agg(F.count(F.lit(1)).alias("copies"))
+    tagged = tag_records(records)
+    # The reason travels as an aggregate (copies agree on it), so a later filter on it
+    # stays above the de-duplication instead of being pushed into the scan, and
+    # each line is parsed once. A numeric code keeps the aggregation hash-based.
+    reasons = F.array(*[F.lit(r) for r in REJECT_REASONS])
+    code = F.coalesce(F.array_position(reasons, F.col("reason")), F.lit(0))
+    others = [c for c in tagged.columns if c != "reason"]
+    grouped = tagged.groupBy(*others).agg(F.max(code).alias("_code"), F.count(F.lit(1)).alias("copies"))
+    reason = F.when(F.col("_code") > 0, F.element_at(reasons, F.col("_code").cast("int")))
+    return grouped.select(*RECORD_KEY, "broker_time", reason.alias("reason"), *others[4:], "copies")
+
+
+def spread_input(records: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer splits than the cluster has cores.
+
+    An unsplittable file (one large row group, a gzip file) is scanned by a
+    single task, and parsing would run there. Only in that case the raw
+    records are dealt round-robin to every core first; inputs with enough
+    splits are left alone and parse in their scan tasks.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.isStreaming or records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
 
 
 def parse_clicks(records: DataFrame) -> DataFrame:

@@ -46,9 +46,8 @@ def sf001() -> str:
 
 
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")
-    ) else os.path.join(data_root(), "odd")
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
 
 
 def duck(data_dir: str):
