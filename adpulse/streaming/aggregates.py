@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adpulse.functions.timeparts import MS_PER_MINUTE, minute_index, utc_day
 from adpulse.operators import counts, trend
 from adpulse.schema import CLICK_FIELDS, RECORD_KEY
-from adpulse.streaming.epochs import read_epochs, write_epoch
+from adpulse.streaming.epochs import read_epochs, write_epoch, write_epochs
 from adpulse.streaming.ingest import DEDUP_DELAY, distinct_tagged
 
 
@@ -90,11 +90,12 @@ class WatermarkedTrend:
         marked = trend.split_late(batched, self.delay, self.prior_max(epoch)).persist()
         try:
             kept = trend.minute_counts(marked.where(~F.col("late")))
-            write_epoch(kept, f"{self.root}/counts", epoch)
             late = marked.where(F.col("late")).select(*RECORD_KEY, "event_time", "ad_id", "batch", "watermark")
-            write_epoch(late, f"{self.root}/late", epoch)
-            write_epoch(marked.agg(F.max(F.unix_millis("event_time")).alias("max_ms")),
-                        f"{self.root}/marks", epoch)
+            latest = marked.agg(F.max(F.unix_millis("event_time")).alias("max_ms"))
+            write_epochs(
+                [(kept, f"{self.root}/counts"), (late, f"{self.root}/late"), (latest, f"{self.root}/marks")],
+                epoch,
+            )
         finally:
             marked.unpersist()
 

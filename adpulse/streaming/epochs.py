@@ -10,6 +10,8 @@ half-written epoch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -34,3 +36,19 @@ def read_epochs(spark: SparkSession, path: str, schema: str, before: int | None
     if before is not None:
         df = df.where(F.col("epoch") < before)
     return df
+
+
+def write_epochs(outputs: list[tuple[DataFrame, str]], epoch: int) -> None:
+    """Write independent outputs of one epoch as concurrent Spark jobs.
+
+    Each output is its own job; running them from a thread pool lets the
+    scheduler overlap them. The first failure is raised, failing the batch,
+    and a replay rewrites every output's partition.
+    """
+    if len(outputs) == 1:
+        write_epoch(outputs[0][0], outputs[0][1], epoch)
+        return
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = [pool.submit(write_epoch, df, path, epoch) for df, path in outputs]
+        for f in futures:
+            f.result()

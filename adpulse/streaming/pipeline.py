@@ -36,7 +36,7 @@ from adpulse.schema import (
     TREND_KEY,
     USER_CLICKS_KEY,
 )
-from adpulse.streaming.epochs import read_epochs, write_epoch
+from adpulse.streaming.epochs import read_epochs, write_epoch, write_epochs
 from adpulse.streaming.ingest import DEDUP_DELAY, distinct_tagged
 
 ADMITTED_SCHEMA = (
@@ -158,25 +158,26 @@ class ClickJob:
         all_flags = self.flags(before=epoch + 1)
 
         carry = fraud.drop_blacklisted(fraud.drop_blacklisted(batched, seed), prior)
-        write_epoch(counts.count_by(counts.with_day(carry), ["user_id", "day", "ad_id"]),
-                    self.layout.out("carry"), epoch)
-
         admitted = fraud.admit_clicks(batched, seed, all_flags).select(*RECORD_KEY, *CLICK_FIELDS, "batch")
-        write_epoch(admitted, self.layout.out("admitted"), epoch)
+        write_epochs([
+            (counts.count_by(counts.with_day(carry), ["user_id", "day", "ad_id"]), self.layout.out("carry")),
+            (admitted, self.layout.out("admitted")),
+        ], epoch)
         admitted = read_epochs(self.spark, self.layout.out("admitted"), ADMITTED_SCHEMA).where(
             F.col("epoch") == epoch
         ).drop("epoch")
 
+        deltas = [
+            (counts.geo_ad_counts(admitted), self.layout.out("delta_geo_totals")),
+            (counts.count_by(counts.with_day(admitted), ["day", "province", "ad_id"]),
+             self.layout.out("delta_province_ads")),
+            (trend.minute_trend(admitted), self.layout.out("delta_ad_trend")),
+        ]
         if self.with_user_clicks:
             once = fraud.valid_clicks(admitted, 1, "batch")
-            write_epoch(counts.count_by(counts.with_day(once), USER_CLICKS_KEY),
-                        self.layout.out("delta_user_clicks"), epoch)
-        write_epoch(counts.geo_ad_counts(admitted), self.layout.out("delta_geo_totals"), epoch)
-        write_epoch(
-            counts.count_by(counts.with_day(admitted), ["day", "province", "ad_id"]),
-            self.layout.out("delta_province_ads"), epoch,
-        )
-        write_epoch(trend.minute_trend(admitted), self.layout.out("delta_ad_trend"), epoch)
+            deltas.append((counts.count_by(counts.with_day(once), USER_CLICKS_KEY),
+                           self.layout.out("delta_user_clicks")))
+        write_epochs(deltas, epoch)
         if self.compact_every and (epoch + 1) % self.compact_every == 0:
             self.compact(epoch)
         if self.preview_rows:
