@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adpulse.functions.timeparts import MS_PER_MINUTE, minute_index, utc_day
+from adpulse.functions.timeparts import MS_PER_MINUTE, utc_day
 from adpulse.operators import counts, trend
 from adpulse.schema import CLICK_FIELDS, RECORD_KEY
 from adpulse.streaming.epochs import read_epochs, write_epoch, write_epochs
@@ -127,6 +127,3 @@ class WatermarkedTrend:
 
     def late_clicks(self) -> DataFrame:
         return read_epochs(self.spark, f"{self.root}/late", self.LATE_SCHEMA).drop("epoch")
-
-
-__all__ = ["WatermarkedTrend", "minute_index", "parsed_stream", "read_running_counts", "start_running_counts"]
