@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.timeparts import utc_day
@@ -149,7 +149,16 @@ def arrival_window_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_user_bursts(spark: SparkSession, data_dir: str, threshold: int = 50) -> DataFrame:
-    peaks = windows.window_peaks(ClickInputs(spark, data_dir).clicks, "event_time", ["user_id", "ad_id"])
+    """(user, ad) pairs whose clicks exceed ``threshold`` within some 30-minute window.
+
+    A window never holds more than the pair's total, so only pairs with more
+    than ``threshold`` clicks in all are windowed: an exact pruning that
+    leaves the expensive step to a handful of candidates.
+    """
+    clicks = ClickInputs(spark, data_dir).clicks
+    keys = ["user_id", "ad_id"]
+    candidates = counts.count_by(clicks, keys).where(F.col("click_count") > threshold).select(*keys)
+    peaks = windows.window_peaks(clicks.join(candidates, keys, "left_semi"), "event_time", keys)
     return peaks.where(F.col("max_clicks") > threshold)
 
 
@@ -219,19 +228,29 @@ def blacklist_hits_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per arrival day: every record read, and where it went."""
+    """Per arrival day: every record read, and where it went.
+
+    All flags are computed on the one table of distinct records: the repeat
+    test is a window over the click's fields within its batch, and admission
+    looks users up in the seed list and the flag table (both small, broadcast
+    when their measured size allows), so no join on the record key is needed.
+    """
     inp = ClickInputs(spark, data_dir)
-    valid = fraud.valid_clicks(inp.batched, 1, "batch").select(*RECORD_KEY, F.lit(1).alias("_valid"))
-    admitted = inp.admitted.select(*RECORD_KEY, F.lit(1).alias("_admitted"))
+    records = counts.with_batch(inp.tagged)
+    accepted = F.col("reason").isNull()
+    same_click = Window.partitionBy("reason", "batch", *CLICK_FIELDS)
+    seeds = inp.seed.select("user_id", F.lit(True).alias("_seed"))
+    flags = inp.blacklist_table.where(F.col("since_batch") >= 0)
     per_record = (
-        inp.tagged.join(valid, RECORD_KEY, "left")
-        .join(admitted, RECORD_KEY, "left")
+        records.join(seeds, "user_id", "left")
+        .join(flags, "user_id", "left")
         .select(
             utc_day("broker_time").alias("arrival_day"),
             "copies",
-            F.col("reason").isNull().cast("long").alias("accepted"),
-            F.coalesce("_valid", F.lit(0)).alias("valid"),
-            F.coalesce("_admitted", F.lit(0)).alias("admitted"),
+            accepted.cast("long").alias("accepted"),
+            (accepted & (F.count(F.lit(1)).over(same_click) <= 1)).cast("long").alias("valid"),
+            (accepted & F.col("_seed").isNull()
+             & (F.col("since_batch").isNull() | (F.col("batch") <= F.col("since_batch")))).cast("long").alias("admitted"),
         )
     )
     s = per_record.groupBy("arrival_day").agg(
