@@ -30,10 +30,15 @@ from adpulse.streaming.pipeline import ClickJob, StoreLayout
 
 
 def click_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's click table as a stream of topic records."""
-    return read_click_stream(
+    """The folder's click table as a stream of topic records.
+
+    A replayed table arrives as few large files, each scanned by one task, so
+    records are dealt round-robin to every core before they are parsed.
+    """
+    records = read_click_stream(
         spark, "parquet", data_dir, options={"pathGlobFilter": "click_lines.parquet", "maxFilesPerTrigger": "1"}
     )
+    return records.repartition(spark.sparkContext.defaultParallelism)
 
 
 def _finish(*queries) -> None:

@@ -86,8 +86,12 @@ class WatermarkedTrend:
         return marks.agg(F.max("max_ms")).first()[0]
 
     def process(self, clicks: DataFrame, epoch: int) -> None:
-        batched = counts.with_batch(clicks)
+        batched = counts.with_batch(clicks).persist()
+        if batched.isEmpty():
+            batched.unpersist()
+            return
         marked = trend.split_late(batched, self.delay, self.prior_max(epoch)).persist()
+        batched.unpersist()
         try:
             kept = trend.minute_counts(marked.where(~F.col("late")))
             late = marked.where(F.col("late")).select(*RECORD_KEY, "event_time", "ad_id", "batch", "watermark")

@@ -143,7 +143,9 @@ class ClickJob:
         """Apply one epoch of parsed clicks (RECORD_KEY, broker_time, six fields)."""
         batched = counts.with_batch(clicks).persist()
         try:
-            self._process(batched, epoch)
+            # Spark runs an empty micro-batch when only the watermark moved; it changes nothing.
+            if not batched.isEmpty():
+                self._process(batched, epoch)
         finally:
             batched.unpersist()
 
