@@ -54,6 +54,14 @@ DELTA_SCHEMAS = {
 }
 
 
+DELTA_KEYS = {
+    "user_clicks": USER_CLICKS_KEY,
+    "geo_totals": GEO_TOTALS_KEY,
+    "province_ads": ["day", "province", "ad_id"],
+    "ad_trend": TREND_KEY,
+}
+
+
 @dataclass
 class StoreLayout:
     """Where one run of the job keeps its state and outputs.
@@ -124,16 +132,21 @@ class ClickJob:
         return carry.groupBy("user_id", "day", "ad_id").agg(F.sum("click_count").cast("long").alias("click_count"))
 
     def compact(self, upto: int) -> None:
-        """Fold flags and carried counts of epochs <= ``upto`` into one snapshot.
+        """Fold the state and store deltas of epochs <= ``upto`` into one snapshot.
 
         The snapshot is written first and its marker last; epochs after
         ``upto`` read it, while a replay of ``upto`` itself still reads the
         previous one, so compaction never changes a result.
         """
-        flags = self.flags(before=upto + 1)
-        carry = self.carried_counts(before=upto + 1)
-        write_epoch(flags, self.layout.out("flags_snapshot"), upto)
-        write_epoch(carry, self.layout.out("carry_snapshot"), upto)
+        outputs = [
+            (self.flags(before=upto + 1), self.layout.out("flags_snapshot")),
+            (self.carried_counts(before=upto + 1), self.layout.out("carry_snapshot")),
+        ]
+        for name, keys in DELTA_KEYS.items():
+            if name != "user_clicks" or self.with_user_clicks:
+                summed = self._deltas(name, keys, before=upto + 1)
+                outputs.append((summed, self.layout.out(f"delta_{name}_snapshot")))
+        write_epochs(outputs, upto)
         marker = self.spark.range(1).select(F.lit(upto).cast("long").alias("upto"))
         write_epoch(marker, self.layout.out("snapshots"), upto)
 
@@ -187,8 +200,9 @@ class ClickJob:
 
     # -- published tables -------------------------------------------------------------------
 
-    def _deltas(self, name: str, keys: list[str]) -> DataFrame:
-        d = read_epochs(self.spark, self.layout.out(f"delta_{name}"), DELTA_SCHEMAS[name])
+    def _deltas(self, name: str, keys: list[str], before: int | None = None) -> DataFrame:
+        """All new counts of one store table so far, summed per key."""
+        d = self._state(f"delta_{name}", DELTA_SCHEMAS[name], before)
         return d.groupBy(*keys).agg(F.sum("click_count").cast("long").alias("click_count"))
 
     def _base(self, path: str | None, name: str) -> DataFrame:
@@ -212,7 +226,7 @@ class ClickJob:
 
     def top_ads(self) -> DataFrame:
         ranked = ranking.top_ads_per_province(
-            self._deltas("province_ads", ["day", "province", "ad_id"]), self.top_n
+            self._deltas("province_ads", DELTA_KEYS["province_ads"]), self.top_n
         )
         return merge.replace_groups(self._base(self.layout.top_ads_path, "top_ads"), ranked, TOP_ADS_GROUP)
 
