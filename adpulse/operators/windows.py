@@ -53,14 +53,24 @@ def window_intervals(
     ``s * slide`` for ``start <= s < stop`` holds ``click_count`` rows of
     ``df``. Windows are half-open [start, start + window).
     """
+    slide_ms = interval_ms(slide)
+    pane = floor_div(F.unix_millis(F.col(time_col)), slide_ms)
+    panes = df.groupBy(*keys, pane.alias("pane")).agg(F.count(F.lit(1)).alias("n"))
+    return intervals_from_panes(panes, keys, window, slide)
+
+
+def intervals_from_panes(
+    panes: DataFrame, keys: list[str], window: str | int = "30 minutes", slide: str | int = "5 seconds"
+) -> DataFrame:
+    """``window_intervals`` from counts per slide-sized pane: (keys, pane, n).
+
+    Lets a stream keep only pane counts as state and derive every window from them.
+    """
     window_ms, slide_ms = interval_ms(window), interval_ms(slide)
     if window_ms % slide_ms:
         raise ValueError("window must be a multiple of slide")
     k = window_ms // slide_ms
     block = max(k, MS_PER_DAY // slide_ms)
-
-    pane = floor_div(F.unix_millis(F.col(time_col)), slide_ms)
-    panes = df.groupBy(*keys, pane.alias("pane")).agg(F.count(F.lit(1)).alias("n"))
     # Each pane gives +n where its first window starts and -n after its last one,
     # plus a zero at the start of each of their blocks, so every block is self-contained.
     first, after = F.col("pane") - (k - 1), F.col("pane") + 1
@@ -111,10 +121,16 @@ def sliding_counts(
     slide: str | int = "5 seconds",
 ) -> DataFrame:
     """(window_start, window_end, keys, click_count) for every window with a row in it."""
+    return expand_windows(window_intervals(df, time_col, keys, window, slide), keys, window, slide)
+
+
+def expand_windows(
+    runs: DataFrame, keys: list[str], window: str | int = "30 minutes", slide: str | int = "5 seconds"
+) -> DataFrame:
+    """One row per window of each run: (window_start, window_end, keys, click_count)."""
     window_ms, slide_ms = interval_ms(window), interval_ms(slide)
-    runs = window_intervals(df, time_col, keys, window_ms, slide_ms)
     # Runs are few but expand into many rows; spread them so the expansion is parallel.
-    spark = df.sparkSession
+    spark = runs.sparkSession
     width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     starts = runs.repartition(width).select(
         *keys, "click_count", F.explode(F.sequence(F.col("start"), F.col("stop") - 1)).alias("s")

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions.timeparts import MS_PER_MINUTE, utc_day
 from adpulse.operators import counts, trend
+from adpulse.operators.windows import expand_windows, interval_ms, intervals_from_panes
 from adpulse.schema import CLICK_FIELDS, RECORD_KEY
 from adpulse.streaming.epochs import read_epochs, write_epoch, write_epochs
 from adpulse.streaming.ingest import DEDUP_DELAY, distinct_tagged
@@ -60,6 +61,57 @@ def read_running_counts(spark: SparkSession, out_path: str, schema: str, keys: l
     return latest.select(*keys, "click_count")
 
 
+def start_pane_counts(
+    records: DataFrame,
+    keys: list[str],
+    out_path: str,
+    checkpoint_dir: str,
+    time_col: str = "event_time",
+    slide: str = "5 seconds",
+    watermark: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Streaming clicks per slide-sized pane and key: the state behind sliding windows.
+
+    Panes are tumbling windows, so each click updates one state row instead of
+    the 360 rows of its 30-minute sliding windows. Without ``watermark`` no
+    click is dropped and panes are kept for ever; with one, panes older than
+    the watermark are final and Spark evicts them.
+    """
+    trigger = trigger or {"availableNow": True}
+    clicks = parsed_stream(records)
+    if watermark:
+        clicks = clicks.withWatermark(time_col, watermark)
+    panes = clicks.groupBy(F.window(time_col, slide).alias("w"), *keys).agg(
+        F.count(F.lit(1)).alias("click_count")
+    )
+    slide_ms = interval_ms(slide)
+    rows = panes.select(
+        F.call_function("div", F.unix_millis(F.col("w.start")), F.lit(slide_ms)).alias("pane"), *keys, "click_count"
+    )
+    return (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(lambda df, epoch: write_epoch(df, out_path, epoch))
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def read_sliding_counts(
+    spark: SparkSession,
+    out_path: str,
+    keys: list[str],
+    key_schema: str,
+    window: str = "30 minutes",
+    slide: str = "5 seconds",
+) -> DataFrame:
+    """(window_start, window_end, keys, click_count) from the pane counts written so far."""
+    panes = read_running_counts(spark, out_path, f"pane BIGINT, {key_schema}, click_count BIGINT", ["pane", *keys])
+    runs = intervals_from_panes(panes.withColumnRenamed("click_count", "n"), keys, window, slide)
+    return expand_windows(runs, keys, window, slide)
+
+
 class WatermarkedTrend:
     """Clicks per ad and minute with a bounded wait for late clicks.
 

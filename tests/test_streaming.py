@@ -155,3 +155,20 @@ def test_ingest_lands_every_record_once(spark, data_dir, replay_parts):
     _same(quarantine, Q.click_rejects_quarantine(spark, data_dir))
     records = spark.read.parquet(table_path(data_dir, "click_lines")).select(*RECORD_KEY).distinct().count()
     assert landed.count() + quarantine.count() == records
+
+
+def test_sliding_counts_stream_equals_batch(spark, data_dir, replay_parts):
+    from adpulse.streaming.aggregates import read_sliding_counts, start_pane_counts
+
+    run = tempfile.mkdtemp(prefix="adpulse-slide-")
+    source = f"{run}/source"
+    os.makedirs(source)
+    _feed(replay_parts, source, 2)
+    start_pane_counts(_stream(spark, source), ["ad_id"], f"{run}/out", f"{run}/ck").awaitTermination()
+    _feed(replay_parts, source, PARTS, start_index=2)
+    start_pane_counts(_stream(spark, source), ["ad_id"], f"{run}/out", f"{run}/ck").awaitTermination()
+    got = read_sliding_counts(spark, f"{run}/out", ["ad_id"], "ad_id STRING")
+    want = Q.sliding_ad_counts(spark, data_dir)
+    assert got.columns == want.columns
+    assert got.exceptAll(want).count() == 0
+    assert want.exceptAll(got).count() == 0
