@@ -75,7 +75,8 @@ def blacklist_hits(blocked: DataFrame, seed: DataFrame, blacklist_table: DataFra
         .select(
             "day", "user_id",
             F.coalesce(F.col("_seed"), F.lit("flagged")).alias("source"),
-            F.when(F.col("_seed").isNotNull(), F.lit(-1)).otherwise(F.col("since_batch")).cast("long").alias("since_batch"),
+            F.when(F.col("_seed").isNotNull(), F.lit(-1))
+            .otherwise(F.col("since_batch")).cast("long").alias("since_batch"),
             "blocked_clicks",
         )
     )

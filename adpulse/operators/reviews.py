@@ -17,7 +17,9 @@ def current_verdicts(reviews: DataFrame) -> DataFrame:
         .groupBy("user_id", "day")
         .agg(F.max(F.struct("reviewed_at", "review_id", "verdict")).alias("v"))
     )
-    return latest.select("user_id", "day", F.col("v.verdict").alias("verdict"), F.col("v.review_id").alias("review_id"))
+    return latest.select(
+        "user_id", "day", F.col("v.verdict").alias("verdict"), F.col("v.review_id").alias("review_id")
+    )
 
 
 def blacklist_vs_reviews(verdicts: DataFrame, blacklist_table: DataFrame) -> DataFrame:

@@ -65,14 +65,18 @@ def write_backfill(spark: SparkSession, data_dir: str, out_dir: str, threshold:
     return paths
 
 
-def summarize(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """(table, rows, click_total) of written store tables, computed by Spark."""
+def summarize_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table, rows, click_total) of store tables, computed by Spark."""
     parts = []
-    for name, path in paths.items():
-        df = spark.read.parquet(path)
+    for name, df in tables.items():
         total = F.sum("click_count").cast("long") if "click_count" in df.columns else F.lit(None).cast("long")
         parts.append(df.agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows"), total.alias("click_total")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def summarize(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """(table, rows, click_total) of written store tables."""
+    return summarize_tables({name: spark.read.parquet(path) for name, path in paths.items()})

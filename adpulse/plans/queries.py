@@ -250,7 +250,8 @@ def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             accepted.cast("long").alias("accepted"),
             (accepted & (F.count(F.lit(1)).over(same_click) <= 1)).cast("long").alias("valid"),
             (accepted & F.col("_seed").isNull()
-             & (F.col("since_batch").isNull() | (F.col("batch") <= F.col("since_batch")))).cast("long").alias("admitted"),
+             & (F.col("since_batch").isNull() | (F.col("batch") <= F.col("since_batch"))))
+            .cast("long").alias("admitted"),
         )
     )
     s = per_record.groupBy("arrival_day").agg(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators import counts
-from adpulse.plans.backfill import summarize, write_backfill
+from adpulse.plans.backfill import summarize, summarize_tables, write_backfill
 from adpulse.plans.inputs import ClickInputs
 from adpulse.schema import CLICK_FIELDS, GEO_TOTALS_KEY, RECORD_KEY
 from adpulse.session import new_run_folder
@@ -150,14 +150,7 @@ def _job_summary(job: ClickJob, with_user_clicks: bool) -> DataFrame:
     }
     if with_user_clicks:
         tables["user_clicks"] = job.user_clicks()
-    parts = []
-    for name, df in tables.items():
-        total = F.sum("click_count").cast("long") if "click_count" in df.columns else F.lit(None).cast("long")
-        parts.append(df.agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows"), total.alias("click_total")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return summarize_tables(tables)
 
 
 def click_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ STREAM = [
 @pytest.fixture(scope="module")
 def clicks(spark):
     df = spark.createDataFrame(
-        STREAM, "row INT, batch BIGINT, ms BIGINT, ip STRING, user_id STRING, ad_id STRING, province STRING, city STRING"
+        STREAM,
+        "row INT, batch BIGINT, ms BIGINT, ip STRING, user_id STRING, ad_id STRING, province STRING, city STRING",
     )
     return df.select(
         F.lit("t").alias("topic"), F.lit(0).alias("kafka_partition"), F.col("row").cast("long").alias("kafka_offset"),
