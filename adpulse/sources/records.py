@@ -86,10 +86,15 @@ def spread_input(records: DataFrame) -> DataFrame:
     records are dealt round-robin to every core first; inputs with enough
     splits are left alone and parse in their scan tasks.
     """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.isStreaming or records.rdd.getNumPartitions() >= cores:
+    if records.isStreaming:
         return records
-    return records.repartition(cores)
+    try:
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        splits = records.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return records
+    return records if splits >= cores else records.repartition(cores)
 
 
 def parse_clicks(records: DataFrame) -> DataFrame:
