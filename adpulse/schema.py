@@ -19,10 +19,10 @@ TEXT_FIELDS = CLICK_FIELDS[1:]
 # Largest accepted event time: 9999-12-31 23:59:59.999 UTC in epoch milliseconds.
 MAX_EVENT_MS = 253402300799999
 
-# Micro-batch length of the original jobs; logical batches are cut by arrival time.
+# Length of a logical micro-batch of the click jobs; batches are cut by arrival time.
 BATCH_SECONDS = 5
 
-# Defaults of the original jobs.
+# Defaults of the click jobs: daily offender limit, ranking length, trend window and slide.
 DEFAULT_THRESHOLD = 50
 DEFAULT_TOP_N = 5
 TREND_WINDOW = "30 minutes"
