@@ -81,6 +81,33 @@ class StoreLayout:
         return f"{self.root}/{name}"
 
 
+@dataclass
+class JdbcStore:
+    """Relational copies of the store tables, kept up to date epoch by epoch.
+
+    Each epoch is applied with set-based statements in one transaction per
+    table, recorded so that a replayed epoch is skipped. ``load`` writes the
+    starting tables (stored repeats merged into one row per key).
+    """
+
+    url: str
+    properties: dict[str, str]
+    tables: dict[str, str]  # store name -> database table
+
+    def load(self, job: "ClickJob") -> None:
+        from adpulse.sources.jdbc import write_jdbc
+
+        starting = {
+            "user_clicks": job.user_clicks(with_deltas=False),
+            "geo_totals": job.geo_totals(with_deltas=False),
+            "top_ads": job._base(job.layout.top_ads_path, "top_ads"),
+            "ad_trend": job.ad_trend(with_deltas=False),
+            "blacklist": job.seed().select("user_id", F.lit(-1).cast("long").alias("since_batch")),
+        }
+        for name, table in self.tables.items():
+            write_jdbc(starting[name], self.url, table, self.properties, mode="overwrite")
+
+
 class ClickJob:
     """The feedback job. ``with_user_clicks=False`` is the revised job without the per-user table."""
 
@@ -93,6 +120,7 @@ class ClickJob:
         with_user_clicks: bool = True,
         preview_rows: int = 0,
         compact_every: int = 100,
+        jdbc: JdbcStore | None = None,
     ):
         self.spark = spark
         self.layout = layout
@@ -101,6 +129,7 @@ class ClickJob:
         self.with_user_clicks = with_user_clicks
         self.preview_rows = preview_rows
         self.compact_every = compact_every
+        self.jdbc = jdbc
 
     # -- state of earlier epochs ------------------------------------------------------------
 
@@ -193,11 +222,41 @@ class ClickJob:
             deltas.append((counts.count_by(counts.with_day(once), USER_CLICKS_KEY),
                            self.layout.out("delta_user_clicks")))
         write_epochs(deltas, epoch)
+        if self.jdbc is not None:
+            self._apply_jdbc(epoch)
         if self.compact_every and (epoch + 1) % self.compact_every == 0:
             self.compact(epoch)
         if self.preview_rows:
             self.preview(self.preview_rows)
 
+    def _apply_jdbc(self, epoch: int) -> None:
+        """Apply this epoch's committed deltas to the relational store."""
+        from adpulse.sources.jdbc import merge_epoch_jdbc, replace_groups_jdbc
+
+        store, props = self.jdbc, self.jdbc.properties
+
+        def delta(name: str) -> DataFrame:
+            d = read_epochs(self.spark, self.layout.out(f"delta_{name}"), DELTA_SCHEMAS[name])
+            return d.where(F.col("epoch") == epoch).drop("epoch")
+
+        for name in ("user_clicks", "geo_totals"):
+            if name in store.tables and (name != "user_clicks" or self.with_user_clicks):
+                merge_epoch_jdbc(delta(name), store.url, store.tables[name], DELTA_KEYS[name], epoch, "add", props)
+        if "ad_trend" in store.tables:
+            touched = delta("ad_trend").select(*TREND_KEY)
+            points = self._deltas("ad_trend", TREND_KEY).join(touched, TREND_KEY, "left_semi")
+            merge_epoch_jdbc(points, store.url, store.tables["ad_trend"], TREND_KEY, epoch, "replace", props)
+        if "top_ads" in store.tables:
+            groups = delta("province_ads").select(*TOP_ADS_GROUP).distinct()
+            totals = self._deltas("province_ads", DELTA_KEYS["province_ads"]).join(groups, TOP_ADS_GROUP, "left_semi")
+            ranked = ranking.top_ads_per_province(totals, self.top_n)
+            replace_groups_jdbc(ranked, store.url, store.tables["top_ads"], TOP_ADS_GROUP, epoch, props)
+        if "blacklist" in store.tables:
+            flags = read_epochs(self.spark, self.layout.out("flags"), FLAGS_SCHEMA).where(
+                F.col("epoch") == epoch
+            ).drop("epoch")
+            merge_epoch_jdbc(flags, store.url, store.tables["blacklist"], ["user_id"], epoch, "insert", props)
+
     # -- published tables -------------------------------------------------------------------
 
     def _deltas(self, name: str, keys: list[str], before: int | None = None) -> DataFrame:
@@ -212,16 +271,21 @@ class ClickJob:
                                               "click_count BIGINT, rank INT")
         return self.spark.read.parquet(path)
 
-    def user_clicks(self) -> DataFrame:
+    def _new(self, name: str, keys: list[str], with_deltas: bool) -> DataFrame:
+        if with_deltas:
+            return self._deltas(name, keys)
+        return self.spark.createDataFrame([], DELTA_SCHEMAS[name])
+
+    def user_clicks(self, with_deltas: bool = True) -> DataFrame:
         return merge.merge_counts(
             self._base(self.layout.user_clicks_path, "user_clicks"),
-            self._deltas("user_clicks", USER_CLICKS_KEY), USER_CLICKS_KEY,
+            self._new("user_clicks", USER_CLICKS_KEY, with_deltas), USER_CLICKS_KEY,
         )
 
-    def geo_totals(self) -> DataFrame:
+    def geo_totals(self, with_deltas: bool = True) -> DataFrame:
         return merge.merge_counts(
             self._base(self.layout.geo_totals_path, "geo_totals"),
-            self._deltas("geo_totals", GEO_TOTALS_KEY), GEO_TOTALS_KEY,
+            self._new("geo_totals", GEO_TOTALS_KEY, with_deltas), GEO_TOTALS_KEY,
         )
 
     def top_ads(self) -> DataFrame:
@@ -230,9 +294,10 @@ class ClickJob:
         )
         return merge.replace_groups(self._base(self.layout.top_ads_path, "top_ads"), ranked, TOP_ADS_GROUP)
 
-    def ad_trend(self) -> DataFrame:
+    def ad_trend(self, with_deltas: bool = True) -> DataFrame:
         return merge.upsert_points(
-            self._base(self.layout.ad_trend_path, "ad_trend"), self._deltas("ad_trend", TREND_KEY), TREND_KEY
+            self._base(self.layout.ad_trend_path, "ad_trend"), self._new("ad_trend", TREND_KEY, with_deltas),
+            TREND_KEY,
         )
 
     def blacklist(self) -> DataFrame:

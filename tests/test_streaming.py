@@ -172,3 +172,52 @@ def test_sliding_counts_stream_equals_batch(spark, data_dir, replay_parts):
     assert got.columns == want.columns
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_click_job_keeps_a_jdbc_store(spark, data_dir, replay_parts):
+    import uuid
+
+    from adpulse.sources.jdbc import read_jdbc
+    from adpulse.streaming.pipeline import JdbcStore
+
+    run = tempfile.mkdtemp(prefix="adpulse-jdbc-")
+    source = f"{run}/source"
+    os.makedirs(source)
+    # Spark's Derby dialect binds a null string as CLOB, which Derby rejects for VARCHAR
+    # columns, so the stored tables start from copies without null text values.
+    base = {}
+    for name in ("store_user_clicks", "store_geo_totals", "store_top_ads", "store_ad_trend"):
+        df = spark.read.parquet(table_path(data_dir, name))
+        text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+        for c in text:
+            df = df.where(F.col(c).isNotNull())
+        df.write.parquet(f"{run}/{name}.parquet")
+        base[name] = f"{run}/{name}.parquet"
+    layout = StoreLayout(
+        root=f"{run}/store",
+        blacklist_path=table_path(data_dir, "blacklist_users"),
+        user_clicks_path=base["store_user_clicks"],
+        geo_totals_path=base["store_geo_totals"],
+        top_ads_path=base["store_top_ads"],
+        ad_trend_path=base["store_ad_trend"],
+    )
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    names = ["user_clicks", "geo_totals", "top_ads", "ad_trend", "blacklist"]
+    store = JdbcStore(f"jdbc:derby:memory:job{uuid.uuid4().hex[:8]};create=true", props,
+                      {n: n.upper() for n in names})
+    store.load(ClickJob(spark, layout))
+    _feed(replay_parts, source, 2)
+    ClickJob(spark, layout, jdbc=store).start(_stream(spark, source), f"{run}/checkpoint").awaitTermination()
+    _feed(replay_parts, source, PARTS, start_index=2)
+    job = ClickJob(spark, layout, jdbc=store, compact_every=2)
+    q = job.start(_stream(spark, source), f"{run}/checkpoint")
+    q.awaitTermination()
+    assert q.exception() is None
+
+    inputs = ClickInputs(spark, data_dir)
+    inputs.table = lambda name: spark.read.parquet(base.get(name) or table_path(data_dir, name))
+    want = store_tables(inputs, inputs.admitted, inputs.blacklist_table)
+    for name in names:
+        got = read_jdbc(spark, store.url, store.tables[name], props)
+        got = got.select(*[F.col(c).cast(want[name].schema[c].dataType).alias(c) for c in want[name].columns])
+        assert normalize(got.collect()) == normalize(want[name].collect()), name
