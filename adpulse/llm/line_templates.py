@@ -24,6 +24,8 @@ MIN_TOKENS = 4
 #: Constant share of a template's tokens, and least share of a leaf's documents for a constant.
 SIMILARITY = 0.6
 SLOT_SHARE = 0.1
+#: Leaves are told apart by so many marks where lines are read a second time.
+LEAF_MARKS = 1 << 18
 
 
 def _plain(text: Column) -> Column:
@@ -55,7 +57,11 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
 
     # Texts of the different lines of a leaf, each read once from its first document.
     several = variants.where("n_variants > 1")
-    texts = _lines(docs).select(F.col("doc_id").alias("first_id"), F.xxhash64(plain).alias("line"), "plain")
+    # A fixed number of leaf marks, small enough for every executor, spares most lines the join.
+    mark = F.pmod("leaf", F.lit(LEAF_MARKS)).alias("mark")
+    texts = _lines(docs).select(F.col("doc_id").alias("first_id"), leaf, F.xxhash64(plain).alias("line"), "plain")
+    marked = texts.withColumn("mark", mark).join(F.broadcast(several.select(mark).distinct()), "mark", "left_semi")
+    texts = marked.select("first_id", "line", "plain")
     slots = several.join(texts.dropDuplicates(["first_id", "line"]), ["first_id", "line"]).select(
         "leaf", "line", "n_docs", "leaf_docs", "first_id", F.posexplode(F.split("plain", " ")).alias("place", "token")
     )
