@@ -125,11 +125,11 @@ def _shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _covered_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text_key, start, stop) of repeated bytes, from suffixes sorted by leading bytes and document."""
+    """(doc_id, start, stop) of repeated bytes, from suffixes sorted by leading bytes and document."""
     known, previous = None, None
     for batch in batches:
         lead_all = batch.column("lead").to_numpy()
-        columns = [batch.column(c).to_numpy() for c in ("doc_id", "text_key", "start")]
+        columns = [batch.column(c).to_numpy() for c in ("doc_id", "start")]
         texts_all = batch.column("strings").to_pylist()
         sizes = np.cumsum([len(t) - LENGTH + 1 for t in texts_all])
         begin = 0
@@ -137,7 +137,7 @@ def _covered_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             done = sizes[begin - 1] if begin else 0
             stop = max(begin + 1, int(np.searchsorted(sizes, done + STRINGS_AT_ONCE)))
             lead, texts = lead_all[begin:stop], texts_all[begin:stop]
-            doc, key, start = (c[begin:stop] for c in columns)
+            doc, start = (c[begin:stop] for c in columns)
             if previous != lead[0]:
                 known = None
             owner, at, known = repeated_strings(lead, doc, texts, known)
@@ -147,8 +147,9 @@ def _covered_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ends = np.append(np.flatnonzero(new)[1:], len(at)) - 1
                 own, first = owner[new], at[new]
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": doc[own], "text_key": key[own],
-                    "start": start[own] + first, "stop": start[own] + at[ends] + LENGTH,
+                    "doc_id": doc[own],
+                    "start": (start[own] + first).astype(np.int32),
+                    "stop": (start[own] + at[ends] + LENGTH).astype(np.int32),
                 })
 
 
@@ -167,8 +168,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
 
     Every byte covered by a string of 50 bytes that also starts in a document with a smaller
     doc_id is removed; ``kept`` holds the other bytes. Texts under 50 bytes lose nothing, null
-    texts are empty. Rows with a null doc_id stay whole and remove nothing elsewhere; rows that
-    share a doc_id do not remove each other's strings. Other columns are ignored.
+    texts are empty. Rows with a null doc_id stay whole and remove nothing elsewhere. A doc_id
+    stands for one text; repeated rows get the same result each. Other columns are ignored.
     """
 
     def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +185,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     def strings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                doc_id, key, text, grams = (batch.column(k)[row].as_py() for k in range(4))
+                doc_id, text, grams = (batch.column(k)[row].as_py() for k in range(3))
                 data = text.encode("utf-8", "replace")
                 gram, place, first, last = suffixes(data)
                 use = np.flatnonzero(np.isin(gram, np.array(grams, np.int64)))
@@ -192,15 +193,22 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({
                         "lead": _pieces(data)[place[use]].view(np.int64) ^ np.int64(-(2**63)),
                         "doc_id": np.full(len(use), doc_id, np.int64),
-                        "text_key": np.full(len(use), key, np.int64),
-                        "start": first[use],
+                        "start": first[use].astype(np.int32),
                         "strings": pa.array([data[a : b + LENGTH] for a, b in zip(first[use], last[use])], pa.binary()),
                     })
 
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    known = texts.where("doc_id is not null")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Texts are dealt out by document once; all joins below read the same shuffled rows.
+    dealt = texts.where("doc_id is not null").repartition("doc_id")
+
+    # A copy of an earlier text loses everything and can't be the first to have a string.
+    same = [F.octet_length("text").alias("size"), F.xxhash64("text").alias("key"), F.hash("text").alias("more")]
+    prints = texts.where("doc_id is not null").select("doc_id", *same)
+    firsts = prints.groupBy("size", "key", "more").agg(F.min("doc_id").alias("first_id"))
+    copies = prints.join(firsts, ["size", "key", "more"]).where("doc_id > first_id").select("doc_id", "size").distinct()
+
     shared = (
-        known.select("doc_id", "text")
+        dealt.join(copies, "doc_id", "left_anti")
         .mapInArrow(grams_of, "gram long, doc_id long")
         .repartition("gram")
         .sortWithinPartitions("gram")
@@ -209,15 +217,15 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
         .agg(F.collect_set("gram").alias("grams"))
     )
     runs = (
-        texts.join(shared, "doc_id")
-        .select("doc_id", "text_key", "text", "grams")
-        .mapInArrow(strings_of, "lead long, doc_id long, text_key long, start long, strings binary")
+        dealt.join(shared, "doc_id")
+        .select("doc_id", "text", "grams")
+        .mapInArrow(strings_of, "lead long, doc_id long, start int, strings binary")
         .repartitionByRange("lead")
         .sortWithinPartitions("lead", "doc_id")
-        .mapInArrow(_covered_runs, "doc_id long, text_key long, start long, stop long")
-        .groupBy("doc_id", "text_key")
+        .mapInArrow(_covered_runs, "doc_id long, start int, stop int")
+        .union(copies.where(F.col("size") >= LENGTH).select("doc_id", F.lit(0), "size"))
+        .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
-        .withColumnRenamed("text_key", "run_key")
     )
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
@@ -230,11 +238,10 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
             rows.append((len(data) - len(kept), len(merged), kept))
         return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
 
-    # Joined on doc_id alone, as above, so that both joins read the same shuffled texts.
-    per_doc = runs.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("run_key", "runs"))).alias("by_key"))
-    joined = texts.join(per_doc, "doc_id", "left")
+    without_id = texts.where("doc_id is null").withColumn("runs", F.lit(None).cast(runs.schema["runs"].dataType))
+    joined = dealt.join(runs, "doc_id", "left").select("doc_id", "text", "runs").union(without_id)
     return joined.select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", F.col("by_key")[F.col("text_key")]).alias("c")
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "runs").alias("c")
     ).select("doc_id", "n_bytes", "c.*")
 
 
