@@ -93,7 +93,15 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.desc("n"), "key").limit(HELD_WORDS).collect()
+    # Words are held from a count on that keeps them within HELD_WORDS, found by a histogram.
+    step = F.floor(F.log2("n") * 64)
+    least, held_words = 0, 0
+    for number, n in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        held_words += n
+        if held_words > HELD_WORDS:
+            least = number + 1
+            break
+    top = sorted(counts.where(step >= least).collect(), key=lambda row: (-row["n"], row["key"]))
     own = {row["key"]: (k, row["n"]) for k, row in enumerate(top[:OWN_CLASSES])}
     held = own | {row["key"]: (row["class"], row["n"]) for row in top[OWN_CLASSES:]}
     mass = np.full(CLASSES, 0.5)
