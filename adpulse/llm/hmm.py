@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.text import fold, lower_words, read_corpus, stored
+from adpulse.llm.text import fold, hashed_sample, lower_words, read_corpus, stored
 
 STATES = 6
 #: Words that are classes of their own, and classes that share the other words.
@@ -163,19 +163,16 @@ def _normalised(starts: np.ndarray, moves: np.ndarray, emissions: np.ndarray, co
 
 
 def train_hmm(texts: DataFrame, vocabulary: Vocabulary, first_pieces: int = 2_000, first_rounds: int = 25, rounds: int = 2) -> Hmm:
-    """Fit to the ``text`` column: ``first_rounds`` over one piece each of up to ``first_pieces``
-    texts, to tell the states apart, then ``rounds`` over all texts."""
+    """Fit to the texts (doc_id, text): ``first_rounds`` over one piece each of about ``first_pieces``
+    of them, to tell the states apart, then ``rounds`` over all texts."""
     corpus = vocabulary.class_mass / vocabulary.class_mass.sum()
 
     @F.pandas_udf("array<long>")
     def piece(column: pd.Series) -> pd.Series:
         return pd.Series([next(_pieces(iter([t]), vocabulary)) for t in column])
 
-    keyed = texts.where("text is not null").select("text", F.xxhash64("text").alias("key"))
-    limits = [k for k, in keyed.select("key").orderBy("key").limit(first_pieces).collect()]
-    start = []
-    if limits:
-        start = [np.array(p) for p, in keyed.where(F.col("key") <= limits[-1]).dropDuplicates(["key"]).orderBy("key").select(piece("text")).collect()]
+    picked = hashed_sample(texts.where("text is not null").select("doc_id", "text"), first_pieces)
+    start = [np.array(p) for _, p in sorted(picked.select("doc_id", piece("text")).collect())]
     rng = np.random.default_rng(5)
     model = _normalised(
         np.zeros(STATES), np.eye(STATES) * 9 + 0.2, 1e3 * corpus[:, None] * rng.gamma(1.0, 1.0, (CLASSES, STATES)), corpus / PRIOR

@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from adpulse.llm.text import fold, read_corpus
@@ -26,7 +25,7 @@ FEATURES = 4096
 #: Lengths are compared in steps of a factor of two, up to 2^31 letters.
 LENGTH_STEPS = 32
 #: A text is rejected below this share of the lowest cosine seen for its length.
-MARGIN = 0.8
+MARGIN = 0.6
 UNDETERMINED = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -89,13 +88,13 @@ def _centroids(vectors: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
 def train_language_model(
     labelled: DataFrame, rows_per_language: int = 1000, centroids_per_language: int = 4
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of ``labelled``; rows without either are ignored.
+    """Learn from ``labelled`` (doc_id, text, lang); rows without text or lang are ignored.
 
-    Document frequencies come from all rows. The centroids are fitted on the driver, on up to
-    ``rows_per_language`` rows of each language, chosen by a hash of their text. A row
+    Document frequencies come from all rows. The centroids are fitted on the driver, on about
+    ``rows_per_language`` rows of each language, chosen by a hash of their doc_id. A row
     reaches the driver as a vector of fixed size, however long its text is.
     """
-    rows = labelled.where("text is not null and lang is not null").select("text", "lang")
+    rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, total = np.zeros(FEATURES, np.int64), 0
@@ -121,13 +120,11 @@ def train_language_model(
 
         return texts.map(pack)
 
-    keyed = rows.withColumn("key", F.xxhash64("text"))
-    last = keyed.select("lang", "key").withColumn("n", F.row_number().over(W.partitionBy("lang").orderBy("key")))
-    limits = last.where(F.col("n") <= rows_per_language).groupBy("lang").agg(F.max("key").alias("limit"), F.max("n").alias("n"))
+    spread = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
     wanted = F.lit(False)
-    for lang, limit, _ in limits.collect():
-        wanted = wanted | ((F.col("lang") == lang) & (F.col("key") <= limit))
-    picked = keyed.where(wanted).dropDuplicates(["lang", "key"]).select("lang", vector_of("text").alias("vector")).toPandas()
+    for lang, n in rows.groupBy("lang").count().collect():
+        wanted = wanted | ((F.col("lang") == lang) & (spread <= rows_per_language / n))
+    picked = rows.where(wanted).select("lang", vector_of("text").alias("vector")).toPandas()
 
     languages, owner, centres = tuple(sorted(picked["lang"].unique())), [], []
     floor = np.ones(LENGTH_STEPS, np.float32)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.text import read_corpus, stored, word_list
+from adpulse.llm.text import hashed_sample, read_corpus, stored, word_list
 
 REPEAT_WINDOW = 5
 MIN_WORDS = 10
@@ -155,9 +155,10 @@ def document_statistics(docs: DataFrame) -> DataFrame:
 
 
 def train_rules(labelled: DataFrame, max_rows: int = 30_000) -> list[Rule]:
-    """Learn from statistics and ``quality`` (1 good, 0 bad) of at most ``max_rows`` rows, chosen by a hash."""
-    picked = labelled.where("quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = picked.selectExpr("quality", *(f"double({sql}) as {name}" for name, sql in FEATURES.items())).toPandas()
+    """Learn from statistics and ``quality`` (1 good, 0 bad) of about ``max_rows`` rows, chosen by a hash."""
+    picked = hashed_sample(labelled.where("quality in (0, 1)"), max_rows)
+    rows = picked.selectExpr("doc_id", "quality", *(f"double({sql}) as {name}" for name, sql in FEATURES.items())).toPandas()
+    rows = rows.sort_values("doc_id", ignore_index=True)
     return learn_rules(rows, (rows["quality"] == 0).to_numpy())
 
 

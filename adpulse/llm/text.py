@@ -33,6 +33,12 @@ def fold(doc_id: Column, parts: int) -> Column:
     return F.crc32(doc_id.cast("string")) % parts
 
 
+def hashed_sample(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows chosen by a hash of doc_id, the same in every run; all rows if there are fewer."""
+    share = min(1.0, size / max(rows.count(), 1))
+    return rows.where(F.xxhash64(F.lit("sample"), "doc_id") / F.lit(2.0**64) + 0.5 <= share)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Compute once and keep in the session's shared checkpoint folder.
 

@@ -17,12 +17,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.text import fold, read_corpus
+from adpulse.llm.text import fold, hashed_sample, read_corpus
 
 BUCKETS = 1 << 18
 GRAMS = (3, 4, 5)
 WINDOW = 24
 DIMENSIONS = 4
+#: A round passes over its windows once, or as often as it takes to make so many steps.
+MIN_STEPS = 400
 #: Texts scored together; bounds the memory of a task.
 TEXTS_AT_ONCE = 200
 
@@ -88,17 +90,18 @@ class ToxicityModel:
 
 
 def _train_windows(
-    words: list[bytes], windows: np.ndarray, labels: np.ndarray, rng: np.random.Generator, epochs: int,
+    words: list[bytes], windows: np.ndarray, labels: np.ndarray, rng: np.random.Generator,
     vectors: np.ndarray, softmax: np.ndarray, squares: np.ndarray,
 ) -> None:
-    """Adagrad on vectors and softmax together. windows: (n, WINDOW) word numbers, -1 for none."""
+    """One round of Adagrad on vectors and softmax together. windows: (n, WINDOW) word numbers, -1 for none."""
     owner, gram = subwords(words)
     first = np.searchsorted(owner, np.arange(len(words) + 1))
     share = labels.mean()
     weight = np.where(labels == 1, 0.5 / max(share, 1e-6), 0.5 / max(1 - share, 1e-6))
     head_squares = np.full_like(softmax, 1e-6)
-    for _ in range(epochs):
-        for part in np.array_split(rng.permutation(len(windows)), max(1, len(windows) // 256)):
+    batches = max(1, len(windows) // 256)
+    for _ in range(-(-MIN_STEPS // batches)):
+        for part in np.array_split(rng.permutation(len(windows)), batches):
             own = windows[part]
             row, _ = np.nonzero(own >= 0)
             used, word = np.unique(own[own >= 0], return_inverse=True)
@@ -140,17 +143,17 @@ def _log_odds_line(worst: np.ndarray, labels: np.ndarray) -> tuple[float, float]
 def train_toxicity_model(
     labelled: DataFrame, rows_per_label: int = 2000, max_chars: int = 20_000, seed: int = 11
 ) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0/1); rows with nulls are ignored.
+    """Learn from ``doc_id``, ``text`` and ``toxic`` (0/1); rows with nulls are ignored.
 
-    The fit runs on the driver over at most ``rows_per_label`` rows of each label with at
-    most ``max_chars`` characters, chosen by a hash of their text. With rows of one label
+    The fit runs on the driver over about ``rows_per_label`` rows of each label with at
+    most ``max_chars`` characters, chosen by a hash of their doc_id. With rows of one label
     only, every text scores 0.5.
     """
-    rows = labelled.where(F.col("toxic").isin(0, 1) & (F.length("text") <= max_chars)).select("text", "toxic")
+    rows = labelled.where(F.col("toxic").isin(0, 1) & (F.length("text") <= max_chars)).select("doc_id", "text", "toxic")
     picked = [
         (text, label)
         for label in (0, 1)
-        for text, in rows.where(F.col("toxic") == label).select("text").orderBy(F.xxhash64("text"), "text").limit(rows_per_label).collect()
+        for _, text in sorted(hashed_sample(rows.where(F.col("toxic") == label).select("doc_id", "text"), rows_per_label).collect())
     ]
     labels = np.array([label for _, label in picked], np.int64)
     if len(set(labels)) < 2:
@@ -175,7 +178,7 @@ def train_toxicity_model(
 
     # At first every window has its document's label. Then only those windows of a toxic
     # document stay toxic that look it: its worst one, and others as bad as most worst ones.
-    _train_windows(words, windows[own], labels[owner][own], rng, 1, vectors, softmax, squares)
+    _train_windows(words, windows[own], labels[owner][own], rng, vectors, softmax, squares)
     for _ in range(3):
         score = _window_scores(model(), words, windows)
         worst = np.full(len(texts), -np.inf)
@@ -183,7 +186,7 @@ def train_toxicity_model(
         bar = np.median(worst[(labels == 1) & np.isfinite(worst)])
         toxic = (labels[owner] == 1) & ((score >= worst[owner]) | (score >= bar))
         use = own & (toxic | (labels[owner] == 0))
-        _train_windows(words, windows[use], toxic[use].astype(np.int64), rng, 1, vectors, softmax, squares)
+        _train_windows(words, windows[use], toxic[use].astype(np.int64), rng, vectors, softmax, squares)
     score = _window_scores(model(), words, windows)
     worst = np.zeros(len(texts))
     np.maximum.at(worst, owner, score - score.min())
