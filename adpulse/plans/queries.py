@@ -25,6 +25,16 @@ DEFAULT_AS_OF = dt.datetime(2026, 3, 4, 12, 0, tzinfo=dt.timezone.utc)
 CLICK_OUT = RECORD_KEY + CLICK_FIELDS
 
 
+def _written(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` as a new version in the shared work folder and read it back.
+
+    The version holds the whole table, so writing a batch again cannot count it twice.
+    """
+    path = f"{new_run_folder(spark, name)}/table"
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- records -------------------------------------------------------------------------------
 
 def decode_click_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +49,7 @@ def parse_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_rejects_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that cannot be parsed, with the first reason."""
-    return rec.click_rejects(ClickInputs(spark, data_dir).records)
+    return _written(spark, rec.click_rejects(ClickInputs(spark, data_dir).records), "click-rejects")
 
 
 def encode_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,29 +295,34 @@ def merge_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = ClickInputs(spark, data_dir)
     valid = fraud.valid_clicks(inp.batched, 1, "batch")
     new = counts.count_by(counts.with_day(valid), USER_CLICKS_KEY)
-    return merge.merge_counts(inp.table("store_user_clicks"), new, USER_CLICKS_KEY)
+    merged = merge.merge_counts(inp.table("store_user_clicks"), new, USER_CLICKS_KEY)
+    return _written(spark, merged, "user-clicks")
 
 
 def merge_geo_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = ClickInputs(spark, data_dir)
-    return merge.merge_counts(inp.table("store_geo_totals"), counts.geo_ad_counts(inp.clicks), GEO_TOTALS_KEY)
+    merged = merge.merge_counts(inp.table("store_geo_totals"), counts.geo_ad_counts(inp.clicks), GEO_TOTALS_KEY)
+    return _written(spark, merged, "geo-totals")
 
 
 def append_blacklist(spark: SparkSession, data_dir: str, threshold: int = 50) -> DataFrame:
     inp = ClickInputs(spark, data_dir)
     offenders = fraud.offender_users(fraud.daily_offenders(inp.clicks, threshold))
-    return merge.append_new_users(inp.table("blacklist_users"), offenders)
+    merged = merge.append_new_users(inp.table("blacklist_users"), offenders)
+    return _written(spark, merged, "blacklist")
 
 
 def replace_top_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = ClickInputs(spark, data_dir)
     ranked = ranking.top_ads_per_province(counts.province_ad_counts(inp.clicks))
-    return merge.replace_groups(inp.table("store_top_ads"), ranked, TOP_ADS_GROUP)
+    merged = merge.replace_groups(inp.table("store_top_ads"), ranked, TOP_ADS_GROUP)
+    return _written(spark, merged, "top-ads")
 
 
 def upsert_ad_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = ClickInputs(spark, data_dir)
-    return merge.upsert_points(inp.table("store_ad_trend"), trend.minute_trend(inp.clicks), TREND_KEY)
+    merged = merge.upsert_points(inp.table("store_ad_trend"), trend.minute_trend(inp.clicks), TREND_KEY)
+    return _written(spark, merged, "ad-trend")
 
 
 # --- analyst reviews -----------------------------------------------------------------------

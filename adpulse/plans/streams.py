@@ -23,21 +23,23 @@ from adpulse.session import new_run_folder
 from adpulse.sources.jdbc import read_jdbc, write_jdbc
 from adpulse.sources.replay import clicks_in_span, write_replay
 from adpulse.sources.stream import read_click_stream
-from adpulse.sources.tables import table_path
+from adpulse.sources.tables import read_table, table_path
 from adpulse.streaming.aggregates import WatermarkedTrend, read_running_counts, start_running_counts
 from adpulse.streaming.ingest import start_ingest
 from adpulse.streaming.pipeline import ClickJob, StoreLayout
 
 
-def click_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's click table as a stream of topic records.
+def click_record_stream(spark: SparkSession, data_dir: str, bytes_per_trigger: int = 8 << 30) -> DataFrame:
+    """The folder's click table, one file or a folder of parts, as a stream of topic records.
 
     A replayed table arrives as few large files, each scanned by one task, so
-    records are dealt round-robin to every core before they are parsed.
+    records are dealt round-robin to every core before they are parsed. A missing
+    table is an error.
     """
-    records = read_click_stream(
-        spark, "parquet", data_dir, options={"pathGlobFilter": "click_lines.parquet", "maxFilesPerTrigger": "1"}
-    )
+    read_table(spark, data_dir, "click_lines")
+    # As a pattern, the path may name a file as well as a folder.
+    path = table_path(data_dir, "click_line[s]")
+    records = read_click_stream(spark, "parquet", path, options={"maxBytesPerTrigger": str(bytes_per_trigger)})
     return records.repartition(spark.sparkContext.defaultParallelism)
 
 

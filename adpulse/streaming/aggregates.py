@@ -24,12 +24,12 @@ from adpulse.operators import counts, trend
 from adpulse.operators.windows import expand_windows, interval_ms, intervals_from_panes
 from adpulse.schema import CLICK_FIELDS, RECORD_KEY
 from adpulse.streaming.epochs import read_epochs, write_epoch, write_epochs
-from adpulse.streaming.ingest import DEDUP_DELAY, distinct_tagged
+from adpulse.streaming.ingest import distinct_tagged
 
 
-def parsed_stream(records: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
+def parsed_stream(records: DataFrame) -> DataFrame:
     """Accepted clicks of a record stream, each record once."""
-    return distinct_tagged(records, dedup_delay).where(F.col("reason").isNull()).select(
+    return distinct_tagged(records).where(F.col("reason").isNull()).select(
         *RECORD_KEY, "broker_time", *CLICK_FIELDS
     )
 

@@ -27,12 +27,30 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     )
 
 
-def read_epochs(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """All committed epochs of an output (``before`` keeps epochs < before)."""
+def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        df = spark.read.schema(f"{schema}, epoch BIGINT").parquet(path)
-    except AnalysisException:
+        spark.read.schema("epoch BIGINT").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def read_epochs(
+    spark: SparkSession, path: str, schema: str, before: int | None = None, written_after: str | None = None
+) -> DataFrame:
+    """All committed epochs of an output (``before`` keeps epochs < before).
+
+    An output that was never written is empty. ``written_after`` names an output that is
+    written after this one: if it exists and this one does not, state was lost, and the
+    read fails instead of giving nothing.
+    """
+    if not _exists(spark, path):
+        if written_after and _exists(spark, written_after):
+            raise FileNotFoundError(f"{path} is missing although {written_after} was written after it")
         return spark.createDataFrame([], f"{schema}, epoch BIGINT")
+    df = spark.read.schema(f"{schema}, epoch BIGINT").parquet(path)
     if before is not None:
         df = df.where(F.col("epoch") < before)
     return df

@@ -1,8 +1,8 @@
 """Ingest: parse every record once, land clicks by day, quarantine the rest.
 
-Redelivered copies of a record are dropped with ``dropDuplicatesWithinWatermark``
-on the record key, so the de-duplication state only spans the watermark on
-arrival time instead of growing for ever. Each output is its own query with its
+Redelivered copies of a record are dropped by their record key. The keys are kept
+as long as the job lives, because any time limit would also drop first deliveries
+of a topic partition that lags behind; the state store keeps them on disk. Each output is its own query with its
 own checkpoint and the exactly-once file sink, so a stop, restart or replayed
 batch never loses or duplicates a row.
 """
@@ -17,16 +17,9 @@ from adpulse.functions.timeparts import utc_day
 from adpulse.schema import CLICK_FIELDS, RECORD_KEY
 from adpulse.sources.records import tag_records
 
-# How far behind the newest arrival a redelivered copy may still come.
-DEDUP_DELAY = "1 hour"
-
-
-def distinct_tagged(records: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
+def distinct_tagged(records: DataFrame) -> DataFrame:
     """Tagged records (reason + parsed fields) with redeliveries dropped; works on streams."""
-    tagged = tag_records(records)
-    if records.isStreaming:
-        return tagged.withWatermark("broker_time", dedup_delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return tagged.dropDuplicates(RECORD_KEY)
+    return tag_records(records).dropDuplicates(RECORD_KEY)
 
 
 def landed_clicks(tagged: DataFrame) -> DataFrame:
@@ -45,7 +38,6 @@ def start_ingest(
     quarantine_path: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-    dedup_delay: str = DEDUP_DELAY,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the landing and quarantine queries; returns both handles.
 
@@ -53,7 +45,7 @@ def start_ingest(
     ``availableNow``); use ``{"processingTime": "5 seconds"}`` for a live topic.
     """
     trigger = trigger or {"availableNow": True}
-    tagged = distinct_tagged(records, dedup_delay)
+    tagged = distinct_tagged(records)
     land = (
         landed_clicks(tagged).writeStream.format("parquet")
         .option("path", landed_path)

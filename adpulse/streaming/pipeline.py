@@ -37,7 +37,7 @@ from adpulse.schema import (
     USER_CLICKS_KEY,
 )
 from adpulse.streaming.epochs import read_epochs, write_epoch, write_epochs
-from adpulse.streaming.ingest import DEDUP_DELAY, distinct_tagged
+from adpulse.streaming.ingest import distinct_tagged
 
 ADMITTED_SCHEMA = (
     "topic STRING, kafka_partition INT, kafka_offset BIGINT, event_time TIMESTAMP, ip STRING, "
@@ -108,6 +108,10 @@ class JdbcStore:
             write_jdbc(starting[name], self.url, table, self.properties, mode="overwrite")
 
 
+#: Outputs that exist only once the state beside them was written; then that state must be readable.
+WRITTEN_AFTER = {"flags": "admitted", "carry": "delta_geo_totals"}
+
+
 class ClickJob:
     """The feedback job. ``with_user_clicks=False`` is the revised job without the per-user table."""
 
@@ -147,7 +151,8 @@ class ClickJob:
     def _state(self, name: str, schema: str, before: int | None) -> DataFrame:
         """Compacted snapshot plus the epochs after it (and before ``before``)."""
         snap = self._snapshot(before)
-        recent = read_epochs(self.spark, self.layout.out(name), schema, before)
+        later = WRITTEN_AFTER.get(name)
+        recent = read_epochs(self.spark, self.layout.out(name), schema, before, later and self.layout.out(later))
         if snap is None:
             return recent.drop("epoch")
         base = read_epochs(self.spark, self.layout.out(f"{name}_snapshot"), schema).where(F.col("epoch") == snap)
@@ -321,11 +326,10 @@ class ClickJob:
         records: DataFrame,
         checkpoint_dir: str,
         trigger: dict | None = None,
-        dedup_delay: str = DEDUP_DELAY,
     ) -> StreamingQuery:
         """Start the job over a stream of topic records."""
         trigger = trigger or {"availableNow": True}
-        clicks = distinct_tagged(records, dedup_delay).where(F.col("reason").isNull()).select(
+        clicks = distinct_tagged(records).where(F.col("reason").isNull()).select(
             *RECORD_KEY, "broker_time", *CLICK_FIELDS
         )
         return (

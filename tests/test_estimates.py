@@ -72,5 +72,5 @@ def test_fraud_scores_cover_every_pair(spark):
     scores, auc = fraud_model.score_user_days(features, reviews.current_verdicts(inp.table("abuse_reviews")))
     assert scores.count() == features.count()
     assert scores.where((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)).count() == 0
-    # Cross-validated by user; about one verdict in sixteen is wrong, which caps the reachable AUC.
+    # Cross-validated by user; about one verdict in sixteen is wrong.
     assert auc >= 0.8

@@ -13,19 +13,19 @@ from adpulse.sources.records import click_rejects, parse_clicks
 
 # Made-up clicks for these tests: (row, batch, epoch ms, ip, user, ad, province, city).
 STREAM = [
-    (1, 0, 1704153480000, "192.0.2.1", "1", "7", "Guangdong", "Shenzhen"),
-    (2, 0, 1704153480000, "192.0.2.1", "1", "7", "Guangdong", "Shenzhen"),
-    (3, 0, 1704153481000, "192.0.2.1", "2", "7", "Guangdong", "Guangzhou"),
-    (4, 0, 1704153482000, "192.0.2.2", "3", "8", "Zhejiang", "Hangzhou"),
-    (5, 0, 1704153483000, "192.0.2.2", "9", "8", "Zhejiang", "Hangzhou"),
-    (6, 1, 1704153540000, "192.0.2.1", "1", "7", "Guangdong", "Shenzhen"),
-    (7, 1, 1704153541000, "192.0.2.1", "4", "8", "Guangdong", "Shenzhen"),
-    (8, 1, 1704153542000, "192.0.2.2", "3", "10", "Zhejiang", "Ningbo"),
-    (9, 1, 1704153482000, "192.0.2.2", "3", "8", "Zhejiang", "Hangzhou"),
-    (10, 2, 1704153600000, "192.0.2.1", "1", "7", "Guangdong", "Shenzhen"),
-    (11, 2, 1704153601000, "192.0.2.1", "2", "7", "Guangdong", "Guangzhou"),
-    (12, 2, 1704153484000, "192.0.2.3", "5", "10", "Guangdong", "Shenzhen"),
-    (13, 3, 1704155310000, "192.0.2.3", "5", "7", "Fujian", "Xiamen"),
+    (1, 0, 1704153480000, "192.0.2.1", "1", "7", "Arvell", "Tolmar"),
+    (2, 0, 1704153480000, "192.0.2.1", "1", "7", "Arvell", "Tolmar"),
+    (3, 0, 1704153481000, "192.0.2.1", "2", "7", "Arvell", "Quenby"),
+    (4, 0, 1704153482000, "192.0.2.2", "3", "8", "Brisk", "Osmere"),
+    (5, 0, 1704153483000, "192.0.2.2", "9", "8", "Brisk", "Osmere"),
+    (6, 1, 1704153540000, "192.0.2.1", "1", "7", "Arvell", "Tolmar"),
+    (7, 1, 1704153541000, "192.0.2.1", "4", "8", "Arvell", "Tolmar"),
+    (8, 1, 1704153542000, "192.0.2.2", "3", "10", "Brisk", "Pellow"),
+    (9, 1, 1704153482000, "192.0.2.2", "3", "8", "Brisk", "Osmere"),
+    (10, 2, 1704153600000, "192.0.2.1", "1", "7", "Arvell", "Tolmar"),
+    (11, 2, 1704153601000, "192.0.2.1", "2", "7", "Arvell", "Quenby"),
+    (12, 2, 1704153484000, "192.0.2.3", "5", "10", "Arvell", "Tolmar"),
+    (13, 3, 1704155310000, "192.0.2.3", "5", "7", "Cordane", "Wick"),
 ]
 
 
@@ -79,12 +79,12 @@ def test_ranking_breaks_ties_by_code_point(feedback):
     top = ranking.top_ads_per_province(counts.province_ad_counts(admitted), 2)
     got = sorted((str(r.day), r.province, r.rank, r.ad_id, r.click_count) for r in top.collect())
     assert got == sorted([
-        ("2024-01-01", "Guangdong", 1, "7", 4), ("2024-01-01", "Guangdong", 2, "10", 1),
-        ("2024-01-01", "Zhejiang", 1, "8", 2), ("2024-01-01", "Zhejiang", 2, "10", 1),
-        ("2024-01-02", "Guangdong", 1, "7", 1), ("2024-01-02", "Fujian", 1, "7", 1),
+        ("2024-01-01", "Arvell", 1, "7", 4), ("2024-01-01", "Arvell", 2, "10", 1),
+        ("2024-01-01", "Brisk", 1, "8", 2), ("2024-01-01", "Brisk", 2, "10", 1),
+        ("2024-01-02", "Arvell", 1, "7", 1), ("2024-01-02", "Cordane", 1, "7", 1),
     ])
     best = ranking.top_ads_global(counts.province_ad_counts(admitted), 2).collect()
-    assert [(r.ad_id, r.province, r.click_count) for r in best] == [("7", "Guangdong", 4), ("8", "Zhejiang", 2)]
+    assert [(r.ad_id, r.province, r.click_count) for r in best] == [("7", "Arvell", 4), ("8", "Brisk", 2)]
 
 
 def test_minute_and_trailing_trend(feedback):
@@ -111,20 +111,20 @@ def test_time_parts_follow_daylight_saving(spark):
 
 # Made-up wire lines for the parser, including deliberately broken ones.
 LINES = [
-    ("1704153480000\t192.0.2.1\t1\t7\tGuangdong\tShenzhen\textra", None),
+    ("1704153480000\t192.0.2.1\t1\t7\tArvell\tTolmar\textra", None),
     ("1704153480000\t192.0.2.1\tu-1\tad_7\tInner-Mongolia\tA,B", None),
     ("1704153480000\t192.0.2.1\t1\t7\t广东\t深圳", None),
     ("0001704153480000\t192.0.2.1\t 1\t7\tx \tcity\r", None),
-    ("253402300799999\t192.0.2.1\t1\t7\tGuangdong\t ", None),
+    ("253402300799999\t192.0.2.1\t1\t7\tArvell\t ", None),
     ("1704153480000\t192.0.2.1\t1", "too_few_fields"),
-    ("1704153480000,192.0.2.1,1,7,Guangdong,Shenzhen", "too_few_fields"),
-    ("1704153480000\t192.0.2.1\t1\t7\tGuangdong\t", "empty_field"),
-    ("abc\t192.0.2.1\t1\t7\tGuangdong\tShenzhen", "bad_time"),
-    ("-1\t192.0.2.1\t1\t7\tGuangdong\tShenzhen", "bad_time"),
-    ("1.5\t192.0.2.1\t1\t7\tGuangdong\tShenzhen", "bad_time"),
-    ("253402300800000\t192.0.2.1\t1\t7\tGuangdong\tShenzhen", "bad_time"),
-    ("9223372036854775807\t192.0.2.1\t1\t7\tGuangdong\tShenzhen", "bad_time"),
-    ("99999999999999999999999\t192.0.2.1\t1\t7\tGuangdong\tShenzhen", "bad_time"),
+    ("1704153480000,192.0.2.1,1,7,Arvell,Tolmar", "too_few_fields"),
+    ("1704153480000\t192.0.2.1\t1\t7\tArvell\t", "empty_field"),
+    ("abc\t192.0.2.1\t1\t7\tArvell\tTolmar", "bad_time"),
+    ("-1\t192.0.2.1\t1\t7\tArvell\tTolmar", "bad_time"),
+    ("1.5\t192.0.2.1\t1\t7\tArvell\tTolmar", "bad_time"),
+    ("253402300800000\t192.0.2.1\t1\t7\tArvell\tTolmar", "bad_time"),
+    ("9223372036854775807\t192.0.2.1\t1\t7\tArvell\tTolmar", "bad_time"),
+    ("99999999999999999999999\t192.0.2.1\t1\t7\tArvell\tTolmar", "bad_time"),
     ("", "empty"),
     (None, "empty"),
 ]

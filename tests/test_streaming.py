@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -221,3 +222,42 @@ def test_click_job_keeps_a_jdbc_store(spark, data_dir, replay_parts):
         got = read_jdbc(spark, store.url, store.tables[name], props)
         got = got.select(*[F.col(c).cast(want[name].schema[c].dataType).alias(c) for c in want[name].columns])
         assert normalize(got.collect()) == normalize(want[name].collect()), name
+
+
+def test_lagging_partition_lands_in_full(spark, tmp_path):
+    """Made-up records: one partition is two hours behind and one record is delivered twice."""
+    from adpulse.schema import RECORD_SCHEMA
+
+    noon = dt.datetime(2026, 3, 3, 12, tzinfo=dt.timezone.utc)
+    line = "1772539200000\t192.0.2.1\t7\t3\tArvell\tTolmar"
+    record = lambda part, offset, hours: ("clk-events.live", part, offset, noon - dt.timedelta(hours=hours), None, line)
+    folder = str(tmp_path / "in")
+    for rows in ([record(0, 1, 0), record(0, 2, 0)], [record(1, 1, 2), record(1, 2, 2), record(0, 1, 0)]):
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    records = read_click_stream(spark, "parquet", folder, options={"maxFilesPerTrigger": "1"})
+    for query in start_ingest(records, str(tmp_path / "landed"), str(tmp_path / "bad"), str(tmp_path / "checkpoints")):
+        query.awaitTermination()
+    landed = spark.read.parquet(str(tmp_path / "landed"))
+    assert landed.count() == 4 == landed.select("kafka_partition", "kafka_offset").distinct().count()
+
+
+def test_table_stored_as_folder_streams_alike(spark, tmp_path):
+    from adpulse.plans.streams import running_totals
+
+    folder = tmp_path / "tables"
+    source = spark.read.parquet(os.path.join(data_root(), "sf0.001", "click_lines.parquet"))
+    source.repartition(3).write.parquet(str(folder / "click_lines.parquet"))
+    got = running_totals(spark, str(folder)).agg({"click_count": "sum"}).first()
+    assert got == running_totals(spark, os.path.join(data_root(), "sf0.001")).agg({"click_count": "sum"}).first()
+    assert got[0] > 0
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        running_totals(spark, str(tmp_path / "nothing"))
+
+
+def test_lost_state_fails_the_read(spark, tmp_path):
+    from adpulse.streaming.epochs import read_epochs, write_epoch
+
+    write_epoch(spark.range(1), str(tmp_path / "admitted"), 0)
+    assert read_epochs(spark, str(tmp_path / "flags"), "id BIGINT").count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_epochs(spark, str(tmp_path / "flags"), "id BIGINT", written_after=str(tmp_path / "admitted"))
