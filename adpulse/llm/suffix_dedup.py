@@ -198,8 +198,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
                     })
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # Texts are dealt out by document once; all joins below read the same shuffled rows.
-    dealt = texts.where("doc_id is not null").repartition("doc_id")
+    # The three joins of these rows on doc_id need the same shuffle, which Spark runs once.
+    dealt = texts.where("doc_id is not null")
 
     # A copy of an earlier text loses everything and can't be the first to have a string.
     same = [F.octet_length("text").alias("size"), F.xxhash64("text").alias("key"), F.hash("text").alias("more")]
