@@ -33,6 +33,22 @@ def valid_clicks(clicks: DataFrame, max_repeats: int = 1, batch_col: str | None
     )
 
 
+def single_click_changes(clicks: DataFrame, earlier: DataFrame) -> DataFrame:
+    """(batch, six fields, change): how ``clicks`` change which clicks occur once in their batch.
+
+    ``earlier`` holds clicks that arrived before and may belong to the same batches. A click
+    that is the first of its kind counts +1; one that meets a single earlier copy takes that
+    copy back with -1. The changes of all arrivals add up to ``valid_clicks`` of whole batches.
+    """
+    keys = ["batch"] + CLICK_FIELDS
+    now = clicks.select(*keys, F.lit(1).alias("new"), F.lit(0).alias("old"))
+    copies = now.union(earlier.select(*keys, F.lit(0), F.lit(1))).groupBy(*keys).agg(
+        F.sum("new").alias("new"), F.sum("old").alias("old")
+    )
+    change = (F.col("new") + F.col("old") == 1).cast("long") - (F.col("old") == 1).cast("long")
+    return copies.where("new > 0").select(*keys, change.alias("change")).where("change <> 0")
+
+
 def repeated_clicks(clicks: DataFrame, batch_col: str = "batch") -> DataFrame:
     """(batch, six fields, copies) for clicks sent more than once within one batch."""
     return (
@@ -74,12 +90,10 @@ def flag_users(
     passes the per-(user, day, ad) counts of earlier triggers as
     ``prior_counts`` and users flagged earlier as ``prior_flags``.
     """
-    active = drop_blacklisted(clicks, seed)
+    # Counting first leaves the joins few rows of a user with very many clicks.
+    per_batch = drop_blacklisted(count_by(with_day(clicks), ["user_id", "day", "ad_id", "batch"], "n"), seed)
     if prior_flags is not None:
-        active = drop_blacklisted(active, prior_flags)
-    per_batch = with_day(active).groupBy("user_id", "day", "ad_id", "batch").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+        per_batch = drop_blacklisted(per_batch, prior_flags)
     if prior_counts is not None:
         carried = prior_counts.select(
             "user_id", "day", "ad_id", F.lit(None).cast("long").alias("batch"),

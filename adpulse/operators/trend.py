@@ -44,30 +44,36 @@ def trailing_trend(
     return minute_trend(clicks.where((ms >= start_ms) & (ms < end_ms)))
 
 
+def latest_event_times(clicks: DataFrame) -> DataFrame:
+    """(batch, max_ms): the latest event time of each batch."""
+    return clicks.groupBy("batch").agg(F.max(F.unix_millis("event_time")).alias("max_ms"))
+
+
 def batch_watermarks(
-    clicks: DataFrame, delay: str | int = "10 minutes", prior_max_ms: int | None = None
+    clicks: DataFrame, delay: str | int = "10 minutes", prior: DataFrame | None = None
 ) -> DataFrame:
     """(batch, watermark_ms): latest event time of earlier batches minus ``delay``.
 
     One row per batch, so the single ordered window runs over a table whose size
     is the time span divided by the batch length, not the click volume.
-    ``prior_max_ms`` carries the latest event time of earlier triggers.
+    ``prior`` (batch, max_ms) carries the latest event times of batches seen by earlier
+    triggers; a batch cut by a trigger may be in both and never raises its own watermark.
     """
     delay_ms = interval_ms(delay)
-    per_batch = clicks.groupBy("batch").agg(F.max(F.unix_millis("event_time")).alias("bmax"))
-    earlier = F.max("bmax").over(
+    per_batch = latest_event_times(clicks)
+    if prior is not None:
+        per_batch = per_batch.unionByName(prior).groupBy("batch").agg(F.max("max_ms").alias("max_ms"))
+    earlier = F.max("max_ms").over(
         Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     )
-    if prior_max_ms is not None:
-        earlier = F.greatest(earlier, F.lit(prior_max_ms))
     return per_batch.select("batch", (earlier - delay_ms).alias("watermark_ms"))
 
 
 def split_late(
-    clicks: DataFrame, delay: str | int = "10 minutes", prior_max_ms: int | None = None
+    clicks: DataFrame, delay: str | int = "10 minutes", prior: DataFrame | None = None
 ) -> DataFrame:
     """Clicks with ``watermark`` and ``late``: the minute ends at or before the watermark."""
-    marks = batch_watermarks(clicks, delay, prior_max_ms)
+    marks = batch_watermarks(clicks, delay, prior)
     minute_end = (minute_index("event_time") + 1) * MS_PER_MINUTE
     return clicks.join(marks, "batch", "left").select(
         *clicks.columns,

@@ -166,8 +166,8 @@ def click_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_results(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The first ``n`` rows of totals, ranking and trend, as an operator sees them."""
-    job = run_click_job(spark, data_dir, with_user_clicks=False)
+    """Print the first ``n`` rows of totals, ranking and trend after each batch; returns the last ones."""
+    job = run_click_job(spark, data_dir, with_user_clicks=False, preview_rows=n)
     frames = {
         "geo_totals": job.geo_totals().orderBy(F.col("click_count").desc_nulls_last(), *GEO_TOTALS_KEY),
         "top_ads": job.top_ads().orderBy("day", "province", "rank"),

@@ -116,9 +116,9 @@ class WatermarkedTrend:
     """Clicks per ad and minute with a bounded wait for late clicks.
 
     Outputs, all per epoch below ``root``: ``counts`` (kept clicks per minute
-    and ad), ``late`` (dropped clicks with their batch and watermark) and
-    ``marks`` (latest event time seen), which carries the watermark across
-    epochs and restarts.
+    and ad), ``late`` (dropped clicks with their batch and watermark), ``marks``
+    (latest event time per batch), which carries the watermark across epochs and
+    restarts, and ``finished`` (minutes emitted when the watermark passes them).
     """
 
     COUNT_SCHEMA = "mi BIGINT, ad_id STRING, click_count BIGINT"
@@ -126,35 +126,52 @@ class WatermarkedTrend:
         "topic STRING, kafka_partition INT, kafka_offset BIGINT, event_time TIMESTAMP, ad_id STRING, "
         "batch BIGINT, watermark TIMESTAMP"
     )
-    MARK_SCHEMA = "max_ms BIGINT"
+    MARK_SCHEMA = "batch BIGINT, max_ms BIGINT"
 
     def __init__(self, spark: SparkSession, root: str, delay: str = "10 minutes"):
         self.spark = spark
         self.root = root
         self.delay = delay
 
-    def prior_max(self, before: int) -> int | None:
-        marks = read_epochs(self.spark, f"{self.root}/marks", self.MARK_SCHEMA, before)
-        return marks.agg(F.max("max_ms")).first()[0]
+    def _marks(self, before: int | None = None) -> DataFrame:
+        return read_epochs(self.spark, f"{self.root}/marks", self.MARK_SCHEMA, before).drop("epoch")
+
+    def _counts(self) -> DataFrame:
+        rows = read_epochs(self.spark, f"{self.root}/counts", self.COUNT_SCHEMA)
+        return rows.groupBy("mi", "ad_id").agg(F.sum("click_count").cast("long").alias("click_count"))
 
     def process(self, clicks: DataFrame, epoch: int) -> None:
         batched = counts.with_batch(clicks).persist()
         if batched.isEmpty():
             batched.unpersist()
             return
-        marked = trend.split_late(batched, self.delay, self.prior_max(epoch)).persist()
+        marked = trend.split_late(batched, self.delay, self._marks(before=epoch)).persist()
         batched.unpersist()
         try:
             kept = trend.minute_counts(marked.where(~F.col("late")))
             late = marked.where(F.col("late")).select(*RECORD_KEY, "event_time", "ad_id", "batch", "watermark")
-            latest = marked.agg(F.max(F.unix_millis("event_time")).alias("max_ms"))
+            latest = trend.latest_event_times(marked)
             write_epochs(
                 [(kept, f"{self.root}/counts"), (late, f"{self.root}/late"), (latest, f"{self.root}/marks")],
                 epoch,
             )
+            self._emit_finished(marked, epoch)
         finally:
             marked.unpersist()
 
+    def _emit_finished(self, marked: DataFrame, epoch: int) -> None:
+        """Write the minutes that the watermark passed in this epoch, or that changed behind it."""
+        passed, before = self.watermark_ms(epoch + 1), self.watermark_ms(epoch)
+        if passed is None:
+            return
+        end = (F.col("mi") + 1) * MS_PER_MINUTE
+        changed = trend.minute_counts(marked.where(~F.col("late"))).select("mi", "ad_id")
+        finished = self._counts().where(end <= passed)
+        if before is not None:
+            new = finished.where(end > before)
+            finished = new.unionByName(finished.where(end <= before).join(changed, ["mi", "ad_id"], "left_semi"))
+        write_epoch(finished, f"{self.root}/finished", epoch)
+
     def start(self, records: DataFrame, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
         trigger = trigger or {"availableNow": True}
         return (
@@ -164,22 +181,23 @@ class WatermarkedTrend:
             .start()
         )
 
-    def watermark_ms(self) -> int | None:
-        m = self.prior_max(before=2**62)
-        return None if m is None else m - trend.interval_ms(self.delay)
+    def watermark_ms(self, before: int | None = None) -> int | None:
+        """Watermark of the last batch seen (in epochs < ``before``), which may still go on."""
+        marks = self._marks(before)
+        last = marks.agg(F.max("batch")).first()[0]
+        latest = None if last is None else marks.where(F.col("batch") < last).agg(F.max("max_ms")).first()[0]
+        return None if latest is None else latest - trend.interval_ms(self.delay)
 
     def trend(self, final_only: bool = False) -> DataFrame:
         """(day, hour, minute, ad_id, click_count) of kept clicks.
 
-        ``final_only`` keeps the minutes the watermark has passed, which no
-        later click can change; otherwise open minutes are included too.
+        ``final_only`` keeps the minutes emitted once the watermark had passed
+        them; otherwise open minutes are included too.
         """
-        rows = read_epochs(self.spark, f"{self.root}/counts", self.COUNT_SCHEMA)
-        summed = rows.groupBy("mi", "ad_id").agg(F.sum("click_count").cast("long").alias("click_count"))
         if final_only:
-            wm = self.watermark_ms()
-            summed = summed.where(F.lit(wm).isNotNull() & ((F.col("mi") + 1) * MS_PER_MINUTE <= F.lit(wm)))
-        return trend.with_minute_parts(summed)
+            finished = read_running_counts(self.spark, f"{self.root}/finished", self.COUNT_SCHEMA, ["mi", "ad_id"])
+            return trend.with_minute_parts(finished)
+        return trend.with_minute_parts(self._counts())
 
     def late_clicks(self) -> DataFrame:
         return read_epochs(self.spark, f"{self.root}/late", self.LATE_SCHEMA).drop("epoch")

@@ -223,9 +223,12 @@ class ClickJob:
             (trend.minute_trend(admitted), self.layout.out("delta_ad_trend")),
         ]
         if self.with_user_clicks:
-            once = fraud.valid_clicks(admitted, 1, "batch")
-            deltas.append((counts.count_by(counts.with_day(once), USER_CLICKS_KEY),
-                           self.layout.out("delta_user_clicks")))
+            # A trigger may cut a batch: earlier clicks of this epoch's batches take part.
+            first, last = admitted.agg(F.min("batch"), F.max("batch")).first()
+            earlier = read_epochs(self.spark, self.layout.out("admitted"), ADMITTED_SCHEMA, before=epoch)
+            changes = fraud.single_click_changes(admitted, earlier.where(F.col("batch").between(first, last)))
+            changed = counts.with_day(changes).groupBy(*USER_CLICKS_KEY).agg(F.sum("change").alias("click_count"))
+            deltas.append((changed.where("click_count <> 0"), self.layout.out("delta_user_clicks")))
         write_epochs(deltas, epoch)
         if self.jdbc is not None:
             self._apply_jdbc(epoch)
@@ -265,9 +268,10 @@ class ClickJob:
     # -- published tables -------------------------------------------------------------------
 
     def _deltas(self, name: str, keys: list[str], before: int | None = None) -> DataFrame:
-        """All new counts of one store table so far, summed per key."""
+        """All new counts of one store table so far, summed per key; keys taken back whole are gone."""
         d = self._state(f"delta_{name}", DELTA_SCHEMAS[name], before)
-        return d.groupBy(*keys).agg(F.sum("click_count").cast("long").alias("click_count"))
+        summed = d.groupBy(*keys).agg(F.sum("click_count").cast("long").alias("click_count"))
+        return summed.where("click_count <> 0")
 
     def _base(self, path: str | None, name: str) -> DataFrame:
         if path is None:

@@ -261,3 +261,44 @@ def test_lost_state_fails_the_read(spark, tmp_path):
     assert read_epochs(spark, str(tmp_path / "flags"), "id BIGINT").count() == 0
     with pytest.raises(FileNotFoundError):
         read_epochs(spark, str(tmp_path / "flags"), "id BIGINT", written_after=str(tmp_path / "admitted"))
+
+
+def _cut_batch(spark, folder):
+    """Made-up clicks: a trigger cuts the second 5-second batch in two."""
+    from adpulse.schema import RECORD_SCHEMA
+
+    start = dt.datetime(2026, 3, 3, 12, tzinfo=dt.timezone.utc)
+
+    def record(offset, second, minute, user):
+        event_ms = int((start + dt.timedelta(minutes=minute)).timestamp() * 1000)
+        line = f"{event_ms}\t192.0.2.1\t{user}\t3\tArvell\tTolmar"
+        return "clk-events.live", 0, offset, start + dt.timedelta(seconds=second), None, line
+
+    halves = [
+        [record(1, 0, 0, "7"), record(2, 5, 30, "8"), record(3, 6, 0, "9")],
+        [record(4, 8, 30, "8"), record(5, 9, 1, "7"), record(6, 12, 2, "7")],
+    ]
+    os.makedirs(folder)
+    for k, rows in enumerate(halves):
+        part = f"{folder}-{k}"
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(part)
+        _feed([part], folder, 1) if k == 0 else _feed([None, part], folder, 2, start_index=1)
+    return read_click_stream(spark, "parquet", folder, options={"maxFilesPerTrigger": "1"})
+
+
+def test_trigger_inside_a_batch_changes_no_user_count(spark, tmp_path):
+    records = _cut_batch(spark, str(tmp_path / "in"))
+    spark.createDataFrame([], "user_id STRING").write.parquet(str(tmp_path / "blacklist"))
+    job = ClickJob(spark, StoreLayout(str(tmp_path / "store"), str(tmp_path / "blacklist")), compact_every=1)
+    job.start(records, str(tmp_path / "checkpoint")).awaitTermination()
+    # User 8 sent equal clicks in both halves of the batch, so neither counts.
+    assert {(r.user_id, r.click_count) for r in job.user_clicks().collect()} == {("7", 3), ("9", 1)}
+
+
+def test_trigger_inside_a_batch_raises_no_watermark(spark, tmp_path):
+    job = WatermarkedTrend(spark, str(tmp_path / "out"))
+    job.start(_cut_batch(spark, str(tmp_path / "in")), str(tmp_path / "checkpoint")).awaitTermination()
+    # The click half an hour ahead is in the second batch, so only the third batch drops clicks.
+    assert [r.kafka_offset for r in job.late_clicks().collect()] == [6]
+    assert sorted((r.minute, r.click_count) for r in job.trend().collect()) == [(0, 2), (1, 1), (30, 2)]
+    assert sorted((r.minute, r.click_count) for r in job.trend(final_only=True).collect()) == [(0, 2), (1, 1)]
