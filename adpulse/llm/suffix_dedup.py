@@ -52,7 +52,8 @@ def suffixes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
         width += step
     first = np.flatnonzero(np.diff(best, prepend=-1))
     last = np.append(first[1:], len(best)) - 1
-    return hashes[best[first]].view(np.int64), best[first], first, last
+    # 48 bits tell suffixes apart well enough; texts that share one are compared in full.
+    return (hashes[best[first]] >> np.uint64(16)).view(np.int64), best[first], first, last
 
 
 def repeated_strings(
