@@ -4,8 +4,8 @@ Every string of 50 bytes picks one of its suffixes by content alone: the one tha
 with the smallest hash of 24 bytes. Only the picked suffixes are kept, so equal strings in
 different documents meet at the same suffix. Suffixes whose first 24 bytes occur in one
 document only are dropped early. The others are dealt out by their leading bytes, between
-splitters that Spark samples, and each range sorts its strings by 8-byte pieces and compares
-neighbours. Ranges never cut through equal leading bytes, and a suffix group that goes on in
+splitters taken from a sample of texts, and each range sorts its strings by 8-byte pieces and
+compares neighbours. Ranges never cut through equal leading bytes, and a suffix group that goes on in
 the next batch of a range is carried over, so no comparison is lost at a boundary.
 """
 
@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.text import read_corpus
+from adpulse.llm.text import hashed_sample, read_corpus
 
 LENGTH = 50
 GRAM = 24
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Strings compared at once in a task.
 STRINGS_AT_ONCE = 400_000
+#: Texts whose suffixes give the splitters; they shape the ranges, never the result.
+SAMPLED_TEXTS = 2_000
 
 
 def _pieces(data: bytes) -> np.ndarray:
@@ -56,6 +58,25 @@ def suffixes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return (hashes[best[first]] >> np.uint64(16)).view(np.int64), best[first], first, last
 
 
+def _leads(data: bytes, place: np.ndarray) -> np.ndarray:
+    """The first eight bytes of suffixes as signed numbers in the order of the bytes."""
+    return _pieces(data)[place].view(np.int64) ^ np.int64(-(2**63)) if len(place) else np.zeros(0, np.int64)
+
+
+def _splitters(texts: DataFrame, ranges: int) -> np.ndarray:
+    """Leading bytes that cut the suffixes of sampled ``texts`` into about equal ranges."""
+
+    def leads_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                data = text.as_py().encode("utf-8", "replace")
+                yield pa.RecordBatch.from_pydict({"lead": _leads(data, suffixes(data)[1])})
+
+    shares = [k / ranges for k in range(1, ranges)] or [0.5]
+    leads = hashed_sample(texts, SAMPLED_TEXTS).select("text").mapInArrow(leads_of, "lead long")
+    return np.array(leads.agg(F.percentile_approx("lead", shares, 10_000)).first()[0] or [], np.int64)
+
+
 def repeated_strings(
     lead: np.ndarray, doc: np.ndarray, texts: list[bytes], known: tuple[np.ndarray, np.ndarray] | None = None
 ) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
@@ -191,8 +212,10 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
                 gram, place, first, last = suffixes(data)
                 use = np.flatnonzero(np.isin(gram, np.array(grams, np.int64)))
                 if len(use):
+                    lead = _leads(data, place[use])
                     yield pa.RecordBatch.from_pydict({
-                        "lead": _pieces(data)[place[use]].view(np.int64) ^ np.int64(-(2**63)),
+                        "range": np.searchsorted(splitters, lead, "right").astype(np.int32),
+                        "lead": lead,
                         "doc_id": np.full(len(use), doc_id, np.int64),
                         "start": first[use].astype(np.int32),
                         "strings": pa.array([data[a : b + LENGTH] for a, b in zip(first[use], last[use])], pa.binary()),
@@ -201,6 +224,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # The three joins of these rows on doc_id need the same shuffle, which Spark runs once.
     dealt = texts.where("doc_id is not null")
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    splitters = _splitters(dealt, ranges)
 
     # A copy of an earlier text loses everything and can't be the first to have a string.
     same = [F.octet_length("text").alias("size"), F.xxhash64("text").alias("key"), F.hash("text").alias("more")]
@@ -220,8 +245,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     runs = (
         dealt.join(shared, "doc_id")
         .select("doc_id", "text", "grams")
-        .mapInArrow(strings_of, "lead long, doc_id long, start int, strings binary")
-        .repartitionByRange("lead")
+        .mapInArrow(strings_of, "range int, lead long, doc_id long, start int, strings binary")
+        .repartitionById(ranges, F.col("range"))
         .sortWithinPartitions("lead", "doc_id")
         .mapInArrow(_covered_runs, "doc_id long, start int, stop int")
         .union(copies.where(F.col("size") >= LENGTH).select("doc_id", F.lit(0), "size"))
