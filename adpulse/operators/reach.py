@@ -80,3 +80,23 @@ def user_click_quantiles(
     return agg.select(
         "day", "users", *[F.col("q")[i].cast("long").alias(n) for i, n in enumerate(names)]
     )
+
+
+def ad_audience_overlap(clicks: DataFrame) -> DataFrame:
+    """(ad_a, ad_b, users_a, users_b, shared_users) for each two ads with a common user.
+
+    Users who clicked the same set of ads are counted first, so pairs are formed once per
+    distinct set. A set holds at most all ads on offer, however many clicks a user sends.
+    """
+    audience = clicks.select("user_id", "ad_id").distinct()
+    sizes = audience.groupBy("ad_id").agg(F.count(F.lit(1)).alias("users"))
+    sets = audience.groupBy("user_id").agg(F.array_sort(F.collect_set("ad_id")).alias("ads"))
+    sets = sets.groupBy("ads").agg(F.count(F.lit(1)).alias("n"))
+    firsts = sets.select("n", "ads", F.posexplode("ads").alias("at", "ad_a"))
+    pairs = firsts.select("n", "ad_a", F.explode(F.slice("ads", F.col("at") + 2, F.size("ads"))).alias("ad_b"))
+    shared = pairs.groupBy("ad_a", "ad_b").agg(F.sum("n").alias("shared_users"))
+    return (
+        shared.join(sizes.select(F.col("ad_id").alias("ad_a"), F.col("users").alias("users_a")), "ad_a")
+        .join(sizes.select(F.col("ad_id").alias("ad_b"), F.col("users").alias("users_b")), "ad_b")
+        .select("ad_a", "ad_b", "users_a", "users_b", "shared_users")
+    )

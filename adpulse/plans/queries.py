@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.timeparts import utc_day
-from adpulse.operators import counts, fraud, fraud_model, merge, ranking, reach, reports, reviews, trend, windows
+from adpulse.operators import counts, fraud, fraud_model, ledger, merge, places, ranking, reach, reports, reviews, trend, windows
 from adpulse.plans.inputs import ClickInputs
 from adpulse.schema import CLICK_FIELDS, GEO_TOTALS_KEY, RECORD_KEY, TOP_ADS_GROUP, TREND_KEY, USER_CLICKS_KEY
 from adpulse.session import new_run_folder
@@ -284,6 +284,23 @@ def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ad_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users that each two ads share, over all admitted clicks."""
+    return reach.ad_audience_overlap(ClickInputs(spark, data_dir).admitted)
+
+
+def place_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a province and city with its canonical spelling."""
+    return places.place_dimension(ClickInputs(spark, data_dir).clicks)
+
+
+def campaign_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billable clicks per ad by arrival day, with credits for users flagged later."""
+    inp = ClickInputs(spark, data_dir)
+    entries = ledger.ledger_entries(fraud.valid_clicks(inp.admitted), inp.blacklist_table)
+    return ledger.post_days(entries, f"{new_run_folder(spark, 'campaign-ledger')}/table")
+
+
 # --- merges into stored tables -------------------------------------------------------------
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,6 +353,24 @@ def blacklist_vs_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.blacklist_vs_reviews(reviews.current_verdicts(inp.table("abuse_reviews")), inp.blacklist_table)
 
 
+def apply_reviews_to_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release cleared users, restore their dropped clicks, and list users found guilty.
+
+    Writes the revised blacklist and the location totals with the restored clicks. Cleared
+    users are no longer on the revised list, so the same reviews restore nothing again.
+    """
+    inp = ClickInputs(spark, data_dir)
+    verdicts = reviews.current_verdicts(inp.table("abuse_reviews"))
+    judged = _written(spark, reviews.judge_listed_users(inp.blacklist_table, verdicts), "judged-users")
+    restored = _written(spark, reviews.restored_clicks(inp.batched, judged), "restored-clicks")
+    _written(spark, merge.merge_counts(inp.table("store_geo_totals"), restored, GEO_TOTALS_KEY), "geo-totals")
+    _written(spark, judged.where("status <> 'cleared'").select("user_id", "since_batch"), "blacklist")
+    per_user = restored.groupBy("user_id").agg(F.sum("click_count").alias("n"))
+    return judged.join(per_user, "user_id", "left").select(
+        "user_id", "status", F.coalesce("n", F.lit(0)).cast("long").alias("restored_clicks")
+    )
+
+
 def fraud_user_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud score per (user, day) from a model trained on analyst verdicts.
 

@@ -427,3 +427,63 @@ SELECT day, flagged,
        CAST(sum(flagged) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
             + (SELECT count(*) FROM blacklist_users) AS BIGINT) AS listed
 FROM per_day"""
+
+AD_AUDIENCE_OVERLAP = "WITH " + _ADMITTED + """
+, a AS (SELECT DISTINCT user_id, ad_id FROM admitted)
+, n AS (SELECT ad_id, count(*) AS users FROM a GROUP BY ad_id)
+SELECT x.ad_id AS ad_a, y.ad_id AS ad_b, nx.users AS users_a, ny.users AS users_b, count(*) AS shared_users
+FROM a x JOIN a y ON x.user_id = y.user_id AND x.ad_id < y.ad_id
+JOIN n nx ON nx.ad_id = x.ad_id JOIN n ny ON ny.ad_id = y.ad_id
+GROUP BY ALL"""
+
+PLACE_DIMENSION = "WITH " + _TAGGED + """
+, s AS (
+  SELECT province, city, count(*) AS clicks,
+         nfc_normalize(lower(regexp_replace(province, '^\\s+|\\s+$', '', 'g'))) AS p,
+         nfc_normalize(lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g'))) AS c
+  FROM clicks GROUP BY province, city
+)
+, provinces AS (
+  SELECT p, province AS canonical_province FROM s GROUP BY p, province
+  QUALIFY row_number() OVER (PARTITION BY p ORDER BY sum(clicks) DESC, province) = 1
+)
+, cities AS (
+  SELECT p, c, city AS canonical_city FROM s GROUP BY p, c, city
+  QUALIFY row_number() OVER (PARTITION BY p, c ORDER BY sum(clicks) DESC, city) = 1
+)
+SELECT province, city, canonical_province, canonical_city, clicks
+FROM s JOIN provinces USING (p) JOIN cities USING (p, c)"""
+
+CAMPAIGN_LEDGER = "WITH " + _ADMITTED + """
+, valid AS (
+  SELECT * FROM admitted
+  QUALIFY count(*) OVER (PARTITION BY batch, event_time, ip, user_id, ad_id, province, city) = 1
+)
+, entries AS (
+  SELECT CAST(broker_time AS DATE) AS posting_day, day, ad_id, 1 AS click, 0 AS credit FROM valid
+  UNION ALL
+  SELECT CAST(make_timestamp(since_batch * 5000000) AS DATE), day, ad_id, 0, 1 FROM valid JOIN flagged USING (user_id)
+)
+SELECT posting_day, day, ad_id, CAST(sum(click) AS BIGINT) AS clicks, CAST(sum(credit) AS BIGINT) AS credits
+FROM entries GROUP BY ALL"""
+
+REVIEWED_BLACKLIST = "WITH " + _ADMITTED + """
+, v AS (
+  SELECT * FROM abuse_reviews WHERE verdict IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, day ORDER BY reviewed_at DESC, review_id DESC) = 1
+)
+, guilt AS (SELECT user_id, bool_or(verdict = 'fraud') AS guilty FROM v GROUP BY user_id)
+, blocked AS (
+  SELECT user_id, count(*) AS n
+  FROM (SELECT topic, kafka_partition, kafka_offset, user_id FROM clicks
+        EXCEPT ALL SELECT topic, kafka_partition, kafka_offset, user_id FROM admitted)
+  GROUP BY user_id
+)
+, judged AS (
+  SELECT coalesce(l.user_id, g.user_id) AS user_id,
+         CASE WHEN l.user_id IS NULL THEN 'added' WHEN NOT g.guilty THEN 'cleared' ELSE 'kept' END AS status
+  FROM bl_table l FULL JOIN guilt g ON l.user_id = g.user_id
+  WHERE l.user_id IS NOT NULL OR g.guilty
+)
+SELECT user_id, status, CASE WHEN status = 'cleared' THEN coalesce(n, 0) ELSE 0 END AS restored_clicks
+FROM judged LEFT JOIN blocked USING (user_id)"""

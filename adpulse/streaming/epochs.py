@@ -27,7 +27,8 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def output_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was ever written to ``path``; other read errors are raised."""
     try:
         spark.read.schema("epoch BIGINT").parquet(path)
     except AnalysisException as error:
@@ -46,8 +47,8 @@ def read_epochs(
     written after this one: if it exists and this one does not, state was lost, and the
     read fails instead of giving nothing.
     """
-    if not _exists(spark, path):
-        if written_after and _exists(spark, written_after):
+    if not output_exists(spark, path):
+        if written_after and output_exists(spark, written_after):
             raise FileNotFoundError(f"{path} is missing although {written_after} was written after it")
         return spark.createDataFrame([], f"{schema}, epoch BIGINT")
     df = spark.read.schema(f"{schema}, epoch BIGINT").parquet(path)

@@ -56,6 +56,10 @@ PAIRS = {
     "late_clicks_batch": (Q.late_clicks_batch, R.LATE_CLICKS_DROPPED),
     "current_review_verdicts": (Q.current_review_verdicts, R.CURRENT_REVIEW_VERDICTS),
     "blacklist_vs_reviews": (Q.blacklist_vs_reviews, R.BLACKLIST_VS_REVIEWS),
+    "ad_audience_overlap": (Q.ad_audience_overlap, R.AD_AUDIENCE_OVERLAP),
+    "place_dimension": (Q.place_dimension, R.PLACE_DIMENSION),
+    "campaign_ledger": (Q.campaign_ledger, R.CAMPAIGN_LEDGER),
+    "apply_reviews_to_blacklist": (Q.apply_reviews_to_blacklist, R.REVIEWED_BLACKLIST),
     "blacklist_growth": (Q.blacklist_growth, R.BLACKLIST_GROWTH),
 }
 
