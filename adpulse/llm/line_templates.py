@@ -1,29 +1,28 @@
-"""Drop lines that recur across documents, recognised by templates of a fixed-depth tree.
-
-A line is put into a leaf of the tree by its number of tokens and its first tokens, with
-every run of digits written as 0. Within a leaf, a token that enough documents have in the
-same place is constant and any other is a variable field. The constants are the line's
-template. A template found in many documents is boilerplate: it stays in the document with
-the smallest doc_id and is dropped from the others.
+"""Drop lines that recur across documents, also where a field in them varies.
+
+Lines are compared with every run of digits written as 0. A line that enough documents hold
+is boilerplate. To find variable fields, a line is put into a leaf of a fixed-depth tree by
+its number of tokens and its first tokens. Its template is made of most of the tokens behind
+those: the ones that the most documents of the leaf have in the same place. A template that
+enough documents hold is boilerplate too. Boilerplate stays in the document with the smallest
+doc_id and is dropped from the others.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from adpulse.llm.text import read_corpus, stored
 
 #: Tokens that lead to a leaf, after the number of tokens.
 DEPTH = 3
-#: A template in so many documents is boilerplate.
+#: A line or template in so many documents is boilerplate.
 MIN_DOCS = 10
-#: Shorter lines recur by chance and are never templates.
+#: Shorter lines recur by chance and stay.
 MIN_TOKENS = 4
-#: Constant share of a template's tokens, and least share of a leaf's documents for a constant.
+#: Share of a line's tokens that its template fixes, with the leading ones.
 SIMILARITY = 0.6
-SLOT_SHARE = 0.1
 #: Leaves are told apart by so many marks where lines are read a second time.
 LEAF_MARKS = 1 << 18
 
@@ -41,19 +40,16 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """(doc_id, line) of what to drop: xxhash64 of each recurring line, digits written as 0."""
     plain = F.col("plain")
     n_tokens = F.octet_length(plain) - F.octet_length(F.replace(plain, F.lit(" "), F.lit(""))) + 1
-    leaf = F.xxhash64(n_tokens, F.substring_index(plain, " ", DEPTH)).alias("leaf")
-    found = _lines(docs).where(n_tokens >= MIN_TOKENS).select("doc_id", leaf, F.xxhash64(plain).alias("line"))
-    # A document counts once per leaf, however many of its lines are there.
-    weight = (1 / F.count("*").over(W.partitionBy("doc_id", "leaf"))).alias("weight")
-    placed = stored(found.where("doc_id is not null").select("doc_id", "leaf", "line", weight))
-
-    enough = F.round(F.sum("n_docs"), 3) >= min_docs
-    variants = placed.groupBy("leaf", "line").agg(F.sum("weight").alias("n_docs"), F.min("doc_id").alias("first_id"))
-    leaves = variants.groupBy("leaf").agg(
-        F.sum("n_docs").alias("leaf_docs"), F.count("*").alias("n_variants"), enough.alias("enough")
-    )
-    variants = stored(variants.join(leaves.where("enough").drop("enough"), "leaf"))
-    single = variants.where("n_variants = 1").select("line", F.col("first_id").alias("keep_id"))
+    place = F.xxhash64(n_tokens, F.substring_index(plain, " ", DEPTH))
+    leaf = F.when(n_tokens > DEPTH, place).otherwise(F.xxhash64(plain)).alias("leaf")
+    found = _lines(docs).where(n_tokens >= MIN_TOKENS)
+    found = found.where("doc_id is not null").select("doc_id", leaf, F.xxhash64(plain).alias("line"))
+    placed = stored(found.distinct())
+
+    variants = placed.groupBy("leaf", "line").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_id"))
+    leaves = variants.groupBy("leaf").agg(F.sum("n_docs").alias("leaf_docs"), F.count("*").alias("n_variants"))
+    variants = stored(variants.join(leaves.where(F.col("leaf_docs") >= min_docs), "leaf"))
+    equal = variants.where(F.col("n_docs") >= min_docs).select("line", F.col("first_id").alias("keep_id"))
 
     # Texts of the different lines of a leaf, each read once from its first document.
     several = variants.where("n_variants > 1")
@@ -62,25 +58,32 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     texts = _lines(docs).select(F.col("doc_id").alias("first_id"), leaf, F.xxhash64(plain).alias("line"), "plain")
     marked = texts.withColumn("mark", mark).join(F.broadcast(several.select(mark).distinct()), "mark", "left_semi")
     texts = marked.select("first_id", "line", "plain")
+    behind = F.slice(F.split("plain", " "), DEPTH + 1, F.size(F.split("plain", " ")))
     slots = several.join(texts.dropDuplicates(["first_id", "line"]), ["first_id", "line"]).select(
-        "leaf", "line", "n_docs", "leaf_docs", "first_id", F.posexplode(F.split("plain", " ")).alias("place", "token")
+        "leaf", "line", "n_docs", "first_id", F.posexplode(behind).alias("place", "token")
     )
     slots = stored(slots)
-    support = slots.groupBy("leaf", "place", "token").agg(F.sum("n_docs").alias("support"))
-    constant = F.round("support", 3) >= F.greatest(F.lit(min_docs), SLOT_SHARE * F.col("leaf_docs"))
+    # Documents known to have a token there; it only ranks the tokens, so lines of one document cannot push theirs.
+    support = slots.groupBy("leaf", "place", "token").agg(
+        F.greatest(F.max("n_docs"), F.count_distinct("first_id")).alias("support")
+    )
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("support")).alias("rank"), "place", "token")))
+    fixed = F.slice("ranked", 1, F.greatest(F.lit(0), F.ceil(SIMILARITY * (F.size("ranked") + DEPTH)) - DEPTH).cast("int"))
     templates = (
         slots.join(support, ["leaf", "place", "token"])
         .groupBy("leaf", "line", "n_docs", "first_id")
-        .agg(
-            F.count("*").alias("n_tokens"),
-            F.array_sort(F.collect_list(F.when(constant, F.struct("place", "token")))).alias("constants"),
-        )
-        .where(F.size("constants") >= SIMILARITY * F.col("n_tokens"))
-        .select("leaf", "line", "n_docs", "first_id", F.xxhash64("constants").alias("template"))
+        .agg(ranked.alias("ranked"))
+        .select("line", "n_docs", "first_id", F.xxhash64("leaf", fixed).alias("template"))
     )
-    shared = templates.groupBy("leaf", "template").agg(enough.alias("enough"), F.min("first_id").alias("keep_id"))
-    several = templates.join(shared.where("enough"), ["leaf", "template"]).select("line", "keep_id")
-    return placed.select("doc_id", "line").join(single.union(several), "line").where("doc_id <> keep_id").select("doc_id", "line")
+    templates = stored(templates)
+    # Lines of a template may share documents, so those of each likely one are counted.
+    likely = templates.groupBy("template").agg(F.sum("n_docs").alias("most"), F.min("first_id").alias("keep_id"))
+    members = templates.join(likely.where(F.col("most") >= min_docs), "template").select("template", "line", "keep_id")
+    held = placed.join(members, "line").groupBy("template").agg(F.count_distinct("doc_id").alias("n_docs"))
+    shared = members.join(held.where(F.col("n_docs") >= min_docs), "template").select("line", "keep_id")
+
+    recurring = equal.union(shared).groupBy("line").agg(F.min("keep_id").alias("keep_id"))
+    return placed.join(recurring, "line").where("doc_id <> keep_id").select("doc_id", "line")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:

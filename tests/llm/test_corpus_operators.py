@@ -152,6 +152,24 @@ def test_templates_with_variable_fields_stay_once(spark, empty):
     assert line_templates.keep_own_lines(empty).count() == 0
 
 
+def lines_left(spark, texts: list[str]) -> list[list[str]]:
+    """The lines of each text after recurring ones are dropped."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = line_templates.drop_recurring_lines(docs).select("doc.doc_id", "doc.text").collect()
+    return [text.split("\n") for _, text in sorted(got)]
+
+
+def test_recurring_lines_go_however_busy_their_leaf_is(spark):
+    # Invented lines that all begin alike; a name varies in the letters and is too rare for equal lines.
+    notices = ["this is the notice below every single page", "this is the imprint under all our articles"]
+    letters = [f"this is the letter signed by {WORDS[k % 15]} yesterday" for k in range(90)]
+    own = [f"this is the {a}{b} {b}{a} {a}{b}s {b}{a}s {a}{b}ed" for a in WORDS for b in WORDS if a < b]
+    left = lines_left(spark, ["\n".join(notices)] * 12 + letters + own)
+    assert left == [notices] + [[""]] * 11 + [letters[:1]] + [[""]] * 89 + [[line] for line in own]
+    # One document with many such lines is not many documents.
+    assert lines_left(spark, ["\n".join(letters[:15])]) == [letters[:15]]
+
+
 def test_pseudonyms_keep_format_and_links():
     key = b"test"
     # Invented values; the card number passes its checksum.
