@@ -21,8 +21,10 @@ DEPTH = 3
 MIN_DOCS = 10
 #: Shorter lines recur by chance and stay.
 MIN_TOKENS = 4
-#: Share of a line's tokens that its template fixes, with the leading ones.
+#: Share of the tokens behind the leading ones that a template fixes.
 SIMILARITY = 0.6
+#: With fewer tokens, a template would fix all of them.
+TEMPLATE_TOKENS = DEPTH + 3
 #: Leaves are told apart by so many marks where lines are read a second time.
 LEAF_MARKS = 1 << 18
 
@@ -41,7 +43,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     plain = F.col("plain")
     n_tokens = F.octet_length(plain) - F.octet_length(F.replace(plain, F.lit(" "), F.lit(""))) + 1
     place = F.xxhash64(n_tokens, F.substring_index(plain, " ", DEPTH))
-    leaf = F.when(n_tokens > DEPTH, place).otherwise(F.xxhash64(plain)).alias("leaf")
+    leaf = F.when(n_tokens >= TEMPLATE_TOKENS, place).otherwise(F.xxhash64(plain)).alias("leaf")
     found = _lines(docs).where(n_tokens >= MIN_TOKENS)
     found = found.where("doc_id is not null").select("doc_id", leaf, F.xxhash64(plain).alias("line"))
     placed = stored(found.distinct())
@@ -68,7 +70,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
         F.greatest(F.max("n_docs"), F.count_distinct("first_id")).alias("support")
     )
     ranked = F.array_sort(F.collect_list(F.struct((-F.col("support")).alias("rank"), "place", "token")))
-    fixed = F.slice("ranked", 1, F.greatest(F.lit(0), F.ceil(SIMILARITY * (F.size("ranked") + DEPTH)) - DEPTH).cast("int"))
+    fixed = F.slice("ranked", 1, F.ceil(SIMILARITY * F.size("ranked")).cast("int"))
     templates = (
         slots.join(support, ["leaf", "place", "token"])
         .groupBy("leaf", "line", "n_docs", "first_id")

@@ -170,6 +170,12 @@ def test_recurring_lines_go_however_busy_their_leaf_is(spark):
     assert lines_left(spark, ["\n".join(letters[:15])]) == [letters[:15]]
 
 
+def test_different_lines_with_the_same_beginning_stay(spark):
+    # Invented lines of five and six tokens.
+    texts = [f"One of the {word} {word}s{end}" for word in WORDS for end in ("", f" {word}ed")]
+    assert lines_left(spark, texts) == [[text] for text in texts]
+
+
 def test_pseudonyms_keep_format_and_links():
     key = b"test"
     # Invented values; the card number passes its checksum.
