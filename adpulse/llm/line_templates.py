@@ -19,7 +19,7 @@ from adpulse.llm.text import read_corpus, stored
 DEPTH = 3
 #: A line or template in so many documents is boilerplate.
 MIN_DOCS = 10
-#: Shorter lines recur by chance and stay.
+#: Shorter lines without a letter are brackets, rules or page numbers, which recur by chance.
 MIN_TOKENS = 4
 #: Share of the tokens behind the leading ones that a template fixes.
 SIMILARITY = 0.6
@@ -44,7 +44,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     n_tokens = F.octet_length(plain) - F.octet_length(F.replace(plain, F.lit(" "), F.lit(""))) + 1
     place = F.xxhash64(n_tokens, F.substring_index(plain, " ", DEPTH))
     leaf = F.when(n_tokens >= TEMPLATE_TOKENS, place).otherwise(F.xxhash64(plain)).alias("leaf")
-    found = _lines(docs).where(n_tokens >= MIN_TOKENS)
+    found = _lines(docs).where((n_tokens >= MIN_TOKENS) | plain.rlike(r"\p{L}"))
     found = found.where("doc_id is not null").select("doc_id", leaf, F.xxhash64(plain).alias("line"))
     placed = stored(found.distinct())
 

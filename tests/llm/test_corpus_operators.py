@@ -176,6 +176,14 @@ def test_different_lines_with_the_same_beginning_stay(spark):
     assert lines_left(spark, texts) == [[text] for text in texts]
 
 
+def test_short_recurring_lines_go(spark):
+    # Invented notices; the last has no blanks between its words.
+    notices = ["All rights reserved.", "Imprint", "版权所有，未经许可不得转载。"]
+    layout = ["", "}", "12"]
+    left = lines_left(spark, ["\n".join([word, *notices, *layout]) for word in WORDS])
+    assert left == [[WORDS[0], *notices, *layout]] + [[word, *layout] for word in WORDS[1:]]
+
+
 def test_pseudonyms_keep_format_and_links():
     key = b"test"
     # Invented values; the card number passes its checksum.
