@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import pandas as pd
@@ -36,6 +36,31 @@ _NUMBER = re.compile(
     r"|(?P<phone>\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,6}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})"
     r")(?![\w@]|[./-]\d)"
 )
+_PHONE = re.compile(r"(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w@])")
+#: The usual layouts of card numbers, which tell one from the numbers beside it.
+_CARD = re.compile(
+    r"(?<!\d)(?:\d{13,19}|\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}|\d{6}[ -]\d{10}|\d{8}[ -]\d{8})"
+    r"(?![\w@]|[./]\d)"
+)
+#: A phone or social security number or a date, which is no part of a card number.
+_SHAPED = re.compile(r"(?<![\d-])(?:\d{3}-\d{3}-\d{4}|\d{3}-\d{2}-\d{4}|\d{4}-\d{2}-\d{2})(?![\d-])")
+#: Letters and digits of an IBAN, by country.
+_IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS", 23: "AE GI IL IQ", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT",
+        26: "IS TR", 27: "FR GR IT MC SM", 28: "AL AZ BY CY DO GT HU LB PL", 29: "BR EG PS QA UA", 30: "JO KW MU",
+        31: "MT SC", 32: "LC",
+    }.items()
+    for country in countries.split()
+}
+#: Most digits of a phone number with its country code, where that is below 15.
+_PHONE_SIZES = {
+    "1": 11, "7": 11, "20": 12, "27": 11, "30": 12, "31": 11, "32": 11, "33": 11, "34": 11, "351": 12, "353": 12,
+    "36": 11, "380": 12, "40": 11, "41": 11, "420": 12, "421": 12, "44": 12, "45": 10, "46": 11, "47": 10, "48": 11,
+    "52": 12, "55": 13, "61": 11, "65": 10, "81": 12, "82": 12, "852": 11, "86": 13, "90": 12, "91": 12, "971": 12,
+}
 
 
 def feistel(value: int, size: int, key: bytes, kind: str) -> int:
@@ -180,24 +205,70 @@ def _email(text: str, key: bytes) -> str:
 _KINDS = {"iban": _iban, "iso": _date, "day": _date, "ip": _ip, "ssn": _ssn, "card": _card, "phone": _phone}
 
 
+def _shorter(text: str, size: int) -> list[str]:
+    """``text`` cut behind its first ``size`` letters and digits if a token ends there, then whole, then ever shorter."""
+    ends = [m.end() for m in re.finditer(r"[^\W_]+\)?(?![^\W_])", text)][::-1]
+    first = [end for end in ends if sum(c.isalnum() for c in text[:end]) == size]
+    return [text[:end] for end in first + ends]
+
+
+def _value(match: re.Match, key: bytes) -> tuple[str, str] | None:
+    """The valid value that begins where ``match`` does, and its pseudonym."""
+    kind, found = match.lastgroup, match[0]
+    parts = [found]
+    if kind == "iban":
+        parts = _shorter(found, _IBAN_SIZES.get(found[:2], 0))
+    elif kind == "phone" and found[0] == "+":
+        digits = re.sub(r"\D", "", found)
+        most = next((_PHONE_SIZES[digits[:n]] for n in (1, 2, 3) if digits[:n] in _PHONE_SIZES), 15)
+        parts = [part for part in _shorter(found, most) if sum(c.isdigit() for c in part) <= most] or parts
+    for part in parts:
+        if new := _KINDS[kind](part, key):
+            return part, new
+    return None
+
+
+def _numbers(text: str, key: bytes, at: int, end: int) -> Iterator[tuple[int, str, str]]:
+    """(place, value, pseudonym) of the valid numbers in a part of the text, also of those beside other numbers."""
+    failed = at  # up to here, digits in any grouping have been tried as a card
+    while match := _NUMBER.search(text, at, end):
+        start, value = match.start(), None
+        if match.lastgroup == "card":
+            look, stop = start, min(end, match.end() + 25)
+            while (card := _CARD.search(text, look, stop)) and card.start() < match.end():
+                if new := _card(card[0], key):
+                    yield from _numbers(text, key, start, card.start())
+                    start, value = card.start(), (card[0], new)
+                    break
+                look = card.start() + 1
+        mixed = match.lastgroup == "card" and (start < failed or _SHAPED.search(text, start, match.end()))
+        if value is None and not mixed:
+            value = _value(match, key)
+        if value is None and match.lastgroup == "card" and (phone := _PHONE.match(text, start, end)):
+            value = phone[0], _phone(phone[0], key)
+        if value:
+            yield start, *value
+            at = start + len(value[0])
+        else:
+            failed = max(failed, match.end())
+            at = start + re.match(r"[^ -]*[ -]?", match[0]).end()
+
+
 def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, int]:
     """The text with pseudonyms, and how many values were replaced."""
     if not text:
         return text, 0
-    replaced = 0
-
-    def number(match: re.Match) -> str:
-        nonlocal replaced
-        new = _KINDS[match.lastgroup](match[0], key)
-        replaced += new is not None
-        return match[0] if new is None else new
+    parts, at, replaced = [], 0, 0
+    for start, value, new in _numbers(text, key, 0, len(text)):
+        parts += [text[at:start], new]
+        at, replaced = start + len(value), replaced + 1
+    text = "".join([*parts, text[at:]])
 
     def email(match: re.Match) -> str:
         nonlocal replaced
         replaced += 1
         return _email(match[0], key)
 
-    text = _NUMBER.sub(number, text)
     return (_EMAIL.sub(email, text) if "@" in text else text), replaced
 
 

@@ -199,6 +199,22 @@ def test_pseudonyms_keep_format_and_links():
         assert sorted(pseudonyms.feistel(v, size, key, "x") for v in range(size)) == list(range(size))
 
 
+def test_numbers_beside_others_get_the_same_pseudonym():
+    # Invented or published example values.
+    values = [
+        "4111 1111 1111 1111", "4111111111111111", "3782 822463 10005", "AT61 1904 3002 3457 3201", "GB29NWBK60161331926819",
+        "+1 412 555 2426", "+44 20 7946 0958", "412-555-2426", "(412) 555-2426", "123-45-6789", "1984-02-29", "192.0.2.7",
+    ]
+    for value in values:
+        alone, replaced = pseudonyms.pseudonymise(value, b"test")
+        assert replaced == 1 and alone != value
+        for before in ("", "980 ", "2024 ", "7 12 ", "AB12 "):
+            for after in ("", " 123", " 2031", " 12 7", " EUR", " EURO"):
+                assert pseudonyms.pseudonymise(before + value + after, b"test") == (before + alone + after, 1)
+    assert pseudonyms.pseudonymise("4111111111111111-123", b"test")[1] == 1
+    assert pseudonyms.pseudonymise("12 45 78 23 11 45 90 31 18 22 64", b"test")[1] == 0
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(2)
     for _ in range(50):
