@@ -9,7 +9,8 @@ article stay even if another page has them, since articles quote the same passag
 
 Defined cases: a null page is empty, and a null URL has an empty host and path. Pages of one host with the
 same lines are compared once, so copies do not erase each other. Nor do near copies: two pages that share over a
-quarter of their prose (lines of some length) say nothing about furniture. An empty table gives an empty result, and
+quarter of their prose (lines of some length) say nothing about furniture, and
+the neighbour on the other side is asked instead; if it is a copy too, all lines stay. An empty table gives an empty result, and
 columns other than those named are ignored. Repeated rows give repeated rows. Lines that occur several times in a page
 match in order of occurrence.
 """

@@ -38,14 +38,14 @@ def test_neighbours_reveal_furniture(spark):
     rows = [(k, f"https://news.example/{'ab'[k % 2]}/{k}", page(lines)) for k, lines in own.items()]
     # Copies and a near copy under other addresses keep their text, and so do pages of other hosts.
     rows += [(100 + k, f"https://news.example/a/0?copy={k}", page(own[0])) for k in range(30)]
-    rows += [(200, "https://news.example/a/0x", page([*own[0][:2], own[0][2] + " more"]))]
+    rows += [(200, "https://news.example/a/10x", page([*own[10][:2], own[10][2] + " more"]))]
     rows += [(300, "https://alone.example/", "<div>Home</div><p>Text"), (301, None, "<p>No address"), (302, "https://[", None)]
     found = texts(spark, rows)
     assert found == texts(spark, rows, parts=1)
     for k, lines in own.items():
         assert found[k] == "\n\n".join(lines)
     assert {found[100 + k] for k in range(30)} == {"\n\n".join(own[0])}
-    assert own[0][0] in found[200] or own[0][2] in found[200]
+    assert found[200] == "\n\n".join(own[10]) + " more"
     assert (found[300], found[301], found[302]) == ("Home\n\nText", "No address", "")
 
 
