@@ -114,6 +114,17 @@ def flag_users(
     )
 
 
+def reflag_users(clicks: DataFrame, flags: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Flags of users whose ``clicks`` (all of them up to their flag) are known, computed afresh.
+
+    Clicks that turn up late can only move a flag to an earlier batch, so a user who has a
+    flag keeps one.
+    """
+    known = flags.select("user_id", F.col("since_batch").alias("_old"))
+    up_to_flag = clicks.join(known, "user_id", "left").where("_old is null or batch <= _old").drop("_old")
+    return flag_users(up_to_flag, flags.select("user_id").limit(0), threshold)
+
+
 def admit_clicks(clicks: DataFrame, seed: DataFrame, flags: DataFrame) -> DataFrame:
     """Clicks of unlisted users, and of flagged users up to their flag batch."""
     unlisted = drop_blacklisted(clicks, seed)

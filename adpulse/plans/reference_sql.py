@@ -487,3 +487,30 @@ REVIEWED_BLACKLIST = "WITH " + _ADMITTED + """
 )
 SELECT user_id, status, CASE WHEN status = 'cleared' THEN coalesce(n, 0) ELSE 0 END AS restored_clicks
 FROM judged LEFT JOIN blocked USING (user_id)"""
+
+SPLIT_BATCH_CLICKS = "WITH " + _ADMITTED + """
+SELECT a.topic, a.kafka_partition, a.kafka_offset, a.batch,
+       CAST(epoch_us(c.broker_time) % 5000000 >= 2500000 AS INTEGER) AS half,
+       count(*) OVER w AS copies, count(*) OVER w = 1 AS counted
+FROM admitted a JOIN clicks c USING (topic, kafka_partition, kafka_offset)
+WINDOW w AS (PARTITION BY a.batch, a.event_time, a.ip, a.user_id, a.ad_id, a.province, a.city)"""
+
+#: The result tables of the feedback job, with the columns that each of them has.
+_RESULT_TABLES = {
+    "user_clicks": (STREAM_USER_CLICKS_TABLE, "day, ip, user_id, ad_id, province, city, click_count"),
+    "geo_totals": (STREAM_GEO_TOTALS_TABLE, "day, ad_id, province, city, click_count"),
+    "blacklist": (STREAM_BLACKLIST_TABLE, "user_id, since_batch"),
+    "top_ads": (STREAM_TOP_ADS_TABLE, "day, province, ad_id, click_count, rank"),
+    "ad_trend": (STREAM_AD_TREND_TABLE, "day, hour, minute, ad_id, click_count"),
+}
+
+RELATIONAL_RESULTS = """
+SELECT table_name, day, hour, minute, ip, user_id, ad_id, province, city, click_count, rank, since_batch
+FROM (""" + " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS table_name, {columns} FROM ({sql})" for name, (sql, columns) in _RESULT_TABLES.items()
+) + ")"
+
+PUBLISHED_REPORT = """
+SELECT table_name, day, count(*) AS row_count, CAST(sum(click_count) AS BIGINT) AS click_count,
+       (SELECT max(epoch_us(broker_time) // 5000000) FROM (""" + INGESTED_CLICKS + """)) AS last_batch
+FROM (""" + RELATIONAL_RESULTS + """) GROUP BY table_name, day"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.operators import counts
@@ -26,7 +26,15 @@ from adpulse.sources.stream import read_click_stream
 from adpulse.sources.tables import read_table, table_path
 from adpulse.streaming.aggregates import WatermarkedTrend, read_running_counts, start_running_counts
 from adpulse.streaming.ingest import start_ingest
+from adpulse.streaming.jdbc_store import JdbcStore, database_of, quoted, row_key
 from adpulse.streaming.pipeline import ClickJob, StoreLayout
+from adpulse.streaming.published import PublishedTables, published_report
+
+RESULT_TABLES = ("user_clicks", "geo_totals", "blacklist", "top_ads", "ad_trend")
+RESULT_COLUMNS = (
+    "day date, hour int, minute int, ip string, user_id string, ad_id string, province string, city string, "
+    "click_count bigint, rank int, since_batch bigint"
+)
 
 
 def click_record_stream(spark: SparkSession, data_dir: str, bytes_per_trigger: int = 8 << 30) -> DataFrame:
@@ -102,7 +110,12 @@ def late_clicks_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the feedback job -----------------------------------------------------------------------
 
 def run_click_job(
-    spark: SparkSession, data_dir: str, with_user_clicks: bool = True, preview_rows: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    with_user_clicks: bool = True,
+    preview_rows: int = 0,
+    jdbc: JdbcStore | None = None,
+    publish: bool = False,
 ) -> ClickJob:
     """Run the click job over the folder's tables; returns it for reading its store."""
     run = new_run_folder(spark, "click-job")
@@ -114,7 +127,12 @@ def run_click_job(
         top_ads_path=table_path(data_dir, "store_top_ads"),
         ad_trend_path=table_path(data_dir, "store_ad_trend"),
     )
-    job = ClickJob(spark, layout, with_user_clicks=with_user_clicks, preview_rows=preview_rows)
+    job = ClickJob(
+        spark, layout, with_user_clicks=with_user_clicks, preview_rows=preview_rows, jdbc=jdbc,
+        published=PublishedTables(spark, f"{run}/published") if publish else None,
+    )
+    if jdbc is not None:
+        jdbc.load(job)
     _finish(job.start(click_record_stream(spark, data_dir), f"{run}/checkpoint"))
     return job
 
@@ -143,6 +161,62 @@ def stream_ad_trend_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_click_job(spark, data_dir).ad_trend()
 
 
+def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job with its result tables published after every batch; returns a report read from them by SQL."""
+    job = run_click_job(spark, data_dir, publish=True)
+    database = f"clicks_{uuid.uuid4().hex[:12]}"
+    job.published.create_views(database)
+    return published_report(spark, database)
+
+
+def stream_store_jdbc_upsert(
+    spark: SparkSession, data_dir: str, url: str | None = None, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Keep the five result tables in a database by one transaction per batch; returns them as read back.
+
+    Without a URL an embedded in-memory Derby database is used, which only this process can see.
+    """
+    url, properties = _database(url, properties)
+    store = JdbcStore(url, properties, {name: f"adpulse_{name}" for name in RESULT_TABLES})
+    run_click_job(spark, data_dir, jdbc=store)
+    columns = [c.split(" ") for c in RESULT_COLUMNS.split(", ")]
+    tables = None
+    for name in RESULT_TABLES:
+        rows = store.read(spark, name)
+        own = set(rows.columns)
+        rows = rows.select(F.lit(name).alias("table_name"), *[
+            (F.col(c) if c in own else F.lit(None)).cast(kind).alias(c) for c, kind in columns
+        ])
+        tables = rows if tables is None else tables.unionByName(rows)
+    return tables
+
+
+def click_job_split_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job with every 5-second batch cut in two, and show which admitted clicks the repeat filter counts.
+
+    All first halves arrive in earlier triggers than the second halves, so every batch is cut, and the
+    store has to take back the clicks whose copies come later.
+    """
+    run = new_run_folder(spark, "split-batches")
+    in_batch = F.pmod(F.unix_micros("broker_time"), F.lit(5_000_000))
+    half = (in_batch >= 2_500_000).cast("int")
+    records = read_table(spark, data_dir, "click_lines")
+    layout = StoreLayout(
+        root=f"{run}/store", blacklist_path=table_path(data_dir, "blacklist_users"),
+        user_clicks_path=table_path(data_dir, "store_user_clicks"),
+    )
+    job = ClickJob(spark, layout)
+    for number in (0, 1):
+        # A stop between the halves: the second run goes on from the checkpoint of the first.
+        records.where(half == number).write.mode("append").parquet(f"{run}/records")
+        _finish(job.start(read_click_stream(spark, "parquet", f"{run}/records"), f"{run}/checkpoint"))
+    arrived = records.select(*RECORD_KEY, half.alias("half")).distinct()
+    copies = F.count(F.lit(1)).over(Window.partitionBy("batch", *CLICK_FIELDS))
+    return job.admitted().withColumn("copies", copies).join(arrived, RECORD_KEY).select(
+        *RECORD_KEY, "batch", "half", "copies", (F.col("copies") == 1).alias("counted")
+    )
+
+
 def _job_summary(job: ClickJob, with_user_clicks: bool) -> DataFrame:
     tables = {
         "blacklist": job.blacklist(),
@@ -199,6 +273,15 @@ def replay_click_topic(
     return spark.read.parquet(destination).select("broker_time", F.col("value").alias("line"))
 
 
+def _database(url: str | None, properties: dict[str, str] | None) -> tuple[str, dict[str, str]]:
+    """The caller's database, or an embedded one in memory."""
+    url = url or f"jdbc:derby:memory:adpulse{uuid.uuid4().hex[:8]};create=true"
+    properties = dict(properties or {})
+    if url.startswith("jdbc:derby"):
+        properties.setdefault("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
+    return url, properties
+
+
 def write_jdbc_results(
     spark: SparkSession,
     data_dir: str,
@@ -212,12 +295,12 @@ def write_jdbc_results(
     Without a URL an embedded in-memory Derby database is used; only this
     Spark process can see it, which is enough to check a round trip.
     """
-    url = url or f"jdbc:derby:memory:adpulse{uuid.uuid4().hex[:8]};create=true"
-    props = dict(properties or {})
-    if url.startswith("jdbc:derby"):
-        props.setdefault("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
-    write_jdbc(counts.geo_ad_counts(ClickInputs(spark, data_dir).clicks), url, table, props, batch_size)
-    return read_jdbc(spark, url, table, props).select(
+    url, props = _database(url, properties)
+    totals = counts.geo_ad_counts(ClickInputs(spark, data_dir).clicks)
+    # The key parts the table among the tasks that read it back. It needs an index, so it has a fixed length.
+    props |= {"createTableColumnTypes": "row_key CHAR(64)"}
+    write_jdbc(totals.select(row_key(GEO_TOTALS_KEY), "*"), url, table, props, batch_size)
+    return read_jdbc(spark, url, table, props, split_on=quoted("row_key", database_of(url))).select(
         F.col("day").cast("date").alias("day"), "ad_id", "province", "city",
         F.col("click_count").cast("long").alias("click_count"),
     )

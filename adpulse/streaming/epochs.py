@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+def write_epoch(df: DataFrame, path: str, epoch: int, by: tuple[str, ...] = ()) -> None:
+    """Write one epoch of an output; ``by`` names columns whose values later reads select."""
     (
         df.withColumn("epoch", F.lit(epoch).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("epoch")
+        .partitionBy("epoch", *by)
         .parquet(path)
     )
 
@@ -57,17 +58,17 @@ def read_epochs(
     return df
 
 
-def write_epochs(outputs: list[tuple[DataFrame, str]], epoch: int) -> None:
-    """Write independent outputs of one epoch as concurrent Spark jobs.
+def write_epochs(outputs: list[tuple], epoch: int) -> None:
+    """Write independent outputs (rows, path, and columns to part by, if any) of one epoch as concurrent Spark jobs.
 
     Each output is its own job; running them from a thread pool lets the
     scheduler overlap them. The first failure is raised, failing the batch,
     and a replay rewrites every output's partition.
     """
     if len(outputs) == 1:
-        write_epoch(outputs[0][0], outputs[0][1], epoch)
+        write_epoch(*outputs[0][:2], epoch, *outputs[0][2:])
         return
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        futures = [pool.submit(write_epoch, df, path, epoch) for df, path in outputs]
+        futures = [pool.submit(write_epoch, *out[:2], epoch, *out[2:]) for out in outputs]
         for f in futures:
             f.result()

@@ -11,6 +11,12 @@ For every micro-batch (epoch) of the stream, in order:
 4. Write this epoch's outputs into its own ``epoch=N`` partitions: admitted
    clicks, new flags, carried counts, and the count deltas of every store table.
 
+Files and topic partitions may arrive in any order. Clicks of batches before the
+last one seen are late. If they bring a user to the threshold, or precede the flag of a
+flagged user, the flag moves to the batch where it belongs, and clicks admitted behind
+it are taken back: their counts are subtracted from every table. So after each epoch the
+tables are those of all clicks so far, as if they had come in order.
+
 Every write is an idempotent overwrite of the epoch's partition, so a replayed
 epoch changes nothing, and the checkpoint makes a restart resume where it
 stopped. The store tables are read as the original table combined with all
@@ -19,6 +25,7 @@ committed deltas (``read_store``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +45,18 @@ from adpulse.schema import (
 )
 from adpulse.streaming.epochs import read_epochs, write_epoch, write_epochs
 from adpulse.streaming.ingest import distinct_tagged
+from adpulse.streaming.jdbc_store import JdbcStore
+from adpulse.streaming.published import PublishedTables
 
 ADMITTED_SCHEMA = (
     "topic STRING, kafka_partition INT, kafka_offset BIGINT, event_time TIMESTAMP, ip STRING, "
-    "user_id STRING, ad_id STRING, province STRING, city STRING, batch BIGINT"
+    "user_id STRING, ad_id STRING, province STRING, city STRING, batch BIGINT, arrival_day BIGINT"
 )
 FLAGS_SCHEMA = "user_id STRING, since_batch BIGINT"
-CARRY_SCHEMA = "user_id STRING, day DATE, ad_id STRING, click_count BIGINT"
+CARRY_SCHEMA = "user_id STRING, ad_id STRING, click_count BIGINT, day DATE"
+MARKS_SCHEMA = "last_batch BIGINT"
+#: Admitted clicks lie in folders by the day of their batch.
+BATCHES_PER_DAY = 17_280
 DELTA_SCHEMAS = {
     "user_clicks": "day DATE, ip STRING, user_id STRING, ad_id STRING, province STRING, city STRING, "
     "click_count BIGINT",
@@ -62,6 +74,14 @@ DELTA_KEYS = {
 }
 
 
+#: Selects rows of a table.
+Part = Callable[[DataFrame], DataFrame]
+
+
+def whole(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass
 class StoreLayout:
     """Where one run of the job keeps its state and outputs.
@@ -81,35 +101,8 @@ class StoreLayout:
         return f"{self.root}/{name}"
 
 
-@dataclass
-class JdbcStore:
-    """Relational copies of the store tables, kept up to date epoch by epoch.
-
-    Each epoch is applied with set-based statements in one transaction per
-    table, recorded so that a replayed epoch is skipped. ``load`` writes the
-    starting tables (stored repeats merged into one row per key).
-    """
-
-    url: str
-    properties: dict[str, str]
-    tables: dict[str, str]  # store name -> database table
-
-    def load(self, job: "ClickJob") -> None:
-        from adpulse.sources.jdbc import write_jdbc
-
-        starting = {
-            "user_clicks": job.user_clicks(with_deltas=False),
-            "geo_totals": job.geo_totals(with_deltas=False),
-            "top_ads": job._base(job.layout.top_ads_path, "top_ads"),
-            "ad_trend": job.ad_trend(with_deltas=False),
-            "blacklist": job.seed().select("user_id", F.lit(-1).cast("long").alias("since_batch")),
-        }
-        for name, table in self.tables.items():
-            write_jdbc(starting[name], self.url, table, self.properties, mode="overwrite")
-
-
 #: Outputs that exist only once the state beside them was written; then that state must be readable.
-WRITTEN_AFTER = {"flags": "admitted", "carry": "delta_geo_totals"}
+WRITTEN_AFTER = {"flags": "admitted", "carry": "delta_geo_totals", "marks": "delta_geo_totals"}
 
 
 class ClickJob:
@@ -125,6 +118,7 @@ class ClickJob:
         preview_rows: int = 0,
         compact_every: int = 100,
         jdbc: JdbcStore | None = None,
+        published: PublishedTables | None = None,
     ):
         self.spark = spark
         self.layout = layout
@@ -134,6 +128,7 @@ class ClickJob:
         self.preview_rows = preview_rows
         self.compact_every = compact_every
         self.jdbc = jdbc
+        self.published = published
 
     # -- state of earlier epochs ------------------------------------------------------------
 
@@ -159,12 +154,21 @@ class ClickJob:
         return base.drop("epoch").unionByName(recent.where(F.col("epoch") > snap).drop("epoch"))
 
     def flags(self, before: int | None = None) -> DataFrame:
-        return self._state("flags", FLAGS_SCHEMA, before)
+        """(user_id, since_batch) of users flagged so far; late clicks may have moved a flag to an earlier batch."""
+        return self._state("flags", FLAGS_SCHEMA, before).groupBy("user_id").agg(F.min("since_batch").alias("since_batch"))
 
     def carried_counts(self, before: int) -> DataFrame:
         carry = self._state("carry", CARRY_SCHEMA, before)
         return carry.groupBy("user_id", "day", "ad_id").agg(F.sum("click_count").cast("long").alias("click_count"))
 
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The last 5-second batch that any click has come from."""
+        return self._state("marks", MARKS_SCHEMA, before).agg(F.max("last_batch")).first()[0]
+
+    def _arrived(self, before: int) -> DataFrame:
+        """Clicks admitted when they arrived, some of which a flag may have taken back since."""
+        return read_epochs(self.spark, self.layout.out("admitted"), ADMITTED_SCHEMA, before).drop("epoch")
+
     def compact(self, upto: int) -> None:
         """Fold the state and store deltas of epochs <= ``upto`` into one snapshot.
 
@@ -174,7 +178,9 @@ class ClickJob:
         """
         outputs = [
             (self.flags(before=upto + 1), self.layout.out("flags_snapshot")),
-            (self.carried_counts(before=upto + 1), self.layout.out("carry_snapshot")),
+            (self.carried_counts(before=upto + 1), self.layout.out("carry_snapshot"), ("day",)),
+            (self._state("marks", MARKS_SCHEMA, upto + 1).agg(F.max("last_batch").alias("last_batch")),
+             self.layout.out("marks_snapshot")),
         ]
         for name, keys in DELTA_KEYS.items():
             if name != "user_clicks" or self.with_user_clicks:
@@ -199,73 +205,107 @@ class ClickJob:
     def _process(self, batched: DataFrame, epoch: int) -> None:
         seed = self.seed()
         prior = self.flags(before=epoch)
-        # Only the (user, day, ad) groups this epoch touches can cross the threshold now.
+        # Only the (user, day, ad) groups this epoch touches can cross the threshold now,
+        # and only the folders of their days are read.
         touched = counts.with_day(batched).select("user_id", "day", "ad_id").distinct()
-        carried = self.carried_counts(epoch).join(touched, ["user_id", "day", "ad_id"], "left_semi")
+        days = [row.day for row in touched.select("day").distinct().collect()]
+        carried = self.carried_counts(epoch).where(F.col("day").isin(days))
+        carried = carried.join(touched, ["user_id", "day", "ad_id"], "left_semi")
         new_flags = fraud.flag_users(batched, seed, self.threshold, prior_counts=carried, prior_flags=prior)
+        suspects = self._suspects(batched, carried, prior, epoch)
+        if suspects is not None:
+            history = self._arrived(epoch).drop("arrival_day").join(suspects, "user_id", "left_semi")
+            theirs = batched.select(*RECORD_KEY, *CLICK_FIELDS, "batch").join(suspects, "user_id", "left_semi")
+            moved = fraud.reflag_users(history.unionByName(theirs), prior, self.threshold)
+            new_flags = fraud.drop_blacklisted(new_flags, suspects).unionByName(moved)
         write_epoch(new_flags, self.layout.out("flags"), epoch)
         all_flags = self.flags(before=epoch + 1)
 
         carry = fraud.drop_blacklisted(fraud.drop_blacklisted(batched, seed), prior)
         admitted = fraud.admit_clicks(batched, seed, all_flags).select(*RECORD_KEY, *CLICK_FIELDS, "batch")
+        arrival_day = F.floor(F.col("batch") / BATCHES_PER_DAY).alias("arrival_day")
         write_epochs([
-            (counts.count_by(counts.with_day(carry), ["user_id", "day", "ad_id"]), self.layout.out("carry")),
-            (admitted, self.layout.out("admitted")),
+            (counts.count_by(counts.with_day(carry), ["user_id", "day", "ad_id"]), self.layout.out("carry"), ("day",)),
+            (admitted.select("*", arrival_day), self.layout.out("admitted"), ("arrival_day",)),
+            (batched.agg(F.max("batch").alias("last_batch")), self.layout.out("marks")),
         ], epoch)
         admitted = read_epochs(self.spark, self.layout.out("admitted"), ADMITTED_SCHEMA).where(
             F.col("epoch") == epoch
-        ).drop("epoch")
+        ).drop("epoch", "arrival_day")
+        taken_back = None
+        if suspects is not None:
+            # Clicks admitted under the former flags, but not under the present ones.
+            taken_back = history.join(prior.withColumnRenamed("since_batch", "_old"), "user_id", "left").where(
+                "_old is null or batch <= _old").drop("_old")
+            taken_back = taken_back.join(all_flags, "user_id").where("batch > since_batch").drop("since_batch").persist()
+        try:
+            self._write_deltas(admitted, taken_back, epoch)
+        finally:
+            if taken_back is not None:
+                taken_back.unpersist()
+
+    def _suspects(self, batched: DataFrame, carried: DataFrame, prior: DataFrame, epoch: int) -> DataFrame | None:
+        """Users whose flag late clicks may set or move; None if no click is late."""
+        last = self.last_batch(before=epoch)
+        if last is None or batched.agg(F.min("batch")).first()[0] >= last:
+            return None
+        late = batched.where(F.col("batch") < last)
+        moved = late.join(prior, "user_id").where("batch <= since_batch").select("user_id")
+        keys = ["user_id", "day", "ad_id"]
+        totals = counts.count_by(counts.with_day(batched), keys).unionByName(carried).groupBy(*keys).agg(
+            F.sum("click_count").alias("n")
+        )
+        over = totals.where(F.col("n") > self.threshold).join(late.select("user_id"), "user_id", "left_semi")
+        over = fraud.drop_blacklisted(over, prior)
+        users = fraud.drop_blacklisted(moved.union(over.select("user_id")).distinct(), self.seed())
+        return users.checkpoint()
+
+    def _write_deltas(self, admitted: DataFrame, taken_back: DataFrame | None, epoch: int) -> None:
+        """Write what this epoch changes in each table, and apply it to the stores that follow."""
+        def change(count, keys: list[str]) -> DataFrame:
+            added = count(admitted)
+            if taken_back is None:
+                return added
+            minus = count(taken_back).withColumn("click_count", -F.col("click_count"))
+            return added.unionByName(minus).groupBy(*keys).agg(F.sum("click_count").alias("click_count"))
 
         deltas = [
-            (counts.geo_ad_counts(admitted), self.layout.out("delta_geo_totals")),
-            (counts.count_by(counts.with_day(admitted), ["day", "province", "ad_id"]),
+            (change(counts.geo_ad_counts, GEO_TOTALS_KEY), self.layout.out("delta_geo_totals")),
+            (change(lambda c: counts.count_by(counts.with_day(c), DELTA_KEYS["province_ads"]), DELTA_KEYS["province_ads"]),
              self.layout.out("delta_province_ads")),
-            (trend.minute_trend(admitted), self.layout.out("delta_ad_trend")),
+            (change(trend.minute_trend, TREND_KEY), self.layout.out("delta_ad_trend")),
         ]
         if self.with_user_clicks:
             # A trigger may cut a batch: earlier clicks of this epoch's batches take part.
             first, last = admitted.agg(F.min("batch"), F.max("batch")).first()
-            earlier = read_epochs(self.spark, self.layout.out("admitted"), ADMITTED_SCHEMA, before=epoch)
-            changes = fraud.single_click_changes(admitted, earlier.where(F.col("batch").between(first, last)))
+            earlier = self._arrived(epoch).where(F.col("batch").between(first, last))
+            if first is not None:
+                earlier = earlier.where(F.col("arrival_day").between(first // BATCHES_PER_DAY, last // BATCHES_PER_DAY))
+            changes = fraud.single_click_changes(admitted, earlier)
+            if taken_back is not None:
+                # A user's clicks of a batch go together, so each single one takes its count back.
+                alone = fraud.valid_clicks(taken_back).select("batch", *CLICK_FIELDS, F.lit(-1).cast("long").alias("change"))
+                changes = changes.unionByName(alone)
             changed = counts.with_day(changes).groupBy(*USER_CLICKS_KEY).agg(F.sum("change").alias("click_count"))
             deltas.append((changed.where("click_count <> 0"), self.layout.out("delta_user_clicks")))
         write_epochs(deltas, epoch)
         if self.jdbc is not None:
-            self._apply_jdbc(epoch)
+            self.jdbc.apply(self, epoch)
+        if self.published is not None:
+            self.published.publish(self, epoch)
         if self.compact_every and (epoch + 1) % self.compact_every == 0:
             self.compact(epoch)
         if self.preview_rows:
             self.preview(self.preview_rows)
 
-    def _apply_jdbc(self, epoch: int) -> None:
-        """Apply this epoch's committed deltas to the relational store."""
-        from adpulse.sources.jdbc import merge_epoch_jdbc, replace_groups_jdbc
-
-        store, props = self.jdbc, self.jdbc.properties
-
-        def delta(name: str) -> DataFrame:
-            d = read_epochs(self.spark, self.layout.out(f"delta_{name}"), DELTA_SCHEMAS[name])
-            return d.where(F.col("epoch") == epoch).drop("epoch")
-
-        for name in ("user_clicks", "geo_totals"):
-            if name in store.tables and (name != "user_clicks" or self.with_user_clicks):
-                merge_epoch_jdbc(delta(name), store.url, store.tables[name], DELTA_KEYS[name], epoch, "add", props)
-        if "ad_trend" in store.tables:
-            touched = delta("ad_trend").select(*TREND_KEY)
-            points = self._deltas("ad_trend", TREND_KEY).join(touched, TREND_KEY, "left_semi")
-            merge_epoch_jdbc(points, store.url, store.tables["ad_trend"], TREND_KEY, epoch, "replace", props)
-        if "top_ads" in store.tables:
-            groups = delta("province_ads").select(*TOP_ADS_GROUP).distinct()
-            totals = self._deltas("province_ads", DELTA_KEYS["province_ads"]).join(groups, TOP_ADS_GROUP, "left_semi")
-            ranked = ranking.top_ads_per_province(totals, self.top_n)
-            replace_groups_jdbc(ranked, store.url, store.tables["top_ads"], TOP_ADS_GROUP, epoch, props)
-        if "blacklist" in store.tables:
-            flags = read_epochs(self.spark, self.layout.out("flags"), FLAGS_SCHEMA).where(
-                F.col("epoch") == epoch
-            ).drop("epoch")
-            merge_epoch_jdbc(flags, store.url, store.tables["blacklist"], ["user_id"], epoch, "insert", props)
-
-    # -- published tables -------------------------------------------------------------------
+    def changes(self, name: str, epoch: int) -> DataFrame:
+        """What one epoch changed: count deltas by key (``province_ads`` for the ranking), or flagged users."""
+        schema = FLAGS_SCHEMA if name == "flags" else DELTA_SCHEMAS[name]
+        rows = read_epochs(self.spark, self.layout.out(name if name == "flags" else f"delta_{name}"), schema)
+        return rows.where(F.col("epoch") == epoch).drop("epoch")
+
+    # -- result tables ----------------------------------------------------------------------
+    # ``part`` selects rows by key columns, before anything is merged.
 
     def _deltas(self, name: str, keys: list[str], before: int | None = None) -> DataFrame:
         """All new counts of one store table so far, summed per key; keys taken back whole are gone."""
@@ -285,27 +325,26 @@ class ClickJob:
             return self._deltas(name, keys)
         return self.spark.createDataFrame([], DELTA_SCHEMAS[name])
 
-    def user_clicks(self, with_deltas: bool = True) -> DataFrame:
+    def user_clicks(self, with_deltas: bool = True, part: Part = whole) -> DataFrame:
         return merge.merge_counts(
-            self._base(self.layout.user_clicks_path, "user_clicks"),
-            self._new("user_clicks", USER_CLICKS_KEY, with_deltas), USER_CLICKS_KEY,
+            part(self._base(self.layout.user_clicks_path, "user_clicks")),
+            part(self._new("user_clicks", USER_CLICKS_KEY, with_deltas)), USER_CLICKS_KEY,
         )
 
-    def geo_totals(self, with_deltas: bool = True) -> DataFrame:
+    def geo_totals(self, with_deltas: bool = True, part: Part = whole) -> DataFrame:
         return merge.merge_counts(
-            self._base(self.layout.geo_totals_path, "geo_totals"),
-            self._new("geo_totals", GEO_TOTALS_KEY, with_deltas), GEO_TOTALS_KEY,
+            part(self._base(self.layout.geo_totals_path, "geo_totals")),
+            part(self._new("geo_totals", GEO_TOTALS_KEY, with_deltas)), GEO_TOTALS_KEY,
         )
 
-    def top_ads(self) -> DataFrame:
-        ranked = ranking.top_ads_per_province(
-            self._deltas("province_ads", DELTA_KEYS["province_ads"]), self.top_n
-        )
-        return merge.replace_groups(self._base(self.layout.top_ads_path, "top_ads"), ranked, TOP_ADS_GROUP)
+    def top_ads(self, with_deltas: bool = True, part: Part = whole) -> DataFrame:
+        totals = part(self._new("province_ads", DELTA_KEYS["province_ads"], with_deltas))
+        ranked = ranking.top_ads_per_province(totals, self.top_n)
+        return merge.replace_groups(part(self._base(self.layout.top_ads_path, "top_ads")), ranked, TOP_ADS_GROUP)
 
-    def ad_trend(self, with_deltas: bool = True) -> DataFrame:
+    def ad_trend(self, with_deltas: bool = True, part: Part = whole) -> DataFrame:
         return merge.upsert_points(
-            self._base(self.layout.ad_trend_path, "ad_trend"), self._new("ad_trend", TREND_KEY, with_deltas),
+            part(self._base(self.layout.ad_trend_path, "ad_trend")), part(self._new("ad_trend", TREND_KEY, with_deltas)),
             TREND_KEY,
         )
 
@@ -314,7 +353,8 @@ class ClickJob:
         return seeds.unionByName(self.flags())
 
     def admitted(self) -> DataFrame:
-        return read_epochs(self.spark, self.layout.out("admitted"), ADMITTED_SCHEMA).drop("epoch")
+        clicks = read_epochs(self.spark, self.layout.out("admitted"), ADMITTED_SCHEMA).drop("epoch", "arrival_day")
+        return fraud.admit_clicks(clicks, self.seed().limit(0), self.flags())
 
     def preview(self, n: int = 10) -> None:
         """Print the first rows of the totals, the ranking and the trend."""

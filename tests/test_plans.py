@@ -11,11 +11,11 @@ from adpulse.plans import queries as Q
 from tests.conftest import data_root
 
 # Queries that train a model or write a run folder are checked elsewhere.
-SKIP = {"fraud_user_day_classifier"}
+SKIP = {"fraud_user_day_classifier", "place_dimension"}
 
 BATCH = sorted(
     name for name, fn in inspect.getmembers(Q, inspect.isfunction)
-    if fn.__module__ == Q.__name__ and name not in SKIP
+    if fn.__module__ == Q.__name__ and name not in SKIP and not name.startswith("_")
 )
 
 
@@ -55,3 +55,10 @@ def test_blacklist_side_is_broadcast_by_measured_size(spark, data_dir):
     df = Q.drop_blacklisted_clicks(spark, data_dir)
     df.collect()
     assert "BroadcastHashJoin" in physical(df)
+
+
+def test_places_are_spelled_alike_after_counting(spark, data_dir):
+    """Python sees each distinct spelling once, however many clicks have it."""
+    plan = physical(Q.place_dimension(spark, data_dir))
+    python, count = plan.index("EvalPython"), plan.index("HashAggregate", plan.index("EvalPython"))
+    assert python < count and plan.count("EvalPython") == 1  # the plan is printed from its end

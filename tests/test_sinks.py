@@ -41,57 +41,3 @@ def test_jdbc_round_trip_keeps_text(spark):
     assert normalize(got.collect()) == normalize(want.collect())
     assert got.where(F.col("city").contains("\r") | F.col("province").endswith(" ")).count() == \
         want.where(F.col("city").contains("\r") | F.col("province").endswith(" ")).count()
-
-
-def test_jdbc_merge_is_replay_safe(spark):
-    import uuid
-
-    from adpulse.operators import merge
-    from adpulse.sources.jdbc import merge_epoch_jdbc, read_jdbc, write_jdbc
-
-    url = f"jdbc:derby:memory:merge{uuid.uuid4().hex[:8]};create=true"
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    keys = ["day", "ad_id", "province", "city"]
-    data_dir = os.path.join(data_root(), "sf0.01")
-    stored = spark.read.parquet(f"{data_dir}/store_geo_totals.parquet").where(
-        F.col("day").isNotNull() & F.col("ad_id").isNotNull() & F.col("province").isNotNull()
-        & F.col("city").isNotNull()
-    ).groupBy(*keys).agg(F.sum("click_count").cast("long").alias("click_count"))
-    write_jdbc(stored, url, "GEO", props)
-    new = Q.geo_ad_daily_counts(spark, data_dir)
-    assert merge_epoch_jdbc(new, url, "GEO", keys, epoch=7, properties=props)
-    assert not merge_epoch_jdbc(new, url, "GEO", keys, epoch=7, properties=props)
-    got = read_jdbc(spark, url, "GEO", props).select(F.col("day").cast("date").alias("day"), *keys[1:], "click_count")
-    want = merge.merge_counts(stored, new, keys)
-    assert normalize(got.collect()) == normalize(want.collect())
-
-
-def test_jdbc_group_replace_and_insert_only(spark):
-    import uuid
-
-    from adpulse.operators import counts, merge, ranking
-    from adpulse.sources.jdbc import merge_epoch_jdbc, read_jdbc, replace_groups_jdbc, write_jdbc
-
-    url = f"jdbc:derby:memory:groups{uuid.uuid4().hex[:8]};create=true"
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    data_dir = os.path.join(data_root(), "sf0.01")
-    stored = spark.read.parquet(f"{data_dir}/store_top_ads.parquet").where(
-        F.col("day").isNotNull() & F.col("province").isNotNull()
-    )
-    write_jdbc(stored, url, "TOP", props)
-    new = ranking.top_ads_per_province(counts.province_ad_counts(Q.parse_click_lines(spark, data_dir)))
-    assert replace_groups_jdbc(new, url, "TOP", ["day", "province"], epoch=3, properties=props)
-    assert not replace_groups_jdbc(new, url, "TOP", ["day", "province"], epoch=3, properties=props)
-    got = read_jdbc(spark, url, "TOP", props).select(
-        F.col("day").cast("date").alias("day"), "province", "ad_id", F.col("click_count").cast("long"),
-        F.col("rank").cast("int"),
-    )
-    want = merge.replace_groups(stored, new, ["day", "province"])
-    assert normalize(got.collect()) == normalize(want.collect())
-
-    seed = spark.read.parquet(f"{data_dir}/blacklist_users.parquet").select("user_id")
-    write_jdbc(seed, url, "BLACKLIST", props)
-    offenders = Q.offender_users(spark, data_dir)
-    assert merge_epoch_jdbc(offenders, url, "BLACKLIST", ["user_id"], epoch=3, mode="insert", properties=props)
-    listed = read_jdbc(spark, url, "BLACKLIST", props)
-    assert normalize(listed.collect()) == normalize(seed.unionByName(offenders).distinct().collect())

@@ -112,6 +112,47 @@ def test_click_job_equals_batch_across_restart_and_replay(spark, data_dir, repla
     assert normalize(job.geo_totals().collect()) == before
 
 
+def _job(spark, data_dir, root, **options) -> ClickJob:
+    names = ("blacklist_users", "store_user_clicks", "store_geo_totals", "store_top_ads", "store_ad_trend")
+    return ClickJob(spark, StoreLayout(f"{root}/store", *[table_path(data_dir, n) for n in names]), **options)
+
+
+@pytest.mark.parametrize("order", ["later half first", "partition by partition"])
+def test_click_job_equals_batch_in_any_order_of_arrival(spark, data_dir, tmp_path, order):
+    raw, batch = spark.read.parquet(table_path(data_dir, "click_lines")), batch_of("broker_time")
+    middle = sum(raw.agg(F.min(batch), F.max(batch)).first()) // 2
+    third = F.col("kafka_partition") % 3
+    parts = [batch >= middle, batch < middle] if order == "later half first" else [third == 2, third == 0, third == 1]
+    os.makedirs(tmp_path / "source")
+    for k, part in enumerate(parts):
+        raw.where(part).coalesce(1).write.parquet(str(tmp_path / f"part{k}"))
+    _feed([str(tmp_path / f"part{k}") for k in range(len(parts))], str(tmp_path / "source"), len(parts))
+    job = _job(spark, data_dir, tmp_path, compact_every=2)
+    job.start(_stream(spark, str(tmp_path / "source")), str(tmp_path / "checkpoint")).awaitTermination()
+    inputs = ClickInputs(spark, data_dir)
+    want = store_tables(inputs, inputs.admitted, inputs.blacklist_table)
+    _same(job.admitted(), Q.admitted_clicks(spark, data_dir))
+    for name in want:
+        _same(getattr(job, name)(), want[name])
+
+
+def test_only_recent_days_are_searched(spark, data_dir, tmp_path):
+    """Made-up layout check: reads of earlier state name the folders of the days they need."""
+    from adpulse.streaming.epochs import write_epoch
+    from adpulse.streaming.pipeline import ADMITTED_SCHEMA, BATCHES_PER_DAY
+
+    job = _job(spark, data_dir, tmp_path)
+    columns = ", ".join(f"cast(null as {c.split(' ')[1]}) as {c.split(' ')[0]}" for c in ADMITTED_SCHEMA.split(", ")[:-2])
+    for day in range(4):
+        rows = spark.sql(f"select {columns}, {day * BATCHES_PER_DAY}L as batch, {day}L as arrival_day")
+        write_epoch(rows, job.layout.out("admitted"), day, ("arrival_day",))
+    recent = job._arrived(9).where("arrival_day = 3")
+    recent.collect()
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "arrival_day" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+    assert recent.count() == 1
+
+
 def test_running_counts_resume(spark, data_dir, replay_parts):
     run = tempfile.mkdtemp(prefix="adpulse-run-")
     source = f"{run}/source"
