@@ -4,7 +4,11 @@ The model emits word classes: frequent words are classes of their own, the other
 class by their last letters. Within a class, words follow their counts in the corpus.
 Baum-Welch starts on a small set of passages; then every round collects expected counts from
 all training documents, partition by partition. The scaled forward recursion gives the exact
-likelihood of a text, summed over all state sequences.
+likelihood of a text, summed over all state sequences. Every text is cut into words and looked up
+once; training and scoring read the stored classes.
+
+Defined cases: a null text is empty and consists of its end; repeated rows are scored and learned from
+one by one; without training texts, all scores come from the priors; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.text import fold, hashed_sample, lower_words, read_corpus, stored
+from adpulse.session import new_run_folder
 
 STATES = 6
 #: Words that are classes of their own, and classes that share the other words.
@@ -33,6 +38,9 @@ HELD_WORDS = 50_000
 END = b"\n"
 #: Training reads texts in pieces of so many tokens, which bounds its memory.
 PIECE = 256
+#: Words whose classes a task remembers, and steps times texts that a batch of the recursion may take.
+REMEMBERED = 500_000
+CELLS = 4_000_000
 #: Pseudo-counts that draw each state's emissions towards the corpus as a whole.
 PRIOR = 200.0
 
@@ -54,9 +62,24 @@ class Vocabulary:
     tokens: int
     words: int
 
-    def lookup(self, word: bytes) -> tuple[int, int]:
-        """Class and count; the count is -1 if it is not held here."""
-        return self.held.get(word_key(word)) or (shared_class(word), -1)
+
+class Dictionary(dict):
+    """Numbers of the words seen by a task; a word is looked up in the vocabulary when it is first met."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.held = vocabulary.held
+        self.keys_, self.classes, self.counts = (np.zeros(1024, np.int64) for _ in range(3))
+
+    def __missing__(self, word: bytes) -> int:
+        number = len(self)
+        if number == len(self.keys_):
+            self.keys_, self.classes, self.counts = (np.append(a, np.zeros_like(a)) for a in (self.keys_, self.classes, self.counts))
+        key = word_key(word)
+        # The count is -1 if it is not held here.
+        self.keys_[number] = key
+        self.classes[number], self.counts[number] = self.held.get(key) or (shared_class(word), -1)
+        self[word] = number
+        return number
 
 
 @dataclass(frozen=True)
@@ -116,10 +139,45 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(held, mass, tokens, words)
 
 
-def _pieces(texts: Iterator[str | None], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
-    for text in texts:
-        classes = np.array([vocabulary.lookup(w)[0] for w in (*lower_words(text), END)], np.int64)
-        yield from (classes[k : k + PIECE] for k in range(0, len(classes), PIECE))
+ENCODED = (
+    "doc_id long, held_out boolean, classes binary, n_tokens long, held_known long, held_log double, "
+    "other_keys array<long>, other_counts array<int>"
+)
+
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every row of ``docs`` (doc_id, text, held_out) as word classes, written to the session's shared folder.
+
+    ``held_known`` and ``held_log`` sum over words whose counts are held; the others are listed with how often
+    they occur, to be joined with theirs. ``row`` numbers the rows.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Dictionary(vocabulary)
+        for batch in batches:
+            rows = []
+            for doc_id, text, held_out in zip(*batch.columns):
+                if len(words) > REMEMBERED:
+                    words = Dictionary(vocabulary)
+                tokens = [*lower_words(text.as_py()), END]
+                numbers = np.fromiter(map(words.__getitem__, tokens), np.int64, len(tokens))
+                counts = words.counts[numbers]
+                other, n = np.unique(numbers[counts < 0], return_counts=True)
+                rows.append((
+                    doc_id.as_py(), held_out.as_py(), words.classes[numbers].astype(np.uint16).tobytes(), len(tokens),
+                    int((counts > 0).sum()), float(np.log10(counts[counts >= 0] + 0.5).sum()), words.keys_[other], n.astype(np.int32),
+                ))
+            names = [c.split(" ")[0] for c in ENCODED.split(", ")]
+            yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows)))) if rows else pa.RecordBatch.from_pydict({n: [] for n in names})
+
+    folder = new_run_folder(docs.sparkSession, "word-classes")
+    encoded = docs.select("doc_id", "text", "held_out").mapInArrow(encode, ENCODED)
+    encoded.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def classes_of(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint16)
 
 
 def _padded(pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -162,17 +220,14 @@ def _normalised(starts: np.ndarray, moves: np.ndarray, emissions: np.ndarray, co
     return Hmm(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), emissions / emissions.sum(axis=0))
 
 
-def train_hmm(texts: DataFrame, vocabulary: Vocabulary, first_pieces: int = 2_000, first_rounds: int = 25, rounds: int = 2) -> Hmm:
-    """Fit to the texts (doc_id, text): ``first_rounds`` over one piece each of about ``first_pieces``
-    of them, to tell the states apart, then ``rounds`` over all texts."""
+def train_hmm(encoded: DataFrame, vocabulary: Vocabulary, first_pieces: int = 2_000, first_rounds: int = 25, rounds: int = 2) -> Hmm:
+    """Fit to encoded texts: ``first_rounds`` over one piece each of about ``first_pieces`` of them, from a hashed
+    place in the text, to tell the states apart; then ``rounds`` over all texts."""
     corpus = vocabulary.class_mass / vocabulary.class_mass.sum()
-
-    @F.pandas_udf("array<long>")
-    def piece(column: pd.Series) -> pd.Series:
-        return pd.Series([next(_pieces(iter([t]), vocabulary)) for t in column])
-
-    picked = hashed_sample(texts.where("text is not null").select("doc_id", "text"), first_pieces)
-    start = [np.array(p) for _, p in sorted(picked.select("doc_id", piece("text")).collect())]
+    picked = hashed_sample(encoded.select("doc_id", "n_tokens", "classes"), first_pieces)
+    first = F.pmod(F.xxhash64(F.lit("piece"), "doc_id"), F.greatest(F.col("n_tokens") - PIECE + 1, F.lit(1))).cast("int")
+    piece = F.substring("classes", 2 * first + 1, F.lit(2 * PIECE))
+    start = [classes_of(p).astype(np.int64) for _, p in sorted(picked.select("doc_id", piece).collect(), key=lambda r: (r[0] or 0, r[1]))]
     rng = np.random.default_rng(5)
     model = _normalised(
         np.zeros(STATES), np.eye(STATES) * 9 + 0.2, 1e3 * corpus[:, None] * rng.gamma(1.0, 1.0, (CLASSES, STATES)), corpus / PRIOR
@@ -192,15 +247,16 @@ def train_hmm(texts: DataFrame, vocabulary: Vocabulary, first_pieces: int = 2_00
                     waiting.clear()
 
             for batch in batches:
-                for found in _pieces((t.as_py() for t in batch.column(0)), vocabulary):
-                    waiting.append(found)
-                    if len(waiting) == 2_000:
+                for packed in batch.column(0):
+                    classes = classes_of(packed.as_py())
+                    waiting += [classes[k : k + PIECE] for k in range(0, len(classes), PIECE)]
+                    if len(waiting) >= 2_000:
                         add()
             add()
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"at": at, "n": total[at]})
 
-        counted = texts.select("text").mapInArrow(collect, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+        counted = encoded.select("classes").mapInArrow(collect, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
         total = np.zeros(STATES + STATES * STATES + CLASSES * STATES)
         total[counted["at"]] = counted["n"]
         starts, moves, emissions = np.split(total, [STATES, STATES + STATES * STATES])
@@ -209,93 +265,65 @@ def train_hmm(texts: DataFrame, vocabulary: Vocabulary, first_pieces: int = 2_00
 
 
 def log_likelihoods(texts: list[np.ndarray], model: Hmm) -> np.ndarray:
-    """log10 probability of each sequence of classes, by the scaled forward recursion."""
-    if not texts:
-        return np.zeros(0)
+    """log10 probability of each sequence of classes, by the scaled forward recursion.
+
+    Texts of like length run together; a batch is limited by its size with the padding.
+    """
+    out = np.zeros(len(texts))
     order = sorted(range(len(texts)), key=lambda k: len(texts[k]), reverse=True)
-    table, active = _padded([texts[k] for k in order])
-    result, state = np.zeros(len(texts)), np.zeros((0, STATES))
-    for t in range(len(table)):
-        n = active[t]
-        state = model.emit[table[t, :n]] * (model.start if t == 0 else state[:n] @ model.move)
-        scale = state.sum(axis=1)
-        result[:n] += np.log10(scale)
-        state /= scale[:, None]
-    out = np.empty(len(texts))
-    out[order] = result
+    while order:
+        size = max(1, CELLS // len(texts[order[0]]))
+        now, order = order[:size], order[size:]
+        table, active = _padded([texts[k] for k in now])
+        result, state = np.zeros(len(now)), np.zeros((0, STATES))
+        for t in range(len(table)):
+            n = active[t]
+            state = model.emit[table[t, :n]] * (model.start if t == 0 else state[:n] @ model.move)
+            scale = state.sum(axis=1)
+            result[:n] += np.log10(scale)
+            state /= scale[:, None]
+        out[now] = result
     return out
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Hmm) -> DataFrame:
-    """Adds n_tokens, n_known, base_score and score to every row of ``docs`` (doc_id, text, held_out).
+def score_texts(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Hmm) -> DataFrame:
+    """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of encoded texts.
 
-    Null texts are empty: they have one token, their end. Words that training never saw share
-    one unseen word per class. Scores are log10 probabilities.
+    Words that training never saw share one unseen word per class. Scores are log10 probabilities.
     """
     mass = np.log10(vocabulary.class_mass, out=np.zeros(CLASSES), where=vocabulary.class_mass > 0)
     total = float(np.log10(vocabulary.tokens + 0.5 * (vocabulary.words + 1)))
 
-    @F.pandas_udf("n_tokens long, held_known long, held_log double, likelihood double")
-    def score(column: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("double")
+    def likelihood(column: pd.Series) -> pd.Series:
         parts = []
         for begin in range(0, len(column), 1_000):
-            sequences, rows = [], []
-            for text in column[begin : begin + 1_000]:
-                found = np.array([vocabulary.lookup(w) for w in (*lower_words(text), END)], np.int64)
-                classes, n = found[:, 0], found[:, 1]
-                sequences.append(classes)
-                rows.append((len(n), (n > 0).sum(), np.log10(n[n >= 0] + 0.5).sum(), -mass[classes].sum()))
-            frame = pd.DataFrame(rows, columns=["n_tokens", "held_known", "held_log", "likelihood"])
-            frame["likelihood"] += log_likelihoods(sequences, model)
-            parts.append(frame)
-        return pd.concat(parts) if parts else pd.DataFrame(columns=["n_tokens", "held_known", "held_log", "likelihood"])
-
-    def other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(text_key, key, n) for words whose counts are not held here."""
-        for batch in batches:
-            rows: list[tuple[int, int, int]] = []
-            for text_key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = Counter(map(word_key, lower_words(text.as_py())))
-                rows += [(text_key, key, n) for key, n in found.items() if key not in vocabulary.held]
-                if len(rows) > 100_000:
-                    yield _long_rows(rows)
-                    rows = []
-            yield _long_rows(rows)
-
-    texts = docs.select("doc_id", "held_out", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    # Equal texts share their sums, so copies are looked up together and divided again.
-    words = texts.select("text_key", "text").mapInArrow(other_words, "text_key long, key long, n int")
-    looked_up = words.join(counts.select("key", F.col("n").alias("c")), "key", "left").select(
-        "text_key",
-        F.when(F.col("c").isNotNull(), F.col("n")).otherwise(0).alias("known"),
-        (F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("log"),
-        F.lit(0).alias("copies"),
-    )
-    copies = texts.select("text_key", F.lit(0).alias("known"), F.lit(0.0).alias("log"), F.lit(1).alias("copies"))
-    sums = looked_up.union(copies).groupBy("text_key").agg(
-        (F.sum("known") / F.sum("copies")).cast("long").alias("other_known"), (F.sum("log") / F.sum("copies")).alias("other_log")
+            sequences = [classes_of(packed) for packed in column[begin : begin + 1_000]]
+            parts.append(log_likelihoods(sequences, model) - [mass[classes].sum() for classes in sequences])
+        return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+
+    other = encoded.select("row", F.explode(F.arrays_zip("other_keys", "other_counts")).alias("word"))
+    other = other.select("row", F.col("word.other_keys").alias("key"), F.col("word.other_counts").alias("times"))
+    looked_up = other.join(counts.select("key", "n"), "key", "left").groupBy("row").agg(
+        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("other_known"),
+        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("other_log"),
     )
-    scored = texts.select("doc_id", "held_out", "text_key", score("text").alias("s")).join(sums, "text_key")
-    log = F.col("s.held_log") + F.col("other_log")
+    scored = encoded.select(
+        "row", "doc_id", "held_out", "n_tokens", "held_known", "held_log", likelihood("classes").alias("likelihood")
+    ).join(looked_up, "row", "left")
+    log = F.col("held_log") + F.coalesce("other_log", F.lit(0.0))
     return scored.select(
-        "doc_id", "held_out", F.col("s.n_tokens").alias("n_tokens"),
-        (F.col("s.held_known") + F.col("other_known")).alias("n_known"),
+        "doc_id", "held_out", "n_tokens", (F.col("held_known") + F.coalesce("other_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (log - F.col("s.n_tokens") * F.lit(total)).alias("base_score"),
-        (log + F.col("s.likelihood")).alias("score"),
+        (log - F.col("n_tokens") * F.lit(total)).alias("base_score"), (log + F.col("likelihood")).alias("score"),
     )
 
 
-def _long_rows(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    table = np.array(rows, np.int64).reshape(-1, 3)
-    return pa.RecordBatch.from_pydict({"text_key": table[:, 0], "key": table[:, 1], "n": table[:, 2].astype(np.int32)})
-
-
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of every document; a fifth of them is never learned from."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     docs = docs.withColumn("held_out", fold(F.col("doc_id"), 5) == 1)
-    training = docs.where("not held_out")
-    counts = stored(count_words(training))
+    counts = stored(count_words(docs.where("not held_out")))
     vocabulary = build_vocabulary(counts)
-    return score_texts(docs, counts, vocabulary, train_hmm(training, vocabulary))
+    encoded = encode_texts(docs, vocabulary)
+    return score_texts(encoded, counts, vocabulary, train_hmm(encoded.where("not held_out"), vocabulary))
