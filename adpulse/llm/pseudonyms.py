@@ -4,6 +4,9 @@ A value that passes its kind's checks (Luhn, mod 97, calendar, number ranges) is
 by another valid value of the same kind and layout. The replacement is a keyed permutation
 of the kind's values (a Feistel network over two halves), so equal values get equal
 pseudonyms in every document, however they are punctuated, and different values never meet.
+
+Defined cases: null stays null, texts without such values stay as they are, and repeated rows give
+equal rows.
 """
 
 from __future__ import annotations
@@ -63,6 +66,15 @@ _PHONE_SIZES = {
 }
 
 
+def _mask(source: bytes, key: bytes, size: int) -> int:
+    """A keyed number that exceeds ``size`` by far, so that its remainder is even over all of 0 .. size - 1."""
+    width = 16 + size.bit_length() // 8 // 8 * 8
+    if width <= 64:
+        return int.from_bytes(hashlib.blake2b(source, key=key, digest_size=width).digest(), "big")
+    blocks = (hashlib.blake2b(b"%d|" % k + source, key=key).digest() for k in range(-(-width // 64)))
+    return int.from_bytes(b"".join(blocks), "big")
+
+
 def feistel(value: int, size: int, key: bytes, kind: str) -> int:
     """A keyed permutation of 0 .. size - 1; ``kind`` chooses an independent one."""
     if size < 2:
@@ -76,8 +88,7 @@ def feistel(value: int, size: int, key: bytes, kind: str) -> int:
         left, right = divmod(value, right_size)
         for step in range(ROUNDS):
             source = right if step % 2 == 0 else left
-            digest = hashlib.blake2b(f"{kind}|{size}|{step}|{source}".encode(), key=key, digest_size=16).digest()
-            mask = int.from_bytes(digest, "big")
+            mask = _mask(f"{kind}|{size}|{step}|{source}".encode(), key, max(left_size, right_size))
             if step % 2 == 0:
                 left = (left + mask) % left_size
             else:
@@ -175,9 +186,11 @@ def _date(text: str, key: bytes) -> str | None:
         return None
     while True:
         new = dt.date.fromordinal(FIRST_DAY + feistel(number - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
-        if sign != "/" or parts[1] <= 12 or new.day > 12:
+        # A day above 12 tells which part is the month, so it stays above, and others below. This
+        # holds in every format, so that a date has one pseudonym in all of them.
+        if (new.day > 12) == (day > 12):
             break
-        number = new.toordinal()  # a day above 12 tells which part is the month, so it must stay above
+        number = new.toordinal()
     if sign == "-":
         return new.isoformat()
     width = 2 if len(text) == 10 else 1
