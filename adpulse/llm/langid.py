@@ -8,7 +8,6 @@ all training texts of about its length is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ LENGTH_STEPS = 32
 MARGIN = 0.6
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII letters and all bytes of other characters stay; the rest becomes a blank.
 _BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -56,7 +54,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine to the nearest centroid, and whether the text is rejected."""
-        if not text or not _LETTER.search(text) or not self.languages:
+        if not text or not any(map(str.isalpha, text)) or not self.languages:
             return UNDETERMINED, 0.0, True
         counts, letters = gram_counts(text)
         cosines = self.centroids @ _unit(np.sqrt(counts) * self.idf)

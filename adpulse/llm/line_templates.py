@@ -116,5 +116,5 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 
 def keep_own_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without recurring lines; documents that lose all their words that way go."""
-    rows = drop_recurring_lines(docs).where("n_dropped = 0 or trim(doc.text) <> ''").select("doc.*")
+    rows = drop_recurring_lines(docs).where("n_dropped = 0 or doc.text rlike '[^\\\\x20\\\\x09-\\\\x0D]'").select("doc.*")
     return rows.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rows

@@ -94,7 +94,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_out_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """The mixed corpus: each document once per epoch that takes it, numbered in ``epoch``.
 
-    The copy at which a source's budget ends is cut after its last word taken.
+    An ``epoch`` that the documents have from an earlier mix is replaced. The copy at which a source's budget ends is cut after its last word taken.
     """
     mixed = mix_sources(docs, n_words(F.col("text")), weights).where("taken > 0")
     copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
@@ -105,4 +105,4 @@ def write_out_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFr
     columns = {c: F.col("doc")[c] for c in docs.columns} | {"text": text}
     if "n_chars" in columns:
         columns["n_chars"] = F.length(text).cast("long")
-    return rows.select(*(v.alias(c) for c, v in columns.items()), "epoch")
+    return rows.select(*(v.alias(c) for c, v in columns.items() if c.lower() != "epoch"), "epoch")

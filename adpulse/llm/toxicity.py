@@ -147,7 +147,7 @@ def train_toxicity_model(
 
     The fit runs on the driver over about ``rows_per_label`` rows of each label with at
     most ``max_chars`` characters, chosen by a hash of their doc_id. With rows of one label
-    only, every text scores 0.5.
+    only, or without words in those of one label, every text scores 0.5.
     """
     rows = labelled.where(F.col("toxic").isin(0, 1) & (F.length("text") <= max_chars)).select("doc_id", "text", "toxic")
     picked = [
@@ -165,6 +165,8 @@ def train_toxicity_model(
         for start in _starts(len(row)) if len(row) else ():
             pieces.append(padded[start : start + WINDOW])
             owner.append(k)
+    if len({labels[k] for k in owner}) < 2:  # no text of one label has a word
+        return ToxicityModel(np.zeros(BUCKETS), 0.0, 0.0)
     windows, owner = np.stack(pieces), np.array(owner)
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))

@@ -267,10 +267,70 @@ def test_models_on_odd_rows(docs, rows, empty):
     assert list(toxicity.train_toxicity_model(empty.withColumn("toxic", F.lit(1))).scores(["x"])) == [0.5]
 
 
-def test_likelihoods_cover_every_row(docs, rows):
+def test_likelihoods_of_every_row(docs, rows, empty):
     split = docs.withColumn("held_out", F.col("doc_id") % 5 == 1)
     counts = hmm.count_words(split.where("not held_out"))
     vocabulary = hmm.build_vocabulary(counts)
-    got = hmm.score_texts(split, counts, vocabulary, hmm.train_hmm(split.where("not held_out"), vocabulary, rounds=1)).collect()
-    assert {r["doc_id"]: r["n_tokens"] for r in got} == {r[0]: len((r[1] or "").split()) + 1 for r in rows}
-    assert all(np.isfinite(r["score"]) and r["score"] < 0 for r in got)
+    encoded = hmm.encode_texts(split, vocabulary)
+    model = hmm.train_hmm(encoded.where("not held_out"), vocabulary, rounds=1)
+    got = {r["doc_id"]: r for r in hmm.score_texts(encoded, counts, vocabulary, model).collect()}
+    words = {r[0]: [*(w.lower() for w in (r[1] or "").split()), "\n"] for r in rows}
+    seen = Counter(w for k, text in words.items() if k % 5 != 1 for w in text)
+    bottom = np.log10(seen.total() + 0.5 * (len(seen) + 1))
+    assert got.keys() == words.keys()
+    for k, text in words.items():
+        assert (got[k]["n_tokens"], got[k]["n_known"], got[k]["train_tokens"]) == (len(text), sum(w in seen for w in text), seen.total())
+        assert got[k]["base_score"] == pytest.approx(sum(np.log10(seen[w] + 0.5) - bottom for w in text))
+        assert np.isfinite(got[k]["score"]) and got[k]["score"] < 0
+    nothing = hmm.encode_texts(empty.withColumn("held_out", F.lit(False)), vocabulary)
+    assert hmm.score_texts(nothing, counts, vocabulary, hmm.train_hmm(nothing, vocabulary, rounds=1)).count() == 0
+
+
+def test_words_that_are_not_held_are_joined(docs, rows, monkeypatch):
+    monkeypatch.setattr(hmm, "HELD_WORDS", 3)
+    test_likelihoods_of_every_row(docs, rows, docs.limit(0))
+
+
+def test_a_very_long_text_does_not_widen_its_batch(monkeypatch):
+    rng = np.random.default_rng(3)
+    norm = lambda x, axis: x / x.sum(axis=axis, keepdims=True)
+    model = hmm.Hmm(norm(rng.random(hmm.STATES), 0), norm(rng.random((hmm.STATES,) * 2), 1), norm(rng.random((hmm.CLASSES, hmm.STATES)), 0))
+    texts = [rng.integers(0, hmm.CLASSES, size=n) for n in (3, 5_000, 1, 40, 40, 2)]
+    whole, widths = hmm.log_likelihoods(texts, model), []
+    monkeypatch.setattr(hmm, "CELLS", 6_000)
+    padded = hmm._padded
+    monkeypatch.setattr(hmm, "_padded", lambda pieces: widths.append(len(pieces) * max(map(len, pieces))) or padded(pieces))
+    assert np.allclose(whole, hmm.log_likelihoods(texts, model)) and max(widths) <= 6_000
+
+
+def test_long_addresses_keep_nothing_and_dates_stay_linked():
+    import datetime as dt
+
+    key = b"test"
+    # Invented addresses and dates.
+    local = "christopher.montgomery.featherstonehaugh.department"
+    for length in range(1, 6):
+        address = f"{local}@{'.'.join(['international-cooperation'] * length)}.example.org"
+        other = pseudonyms.pseudonymise(address, key)[0]
+        same = sum(a == b for a, b in zip(address, other) if a.isalpha())
+        assert len(other) == len(address) and same < 0.2 * len(address) and other[:6] != address[:6]
+    for number in range(730_000, 733_000, 7):
+        day = dt.date.fromordinal(number)
+        iso, dotted, slashed = (
+            pseudonyms.pseudonymise(text, key)[0] for text in (day.isoformat(), f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}" if day.day > 12 else f"{day:%d/%m/%Y}")
+        )
+        new = dt.date.fromisoformat(iso)
+        assert dotted == f"{new:%d.%m.%Y}" and slashed == (f"{new:%m/%d/%Y}" if day.day > 12 else f"{new:%d/%m/%Y}")
+
+
+def test_odd_texts_of_the_other_operators(spark):
+    # Numbers that only look like letters, labelled texts without words, blank lines, and a column named like an output.
+    made = [(k, prose(random.Random(k), 20), "en") for k in range(20)]
+    model = langid.train_language_model(spark.createDataFrame(made, "doc_id long, text string, lang string"))
+    assert [model.predict(t)[0] for t in ("½ ² ①", "ª", "12_")] == ["und", "en", "und"]
+    blank = spark.createDataFrame([(1, " ", 1), (2, "calm words", 0)], "doc_id long, text string, toxic int")
+    assert list(toxicity.train_toxicity_model(blank).scores(["x"])) == [0.5]
+    notices = spark.createDataFrame([(k, "This notice is below every page\n\n", 7) for k in range(15)], "doc_id long, text string, epoch int")
+    kept = line_templates.keep_own_lines(notices)
+    assert kept.count() == 1
+    assert mixing.write_out_mix(notices.withColumn("source", F.lit("a"))).select("epoch").distinct().collect()[0][0] == 1
