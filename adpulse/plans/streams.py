@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.operators import counts
+from adpulse.operators import click_scores, counts, reviews
 from adpulse.plans.backfill import summarize, summarize_tables, write_backfill
 from adpulse.plans.inputs import ClickInputs
 from adpulse.schema import CLICK_FIELDS, GEO_TOTALS_KEY, RECORD_KEY
@@ -29,6 +29,7 @@ from adpulse.streaming.ingest import start_ingest
 from adpulse.streaming.jdbc_store import JdbcStore, database_of, quoted, row_key
 from adpulse.streaming.pipeline import ClickJob, StoreLayout
 from adpulse.streaming.published import PublishedTables, published_report
+from adpulse.streaming.scoring import ClickScorer
 
 RESULT_TABLES = ("user_clicks", "geo_totals", "blacklist", "top_ads", "ad_trend")
 RESULT_COLUMNS = (
@@ -217,6 +218,24 @@ def click_job_split_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_click_models(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Train and save the models that score clicks; returns the verdicts they learned from."""
+    inputs = ClickInputs(spark, data_dir)
+    verdicts = reviews.current_verdicts(inputs.table("abuse_reviews"))
+    features = click_scores.running_features(click_scores.batch_counts(inputs.batched))
+    click_scores.train_models(click_scores.labelled_days(features, verdicts), path)
+    return verdicts
+
+
+def score_clicks_online(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train models on analyst verdicts, then score every click as it streams in."""
+    run = new_run_folder(spark, "click-scores")
+    verdicts = train_click_models(spark, data_dir, f"{run}/models")
+    scorer = ClickScorer(spark, f"{run}/scored", f"{run}/models", verdicts)
+    _finish(scorer.start(click_record_stream(spark, data_dir), f"{run}/checkpoint"))
+    return scorer.scores()
+
+
 def _job_summary(job: ClickJob, with_user_clicks: bool) -> DataFrame:
     tables = {
         "blacklist": job.blacklist(),
