@@ -113,11 +113,14 @@ def test_benchmark_hits_equal_brute_force(spark, docs, rows, empty, monkeypatch)
                     found.add(item)
         want[doc_id] = (len(words), len(hit), sorted(found))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for block in (10**6, 60):  # in one pass and in several
-        monkeypatch.setattr(decontamination, "BLOCK_WORDS", block)
-        hits = docs.select("doc_id", decontamination.benchmark_hits(docs, benchmark).alias("h"))
-        got = hits.select("doc_id", "h.n_words", decontamination._hit_words(F.col("h.runs")), "h.items").collect()
-        assert {r[0]: (r[1], r[2], r[3]) for r in got} == want
+    dirty = {k for k, (_, hit, _) in want.items() if hit}
+    for bits in (26, 4):  # with few bits, nearly all shingles reach the join
+        monkeypatch.setattr(decontamination, "MAP_BITS", bits)
+        keyed = docs.select("doc_id", *decontamination.text_keys(), decontamination.count_words(F.col("text")).alias("n_words"))
+        found = keyed.join(decontamination.benchmark_hits(docs, benchmark), ["key1", "key2"], "left").collect()
+        assert {r["doc_id"]: (r["n_words"], r["n_hit"] or 0, r["items"] or []) for r in found} == want and len(found) == len(rows)
+    kept = decontamination.keep_clean_of_benchmark(docs.withColumn("hit", F.lit(1)), benchmark)
+    assert {r["doc_id"] for r in kept.collect()} == want.keys() - dirty and dirty
     assert decontamination.keep_clean_of_benchmark(docs, benchmark.limit(0)).count() == len(rows)
     assert decontamination.keep_clean_of_benchmark(empty, benchmark).count() == 0
 
