@@ -514,3 +514,17 @@ PUBLISHED_REPORT = """
 SELECT table_name, day, count(*) AS row_count, CAST(sum(click_count) AS BIGINT) AS click_count,
        (SELECT max(epoch_us(broker_time) // 5000000) FROM (""" + INGESTED_CLICKS + """)) AS last_batch
 FROM (""" + RELATIONAL_RESULTS + """) GROUP BY table_name, day"""
+
+# Unbroken ranges of the offsets of each topic partition, with the rows delivered again.
+TOPIC_OFFSET_RANGES = """
+WITH offsets AS (
+    SELECT topic, kafka_partition, kafka_offset, count(*) AS n
+    FROM click_lines GROUP BY ALL
+), runs AS (
+    SELECT *, kafka_offset - row_number() OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS run
+    FROM offsets
+)
+SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       CAST(sum(n - 1) AS BIGINT) AS redelivered
+FROM runs GROUP BY topic, kafka_partition, run
+"""

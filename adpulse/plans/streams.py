@@ -27,6 +27,7 @@ from adpulse.sources.tables import read_table, table_path
 from adpulse.streaming.aggregates import WatermarkedTrend, read_running_counts, start_running_counts
 from adpulse.streaming.ingest import start_ingest
 from adpulse.streaming.jdbc_store import JdbcStore, database_of, quoted, row_key
+from adpulse.streaming.offsets import SeenOffsets
 from adpulse.streaming.pipeline import ClickJob, StoreLayout
 from adpulse.streaming.published import PublishedTables, published_report
 from adpulse.streaming.scoring import ClickScorer
@@ -64,13 +65,18 @@ def _finish(*queries) -> None:
 def ingest_click_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land accepted clicks by day and quarantine the rest; returns the landed table."""
     run = new_run_folder(spark, "ingest")
-    land, quarantine = start_ingest(
-        click_record_stream(spark, data_dir), f"{run}/landed", f"{run}/quarantine", f"{run}/checkpoints"
-    )
-    _finish(land, quarantine)
+    _finish(start_ingest(click_record_stream(spark, data_dir), f"{run}/landed", f"{run}/quarantine", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/landed").select(*RECORD_KEY, "broker_time", *CLICK_FIELDS, "day")
 
 
+def topic_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken ranges of topic offsets read by a stream; between two ranges of a partition, records are missing."""
+    run = new_run_folder(spark, "offset-ranges")
+    seen = SeenOffsets(spark, f"{run}/offsets")
+    _finish(seen.start(click_record_stream(spark, data_dir).select(*RECORD_KEY), f"{run}/checkpoint"))
+    return seen.ranges()
+
+
 def _running(spark: SparkSession, data_dir: str, name: str, keys: list[str], schema: str) -> DataFrame:
     run = new_run_folder(spark, name)
     _finish(start_running_counts(click_record_stream(spark, data_dir), keys, f"{run}/out", f"{run}/checkpoint"))

@@ -22,16 +22,14 @@ from pyspark.sql.streaming import StreamingQuery
 from adpulse.functions.timeparts import MS_PER_MINUTE, utc_day
 from adpulse.operators import counts, trend
 from adpulse.operators.windows import expand_windows, interval_ms, intervals_from_panes
-from adpulse.schema import CLICK_FIELDS, RECORD_KEY
+from adpulse.schema import RECORD_KEY
 from adpulse.streaming.epochs import read_epochs, write_epoch, write_epochs
-from adpulse.streaming.ingest import distinct_tagged
+from adpulse.streaming.ingest import accepted, distinct_tagged, start_clicks
 
 
 def parsed_stream(records: DataFrame) -> DataFrame:
     """Accepted clicks of a record stream, each record once."""
-    return distinct_tagged(records).where(F.col("reason").isNull()).select(
-        *RECORD_KEY, "broker_time", *CLICK_FIELDS
-    )
+    return accepted(distinct_tagged(records))
 
 
 def start_running_counts(
@@ -173,13 +171,7 @@ class WatermarkedTrend:
         write_epoch(finished, f"{self.root}/finished", epoch)
 
     def start(self, records: DataFrame, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
-        trigger = trigger or {"availableNow": True}
-        return (
-            parsed_stream(records).writeStream.foreachBatch(lambda df, epoch: self.process(df, epoch))
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(**trigger)
-            .start()
-        )
+        return start_clicks(records, self.process, f"{self.root}/offsets", checkpoint_dir, trigger)
 
     def watermark_ms(self, before: int | None = None) -> int | None:
         """Watermark of the last batch seen (in epochs < ``before``), which may still go on."""

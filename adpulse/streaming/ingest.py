@@ -1,14 +1,15 @@
 """Ingest: parse every record once, land clicks by day, quarantine the rest.
 
-Redelivered copies of a record are dropped by their record key. The keys are kept
-as long as the job lives, because any time limit would also drop first deliveries
-of a topic partition that lags behind; the state store keeps them on disk. Each output is its own query with its
-own checkpoint and the exactly-once file sink, so a stop, restart or replayed
-batch never loses or duplicates a row.
+Redelivered records are recognised by the ranges of offsets read so far
+(``SeenOffsets``), which hold however late a record comes again. Each trigger writes both
+outputs from one pass, into folders of its own that a replay overwrites, so a stop,
+restart or replayed batch never loses or duplicates a row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,49 +17,55 @@ from pyspark.sql.streaming import StreamingQuery
 from adpulse.functions.timeparts import utc_day
 from adpulse.schema import CLICK_FIELDS, RECORD_KEY
 from adpulse.sources.records import tag_records
+from adpulse.streaming.epochs import write_epochs
+from adpulse.streaming.offsets import SeenOffsets
+
 
 def distinct_tagged(records: DataFrame) -> DataFrame:
-    """Tagged records (reason + parsed fields) with redeliveries dropped; works on streams."""
+    """Tagged records (reason + parsed fields) with redeliveries dropped by Spark's own state."""
     return tag_records(records).dropDuplicates(RECORD_KEY)
 
 
-def landed_clicks(tagged: DataFrame) -> DataFrame:
-    return tagged.where(F.col("reason").isNull()).select(
-        *RECORD_KEY, "broker_time", *CLICK_FIELDS, utc_day("event_time").alias("day")
-    )
+def accepted(tagged: DataFrame) -> DataFrame:
+    return tagged.where(F.col("reason").isNull()).select(*RECORD_KEY, "broker_time", *CLICK_FIELDS)
 
 
 def quarantined(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "broker_time", "value", "reason")
 
 
+def start_clicks(
+    records: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    offsets_path: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Hand the accepted clicks of a record stream to ``process``, each in exactly one epoch."""
+    seen = SeenOffsets(records.sparkSession, offsets_path)
+    return seen.start(tag_records(records), checkpoint_dir, lambda new, epoch: process(accepted(new), epoch), trigger)
+
+
 def start_ingest(
     records: DataFrame,
     landed_path: str,
     quarantine_path: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the landing and quarantine queries; returns both handles.
+) -> StreamingQuery:
+    """Start landing clicks (in folders by epoch and day) and quarantining the rest.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default
     ``availableNow``); use ``{"processingTime": "5 seconds"}`` for a live topic.
     """
-    trigger = trigger or {"availableNow": True}
-    tagged = distinct_tagged(records)
-    land = (
-        landed_clicks(tagged).writeStream.format("parquet")
-        .option("path", landed_path)
-        .option("checkpointLocation", f"{checkpoint_dir}/landed")
-        .partitionBy("day")
-        .trigger(**trigger)
-        .start()
-    )
-    quarantine = (
-        quarantined(tagged).writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .trigger(**trigger)
-        .start()
-    )
-    return land, quarantine
+
+    def land(tagged: DataFrame, epoch: int) -> None:
+        tagged = tagged.persist()
+        try:
+            clicks = accepted(tagged).withColumn("day", utc_day("event_time"))
+            write_epochs([(clicks, landed_path, ("day",)), (quarantined(tagged), quarantine_path)], epoch)
+        finally:
+            tagged.unpersist()
+
+    seen = SeenOffsets(records.sparkSession, f"{checkpoint_dir}/offsets")
+    return seen.start(tag_records(records), f"{checkpoint_dir}/query", land, trigger)

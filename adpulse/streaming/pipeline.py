@@ -44,7 +44,7 @@ from adpulse.schema import (
     USER_CLICKS_KEY,
 )
 from adpulse.streaming.epochs import read_epochs, write_epoch, write_epochs
-from adpulse.streaming.ingest import distinct_tagged
+from adpulse.streaming.ingest import start_clicks
 from adpulse.streaming.jdbc_store import JdbcStore
 from adpulse.streaming.published import PublishedTables
 
@@ -372,13 +372,4 @@ class ClickJob:
         trigger: dict | None = None,
     ) -> StreamingQuery:
         """Start the job over a stream of topic records."""
-        trigger = trigger or {"availableNow": True}
-        clicks = distinct_tagged(records).where(F.col("reason").isNull()).select(
-            *RECORD_KEY, "broker_time", *CLICK_FIELDS
-        )
-        return (
-            clicks.writeStream.foreachBatch(lambda df, epoch: self.process(df, epoch))
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(**trigger)
-            .start()
-        )
+        return start_clicks(records, self.process, self.layout.out("offsets"), checkpoint_dir, trigger)

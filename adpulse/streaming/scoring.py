@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.operators import click_scores, counts
 from adpulse.schema import RECORD_KEY
-from adpulse.streaming.aggregates import parsed_stream
 from adpulse.streaming.epochs import read_epochs, write_epoch
+from adpulse.streaming.ingest import start_clicks
 
 COUNTS_SCHEMA = "user_id STRING, ad_id STRING, batch BIGINT, n BIGINT, day DATE"
 SCORES_SCHEMA = "topic STRING, kafka_partition INT, kafka_offset BIGINT, fraud_score DOUBLE"
@@ -54,12 +54,7 @@ class ClickScorer:
             batched.unpersist()
 
     def start(self, records: DataFrame, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
-        return (
-            parsed_stream(records).writeStream.foreachBatch(lambda df, epoch: self.process(df, epoch))
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+        return start_clicks(records, self.process, f"{self.root}/offsets", checkpoint_dir, trigger)
 
     def scores(self) -> DataFrame:
         return read_epochs(self.spark, f"{self.root}/scores", SCORES_SCHEMA).drop("epoch")

@@ -11,6 +11,7 @@ from adpulse.plans import streams as S
 from tests.conftest import assert_same_rows, data_root, duck
 
 PAIRS = {
+    "topic_offset_ranges": (S.topic_offset_ranges, R.TOPIC_OFFSET_RANGES),
     "publish_result_tables": (S.publish_result_tables, R.PUBLISHED_REPORT),
     "stream_store_jdbc_upsert": (S.stream_store_jdbc_upsert, R.RELATIONAL_RESULTS),
     "click_job_split_batches": (S.click_job_split_batches, R.SPLIT_BATCH_CLICKS),

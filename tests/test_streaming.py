@@ -186,13 +186,11 @@ def test_ingest_lands_every_record_once(spark, data_dir, replay_parts):
     source = f"{run}/source"
     os.makedirs(source)
     _feed(replay_parts, source, 2)
-    for q in start_ingest(_stream(spark, source), f"{run}/landed", f"{run}/quarantine", f"{run}/ck"):
-        q.awaitTermination()
+    start_ingest(_stream(spark, source), f"{run}/landed", f"{run}/quarantine", f"{run}/ck").awaitTermination()
     _feed(replay_parts, source, PARTS, start_index=2)
-    for q in start_ingest(_stream(spark, source), f"{run}/landed", f"{run}/quarantine", f"{run}/ck"):
-        q.awaitTermination()
-    landed = spark.read.parquet(f"{run}/landed")
-    quarantine = spark.read.parquet(f"{run}/quarantine")
+    start_ingest(_stream(spark, source), f"{run}/landed", f"{run}/quarantine", f"{run}/ck").awaitTermination()
+    landed = spark.read.parquet(f"{run}/landed").drop("epoch")
+    quarantine = spark.read.parquet(f"{run}/quarantine").drop("epoch")
     _same(landed.drop("day"), Q.parse_click_lines(spark, data_dir))
     _same(quarantine, Q.click_rejects_quarantine(spark, data_dir))
     records = spark.read.parquet(table_path(data_dir, "click_lines")).select(*RECORD_KEY).distinct().count()
@@ -276,8 +274,7 @@ def test_lagging_partition_lands_in_full(spark, tmp_path):
     for rows in ([record(0, 1, 0), record(0, 2, 0)], [record(1, 1, 2), record(1, 2, 2), record(0, 1, 0)]):
         spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
     records = read_click_stream(spark, "parquet", folder, options={"maxFilesPerTrigger": "1"})
-    for query in start_ingest(records, str(tmp_path / "landed"), str(tmp_path / "bad"), str(tmp_path / "checkpoints")):
-        query.awaitTermination()
+    start_ingest(records, str(tmp_path / "landed"), str(tmp_path / "bad"), str(tmp_path / "checkpoint")).awaitTermination()
     landed = spark.read.parquet(str(tmp_path / "landed"))
     assert landed.count() == 4 == landed.select("kafka_partition", "kafka_offset").distinct().count()
 
