@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.timeparts import utc_day
-from adpulse.operators import counts, fraud, fraud_model, ledger, merge, places, ranking, reach, reports, reviews, trend, windows
+from adpulse.operators import (
+    address_links, counts, fraud, fraud_model, ledger, limits, merge, places, ranking, reach, reports, reviews, trend, windows,
+)
 from adpulse.plans.inputs import ClickInputs
 from adpulse.schema import CLICK_FIELDS, GEO_TOTALS_KEY, RECORD_KEY, TOP_ADS_GROUP, TREND_KEY, USER_CLICKS_KEY
 from adpulse.session import new_run_folder
@@ -391,3 +393,19 @@ def fraud_user_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def blacklist_growth(spark: SparkSession, data_dir: str, threshold: int = 50) -> DataFrame:
     """Users flagged per day by the feedback rule, and the blacklist size after each day."""
     return reports.blacklist_growth(ClickInputs(spark, data_dir, threshold).blacklist_table)
+
+
+def blacklist_threshold_backtest(
+    spark: SparkSession, data_dir: str, thresholds: tuple[int, ...] = limits.THRESHOLDS
+) -> DataFrame:
+    """What the feedback blacklist would have blocked under each daily limit, against the analysts' verdicts."""
+    inputs = ClickInputs(spark, data_dir)
+    verdicts = reviews.current_verdicts(inputs.table("abuse_reviews"))
+    return limits.backtest_thresholds(inputs.batched, inputs.seed, verdicts, thresholds)
+
+
+def suspicion_by_shared_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank users for review by how closely they share addresses with users found guilty of fraud."""
+    inputs = ClickInputs(spark, data_dir)
+    verdicts = reviews.current_verdicts(inputs.table("abuse_reviews"))
+    return address_links.shared_address_suspicion(inputs.clicks, verdicts.where("verdict = 'fraud'"))

@@ -528,3 +528,42 @@ SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offs
        CAST(sum(n - 1) AS BIGINT) AS redelivered
 FROM runs GROUP BY topic, kafka_partition, run
 """
+
+# The board stated the plain way: every admitted click in each of the 360 moments that count it.
+TRENDING_ADS_BOARD = "WITH " + _ADMITTED + """
+, last AS (SELECT max(batch) + 1 AS moment FROM clicks)
+, counted AS (
+  SELECT moment, ad_id, sum(n) AS n
+  FROM (SELECT ad_id, n, unnest(range(batch + 1, batch + 361)) AS moment
+        FROM (SELECT batch, ad_id, count(*) AS n FROM admitted GROUP BY ALL))
+  WHERE moment <= (SELECT moment FROM last) GROUP BY ALL
+)
+, board AS (
+  SELECT *, row_number() OVER (PARTITION BY moment ORDER BY n DESC, ad_id) AS rank
+  FROM counted QUALIFY rank <= 5
+)
+, runs AS (SELECT *, moment - row_number() OVER (PARTITION BY ad_id ORDER BY moment) AS run FROM board)
+SELECT ad_id, make_timestamptz(min(moment) * 5000000) AS entered_at,
+       CASE WHEN max(moment) < (SELECT moment FROM last) THEN make_timestamptz((max(moment) + 1) * 5000000) END AS left_at,
+       CAST(min(rank) AS INTEGER) AS best_rank, CAST(max(n) AS BIGINT) AS peak_clicks
+FROM runs GROUP BY ad_id, run"""
+
+# The whole feedback rule, once per daily limit.
+THRESHOLD_BACKTEST = "WITH " + _ADMITTED + """
+, limits AS (SELECT CAST(unnest(range(10, 201, 10)) AS INTEGER) AS threshold)
+, f AS (SELECT threshold, user_id, min(batch) AS since_batch FROM running, limits WHERE r > threshold GROUP BY ALL)
+, v AS (
+  SELECT user_id, bool_or(verdict = 'fraud') AS guilty FROM (
+    SELECT user_id, verdict FROM abuse_reviews WHERE verdict IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY user_id, day ORDER BY reviewed_at DESC, review_id DESC) = 1
+  ) GROUP BY user_id
+)
+SELECT threshold,
+       (SELECT count(*) FROM f WHERE f.threshold = l.threshold) AS flagged_users,
+       (SELECT count(*) FROM f JOIN clicks c USING (user_id)
+        WHERE f.threshold = l.threshold AND c.batch > f.since_batch) AS blocked_clicks,
+       (SELECT count(*) FROM f JOIN v USING (user_id) WHERE f.threshold = l.threshold AND guilty) AS fraud_users,
+       (SELECT count(*) FROM f JOIN v USING (user_id) WHERE f.threshold = l.threshold AND NOT guilty) AS legit_users,
+       (SELECT count(*) FROM v WHERE guilty AND user_id NOT IN (SELECT user_id FROM blacklist_users)
+        AND user_id NOT IN (SELECT user_id FROM f WHERE f.threshold = l.threshold)) AS missed_users
+FROM limits l"""

@@ -25,6 +25,7 @@ from adpulse.sources.replay import clicks_in_span, write_replay
 from adpulse.sources.stream import read_click_stream
 from adpulse.sources.tables import read_table, table_path
 from adpulse.streaming.aggregates import WatermarkedTrend, read_running_counts, start_running_counts
+from adpulse.streaming.board import TrendingBoard
 from adpulse.streaming.ingest import start_ingest
 from adpulse.streaming.jdbc_store import JdbcStore, database_of, quoted, row_key
 from adpulse.streaming.offsets import SeenOffsets
@@ -123,6 +124,7 @@ def run_click_job(
     preview_rows: int = 0,
     jdbc: JdbcStore | None = None,
     publish: bool = False,
+    board: bool = False,
 ) -> ClickJob:
     """Run the click job over the folder's tables; returns it for reading its store."""
     run = new_run_folder(spark, "click-job")
@@ -137,6 +139,7 @@ def run_click_job(
     job = ClickJob(
         spark, layout, with_user_clicks=with_user_clicks, preview_rows=preview_rows, jdbc=jdbc,
         published=PublishedTables(spark, f"{run}/published") if publish else None,
+        board=TrendingBoard(spark, f"{run}/board") if board else None,
     )
     if jdbc is not None:
         jdbc.load(job)
@@ -168,6 +171,12 @@ def stream_ad_trend_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_click_job(spark, data_dir).ad_trend()
 
 
+def trending_ads_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the five most clicked ads of the last half hour; returns when each ad entered and left that board."""
+    job = run_click_job(spark, data_dir, with_user_clicks=False, board=True)
+    return job.board.stays(job)
+
+
 def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job with its result tables published after every batch; returns a report read from them by SQL."""
     job = run_click_job(spark, data_dir, publish=True)

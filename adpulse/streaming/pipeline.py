@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adpulse.functions.timeparts import floor_div
 from adpulse.operators import counts, fraud, merge, ranking, trend
 from adpulse.schema import (
     CLICK_FIELDS,
@@ -43,6 +44,7 @@ from adpulse.schema import (
     TREND_KEY,
     USER_CLICKS_KEY,
 )
+from adpulse.streaming.board import PER_HOUR, TrendingBoard
 from adpulse.streaming.epochs import read_epochs, write_epoch, write_epochs
 from adpulse.streaming.ingest import start_clicks
 from adpulse.streaming.jdbc_store import JdbcStore
@@ -119,6 +121,7 @@ class ClickJob:
         compact_every: int = 100,
         jdbc: JdbcStore | None = None,
         published: PublishedTables | None = None,
+        board: TrendingBoard | None = None,
     ):
         self.spark = spark
         self.layout = layout
@@ -129,6 +132,7 @@ class ClickJob:
         self.compact_every = compact_every
         self.jdbc = jdbc
         self.published = published
+        self.board = board
 
     # -- state of earlier epochs ------------------------------------------------------------
 
@@ -288,7 +292,13 @@ class ClickJob:
                 changes = changes.unionByName(alone)
             changed = counts.with_day(changes).groupBy(*USER_CLICKS_KEY).agg(F.sum("change").alias("click_count"))
             deltas.append((changed.where("click_count <> 0"), self.layout.out("delta_user_clicks")))
+        if self.board is not None:
+            keys = ["hour", "batch", "ad_id"]
+            panes = change(lambda c: counts.count_by(c.withColumn("hour", floor_div(F.col("batch"), PER_HOUR)), keys), keys)
+            deltas.append((panes, self.layout.out("delta_ad_panes"), ("hour",)))
         write_epochs(deltas, epoch)
+        if self.board is not None:
+            self.board.update(self, epoch)
         if self.jdbc is not None:
             self.jdbc.apply(self, epoch)
         if self.published is not None:

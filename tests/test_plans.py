@@ -10,8 +10,8 @@ import pytest
 from adpulse.plans import queries as Q
 from tests.conftest import data_root
 
-# Queries that train a model or write a run folder are checked elsewhere.
-SKIP = {"fraud_user_day_classifier", "place_dimension"}
+# Queries that train a model, write a run folder or keep checkpoints are checked elsewhere.
+SKIP = {"fraud_user_day_classifier", "place_dimension", "suspicion_by_shared_address"}
 
 BATCH = sorted(
     name for name, fn in inspect.getmembers(Q, inspect.isfunction)

@@ -60,6 +60,7 @@ PAIRS = {
     "place_dimension": (Q.place_dimension, R.PLACE_DIMENSION),
     "campaign_ledger": (Q.campaign_ledger, R.CAMPAIGN_LEDGER),
     "apply_reviews_to_blacklist": (Q.apply_reviews_to_blacklist, R.REVIEWED_BLACKLIST),
+    "blacklist_threshold_backtest": (Q.blacklist_threshold_backtest, R.THRESHOLD_BACKTEST),
     "blacklist_growth": (Q.blacklist_growth, R.BLACKLIST_GROWTH),
 }
 
