@@ -567,3 +567,12 @@ SELECT threshold,
        (SELECT count(*) FROM v WHERE guilty AND user_id NOT IN (SELECT user_id FROM blacklist_users)
         AND user_id NOT IN (SELECT user_id FROM f WHERE f.threshold = l.threshold)) AS missed_users
 FROM limits l"""
+
+# The result tables from the records that arrived before a moment, and from all of them.
+_TABLE_TOTALS = """
+SELECT '{phase}' AS phase, table_name, day, count(*) AS row_count, CAST(sum(click_count) AS BIGINT) AS click_count
+FROM (""" + RELATIONAL_RESULTS + """) GROUP BY table_name, day"""
+
+RESTORED_REPORT = _TABLE_TOTALS.replace("{phase}", "restored").replace(
+    "FROM click_lines", "FROM (SELECT * FROM click_lines WHERE broker_time < TIMESTAMPTZ '2026-03-04 00:00:00+00')"
+) + " UNION ALL " + _TABLE_TOTALS.replace("{phase}", "resumed")

@@ -31,6 +31,7 @@ from adpulse.streaming.jdbc_store import JdbcStore, database_of, quoted, row_key
 from adpulse.streaming.offsets import SeenOffsets
 from adpulse.streaming.pipeline import ClickJob, StoreLayout
 from adpulse.streaming.published import PublishedTables, published_report
+from adpulse.streaming.restore import restore_job
 from adpulse.streaming.scoring import ClickScorer
 
 RESULT_TABLES = ("user_clicks", "geo_totals", "blacklist", "top_ads", "ad_trend")
@@ -185,6 +186,26 @@ def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_report(spark, database)
 
 
+def restore_results_as_of(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2026, 3, 4, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Run the job, set its published tables back to ``as_of`` and let it run on; reports the tables after both steps."""
+    job = run_click_job(spark, data_dir, publish=True)
+    run = new_run_folder(spark, "restored-job")
+    database = f"clicks_{uuid.uuid4().hex[:12]}"
+    job.published.create_views(database)
+
+    def report(phase: str) -> DataFrame:
+        rows = published_report(spark, database).drop("last_batch")
+        return rows.select(F.lit(phase).alias("phase"), "*")
+
+    restored = restore_job(job, as_of, f"{run}/store")
+    report("restored").write.parquet(f"{run}/report")
+    _finish(restored.start(click_record_stream(spark, data_dir), f"{run}/checkpoint"))
+    report("resumed").write.mode("append").parquet(f"{run}/report")
+    return spark.read.parquet(f"{run}/report")
+
+
 def stream_store_jdbc_upsert(
     spark: SparkSession, data_dir: str, url: str | None = None, properties: dict[str, str] | None = None
 ) -> DataFrame:

@@ -40,10 +40,15 @@ def start_clicks(
     offsets_path: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
+    first_epoch: int = 0,
 ) -> StreamingQuery:
     """Hand the accepted clicks of a record stream to ``process``, each in exactly one epoch."""
+
+    def then(new: DataFrame, epoch: int) -> None:
+        process(accepted(new), epoch)
+
     seen = SeenOffsets(records.sparkSession, offsets_path)
-    return seen.start(tag_records(records), checkpoint_dir, lambda new, epoch: process(accepted(new), epoch), trigger)
+    return seen.start(tag_records(records), checkpoint_dir, then, trigger, first_epoch)
 
 
 def start_ingest(

@@ -122,13 +122,15 @@ class SeenOffsets:
         checkpoint_dir: str,
         then: Callable[[DataFrame, int], None] | None = None,
         trigger: dict | None = None,
+        first_epoch: int = 0,
     ) -> StreamingQuery:
         """Read a stream of rows with the record key; ``then`` gets each record in exactly one epoch.
 
-        ``then`` must write so that a replayed epoch replaces what it wrote before.
+        ``then`` must write so that a replayed epoch replaces what it wrote before. A job that
+        starts over with a new checkpoint counts its epochs from ``first_epoch``.
         """
         return (
-            records.writeStream.foreachBatch(lambda rows, epoch: self.process(rows, epoch, then))
+            records.writeStream.foreachBatch(lambda rows, epoch: self.process(rows, first_epoch + epoch, then))
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or {"availableNow": True}))
             .start()

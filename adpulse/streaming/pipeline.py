@@ -133,6 +133,7 @@ class ClickJob:
         self.jdbc = jdbc
         self.published = published
         self.board = board
+        self.first_epoch = 0
 
     # -- state of earlier epochs ------------------------------------------------------------
 
@@ -382,4 +383,4 @@ class ClickJob:
         trigger: dict | None = None,
     ) -> StreamingQuery:
         """Start the job over a stream of topic records."""
-        return start_clicks(records, self.process, self.layout.out("offsets"), checkpoint_dir, trigger)
+        return start_clicks(records, self.process, self.layout.out("offsets"), checkpoint_dir, trigger, self.first_epoch)

@@ -13,6 +13,7 @@ from tests.conftest import assert_same_rows, data_root, duck
 PAIRS = {
     "topic_offset_ranges": (S.topic_offset_ranges, R.TOPIC_OFFSET_RANGES),
     "trending_ads_board": (S.trending_ads_board, R.TRENDING_ADS_BOARD),
+    "restore_results_as_of": (S.restore_results_as_of, R.RESTORED_REPORT),
     "publish_result_tables": (S.publish_result_tables, R.PUBLISHED_REPORT),
     "stream_store_jdbc_upsert": (S.stream_store_jdbc_upsert, R.RELATIONAL_RESULTS),
     "click_job_split_batches": (S.click_job_split_batches, R.SPLIT_BATCH_CLICKS),
