@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.timeparts import utc_day
 from adpulse.operators import (
-    address_links, counts, fraud, fraud_model, ledger, limits, merge, places, ranking, reach, reports, reviews, trend, windows,
+    address_links, counts, forecast, fraud, fraud_model, ledger, limits, merge, places, ranking, reach, reports, reviews,
+    trend, windows,
 )
 from adpulse.plans.inputs import ClickInputs
 from adpulse.schema import CLICK_FIELDS, GEO_TOTALS_KEY, RECORD_KEY, TOP_ADS_GROUP, TREND_KEY, USER_CLICKS_KEY
@@ -409,3 +410,17 @@ def suspicion_by_shared_address(spark: SparkSession, data_dir: str) -> DataFrame
     inputs = ClickInputs(spark, data_dir)
     verdicts = reviews.current_verdicts(inputs.table("abuse_reviews"))
     return address_links.shared_address_suspicion(inputs.clicks, verdicts.where("verdict = 'fraud'"))
+
+
+# --- planning ------------------------------------------------------------------------------
+
+def forecast_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected clicks per ad and hour of each day, learned from the clicks that arrived before it.
+
+    The models of all days are kept in the work folder: the level of each ad and the profile of the hours.
+    """
+    hourly = _written(spark, forecast.hourly_clicks(ClickInputs(spark, data_dir).clicks), "hourly-clicks")
+    days = forecast.days_after_clicks(hourly)
+    levels = _written(spark, forecast.train_ad_levels(hourly, days), "forecast-ad-levels")
+    shares = _written(spark, forecast.train_hour_shares(hourly, days), "forecast-hour-shares")
+    return forecast.forecast_clicks(levels, shares)
