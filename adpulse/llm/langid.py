@@ -2,8 +2,8 @@
 
 A text becomes a vector of hashed byte 1- to 3-grams over its letters, weighted by TF-IDF
 and normalised. Spherical k-means finds a few centroids per language; a text gets the
-language of the centroid with the highest cosine. A text further from every centroid than
-all training texts of about its length is rejected.
+language of the centroid with the highest cosine. A text is rejected if it is much further from
+every centroid than nearly all known texts of about its length are from centroids fitted without them.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from adpulse.llm.text import fold, read_corpus
 FEATURES = 4096
 #: Lengths are compared in steps of a factor of two, up to 2^31 letters.
 LENGTH_STEPS = 32
-#: A text is rejected below this share of the lowest cosine seen for its length.
-MARGIN = 0.6
+#: A text is rejected below MARGIN times the cosine that all but this share of known texts reach.
+FAR_SHARE = 0.01
+MARGIN = 0.8
 UNDETERMINED = "und"
 
 #: ASCII letters and all bytes of other characters stay; the rest becomes a blank.
@@ -83,6 +84,18 @@ def _centroids(vectors: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
+def _lowest_cosines(cosines: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Lowest accepted cosine by length step, from known texts of that step and its neighbours.
+
+    Texts shorter than all known ones are never rejected; longer ones are held to the bar of the longest.
+    """
+    seen = np.unique(steps)
+    if not len(seen):
+        return np.zeros(LENGTH_STEPS)
+    bars = [MARGIN * np.quantile(cosines[abs(steps - step) <= 1], FAR_SHARE) for step in seen]
+    return np.interp(np.arange(LENGTH_STEPS), seen, bars, left=0)
+
+
 def train_language_model(
     labelled: DataFrame, rows_per_language: int = 1000, centroids_per_language: int = 4
 ) -> LanguageModel:
@@ -125,19 +138,19 @@ def train_language_model(
     picked = rows.where(wanted).select("lang", vector_of("text").alias("vector")).toPandas()
 
     languages, owner, centres = tuple(sorted(picked["lang"].unique())), [], []
-    floor = np.ones(LENGTH_STEPS, np.float32)
+    cosines, steps = [np.zeros(0)], [np.zeros(0, np.int64)]
     for k, lang in enumerate(languages):
         packed = np.stack([np.frombuffer(v, np.float32) for v in picked.loc[picked["lang"] == lang, "vector"].sort_values()])
-        own = _centroids(packed[:, :-1], centroids_per_language)
+        vectors, lengths = packed[:, :-1], np.array([_length_step(int(n)) for n in packed[:, -1]])
+        own = _centroids(vectors, centroids_per_language)
         centres.append(own)
         owner += [k] * len(own)
-        lengths = [_length_step(int(n)) for n in packed[:, -1]]
-        np.minimum.at(floor, lengths, (packed[:, :-1] @ own.T).max(axis=1))
-    # Shorter texts are never held to a higher bar than longer ones.
-    floor = np.minimum.accumulate(floor[::-1])[::-1] * np.float32(MARGIN)
-    if floor.max() >= MARGIN:  # no training text was as long
-        seen = floor[floor < MARGIN]
-        floor[floor >= MARGIN] = seen.max() if len(seen) else 0
+        if len(vectors) > 1:
+            # Each half is judged by centroids of the other.
+            for known, other in ((slice(0, None, 2), slice(1, None, 2)), (slice(1, None, 2), slice(0, None, 2))):
+                cosines.append((vectors[known] @ _centroids(vectors[other], centroids_per_language).T).max(axis=1))
+                steps.append(lengths[known])
+    floor = _lowest_cosines(np.concatenate(cosines), np.concatenate(steps))
     matrix = np.vstack(centres) if centres else np.zeros((0, FEATURES), np.float32)
     return LanguageModel(languages, idf, matrix, np.array(owner, np.int64), floor)
 

@@ -20,6 +20,7 @@ from adpulse.llm import (
     suffix_dedup,
     toxicity,
 )
+from adpulse.llm.text import read_corpus
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, key int"
@@ -337,3 +338,15 @@ def test_odd_texts_of_the_other_operators(spark):
     kept = line_templates.keep_own_lines(notices)
     assert kept.count() == 1
     assert mixing.write_out_mix(notices.withColumn("source", F.lit("a"))).select("epoch").distinct().collect()[0][0] == 1
+
+
+@pytest.mark.parametrize("unknown", ["de", "es", "fr"])
+def test_texts_of_unknown_languages_are_rejected(spark, sf001, unknown):
+    docs = read_corpus(spark, sf001, "documents").where("text is not null and lang is not null")
+    docs = docs.select("doc_id", "text", "lang")
+    held_out = F.col("doc_id") % 3 == 0
+    model = langid.train_language_model(docs.where(~held_out & (F.col("lang") != unknown)))
+    judged = docs.where(held_out | (F.col("lang") == unknown)).select("lang", langid.identify(model, F.col("text"))["rejected"].alias("no"))
+    judged = judged.groupBy((F.col("lang") == unknown).alias("unknown")).agg(F.avg(F.col("no").cast("int"))).collect()
+    shares = dict(tuple(r) for r in judged)
+    assert shares[True] >= 0.95 and shares[False] <= 0.01
