@@ -79,26 +79,20 @@ def topic_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return seen.ranges()
 
 
-def _running(spark: SparkSession, data_dir: str, name: str, keys: list[str], schema: str) -> DataFrame:
+def _running(spark: SparkSession, data_dir: str, name: str, keys: list[str]) -> DataFrame:
     run = new_run_folder(spark, name)
-    _finish(start_running_counts(click_record_stream(spark, data_dir), keys, f"{run}/out", f"{run}/checkpoint"))
-    return read_running_counts(spark, f"{run}/out", schema, keys)
+    _finish(start_running_counts(click_record_stream(spark, data_dir), keys, f"{run}/changes", f"{run}/checkpoint"))
+    return read_running_counts(spark, f"{run}/checkpoint", keys)
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time clicks per (day, ad, province, city) kept as streaming state."""
-    return _running(
-        spark, data_dir, "running-totals", GEO_TOTALS_KEY,
-        "day DATE, ad_id STRING, province STRING, city STRING, click_count BIGINT",
-    )
+    return _running(spark, data_dir, "running-totals", GEO_TOTALS_KEY)
 
 
 def running_user_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time clicks per (day, user, ad) kept as streaming state."""
-    return _running(
-        spark, data_dir, "running-user-ad", ["day", "user_id", "ad_id"],
-        "day DATE, user_id STRING, ad_id STRING, click_count BIGINT",
-    )
+    return _running(spark, data_dir, "running-user-ad", ["day", "user_id", "ad_id"])
 
 
 def _watermarked(spark: SparkSession, data_dir: str) -> WatermarkedTrend:

@@ -3,8 +3,8 @@
 ``start_running_counts`` is a native streaming aggregation: Spark keeps the
 count per key in the (RocksDB) state store, emits only the keys that changed
 in each micro-batch, and restores the state from the checkpoint on restart.
-Changed rows are appended per epoch; the current table keeps, for each key,
-the row of the latest epoch.
+The current table is read from that state. Changed rows are kept for the last
+few epochs only, for readers that follow the changes.
 
 ``WatermarkedTrend`` applies the watermark rule per logical 5-second batch,
 so its result does not depend on how batches are grouped into triggers: the
@@ -32,31 +32,41 @@ def parsed_stream(records: DataFrame) -> DataFrame:
     return accepted(distinct_tagged(records))
 
 
+#: Epochs whose changed keys are kept; each new one replaces the oldest.
+EPOCHS_OF_CHANGES = 10
+
+
 def start_running_counts(
     records: DataFrame,
     keys: list[str],
-    out_path: str,
+    changes_path: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """All-time click count per key (``day`` = UTC date), updated keys written each epoch."""
+    """All-time click count per key (``day`` = UTC date); the keys each epoch changed go to ``changes_path``."""
     trigger = trigger or {"availableNow": True}
     clicks = parsed_stream(records).withColumn("day", utc_day("event_time"))
     running = clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("click_count"))
+
+    def keep_changes(changed: DataFrame, epoch: int) -> None:
+        numbered = changed.withColumn("changed_in", F.lit(epoch).cast("long"))
+        write_epoch(numbered, changes_path, epoch % EPOCHS_OF_CHANGES)
+
     return (
         running.writeStream.outputMode("update")
-        .foreachBatch(lambda df, epoch: write_epoch(df, out_path, epoch))
+        .foreachBatch(keep_changes)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger)
         .start()
     )
 
 
-def read_running_counts(spark: SparkSession, out_path: str, schema: str, keys: list[str]) -> DataFrame:
-    """Current value of each key: its row from the latest epoch that changed it."""
-    rows = read_epochs(spark, out_path, schema)
-    latest = rows.groupBy(*keys).agg(F.max_by("click_count", "epoch").alias("click_count"))
-    return latest.select(*keys, "click_count")
+def read_running_counts(spark: SparkSession, checkpoint_dir: str, keys: list[str]) -> DataFrame:
+    """Count of each key as of the last committed epoch, read from the state of the running query."""
+    operators = spark.read.format("state-metadata").load(checkpoint_dir)
+    counting = operators.where("operatorName = 'stateStoreSave'").first()["operatorId"]
+    state = spark.read.format("statestore").option("operatorId", counting).load(checkpoint_dir)
+    return state.select(*[F.col("key")[k].alias(k) for k in keys], F.col("value")["count"].alias("click_count"))
 
 
 def start_pane_counts(
@@ -96,6 +106,13 @@ def start_pane_counts(
     )
 
 
+def _latest_rows(spark: SparkSession, out_path: str, schema: str, keys: list[str]) -> DataFrame:
+    """Current value of each key: its row from the latest epoch that changed it."""
+    rows = read_epochs(spark, out_path, schema)
+    latest = rows.groupBy(*keys).agg(F.max_by("click_count", "epoch").alias("click_count"))
+    return latest.select(*keys, "click_count")
+
+
 def read_sliding_counts(
     spark: SparkSession,
     out_path: str,
@@ -105,7 +122,7 @@ def read_sliding_counts(
     slide: str = "5 seconds",
 ) -> DataFrame:
     """(window_start, window_end, keys, click_count) from the pane counts written so far."""
-    panes = read_running_counts(spark, out_path, f"pane BIGINT, {key_schema}, click_count BIGINT", ["pane", *keys])
+    panes = _latest_rows(spark, out_path, f"pane BIGINT, {key_schema}, click_count BIGINT", ["pane", *keys])
     runs = intervals_from_panes(panes.withColumnRenamed("click_count", "n"), keys, window, slide)
     return expand_windows(runs, keys, window, slide)
 
@@ -187,7 +204,7 @@ class WatermarkedTrend:
         them; otherwise open minutes are included too.
         """
         if final_only:
-            finished = read_running_counts(self.spark, f"{self.root}/finished", self.COUNT_SCHEMA, ["mi", "ad_id"])
+            finished = _latest_rows(self.spark, f"{self.root}/finished", self.COUNT_SCHEMA, ["mi", "ad_id"])
             return trend.with_minute_parts(finished)
         return trend.with_minute_parts(self._counts())
 

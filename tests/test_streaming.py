@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.timeparts import batch_of
 from adpulse.plans import queries as Q
+from adpulse.plans import streams as S
 from adpulse.plans.backfill import store_tables
 from adpulse.plans.inputs import ClickInputs
 from adpulse.schema import GEO_TOTALS_KEY, RECORD_KEY
 from adpulse.sources.stream import read_click_stream
 from adpulse.sources.tables import table_path
+from adpulse.streaming import aggregates
 from adpulse.streaming.aggregates import WatermarkedTrend, read_running_counts, start_running_counts
 from adpulse.streaming.ingest import start_ingest
 from adpulse.streaming.pipeline import ClickJob, StoreLayout
@@ -153,7 +155,8 @@ def test_only_recent_days_are_searched(spark, data_dir, tmp_path):
     assert recent.count() == 1
 
 
-def test_running_counts_resume(spark, data_dir, replay_parts):
+def test_running_counts_resume(spark, data_dir, replay_parts, monkeypatch):
+    monkeypatch.setattr(aggregates, "EPOCHS_OF_CHANGES", 2)
     run = tempfile.mkdtemp(prefix="adpulse-run-")
     source = f"{run}/source"
     os.makedirs(source)
@@ -161,11 +164,18 @@ def test_running_counts_resume(spark, data_dir, replay_parts):
     start_running_counts(_stream(spark, source), GEO_TOTALS_KEY, f"{run}/out", f"{run}/ck").awaitTermination()
     _feed(replay_parts, source, PARTS, start_index=2)
     start_running_counts(_stream(spark, source), GEO_TOTALS_KEY, f"{run}/out", f"{run}/ck").awaitTermination()
-    got = read_running_counts(
-        spark, f"{run}/out", "day DATE, ad_id STRING, province STRING, city STRING, click_count BIGINT",
-        GEO_TOTALS_KEY,
-    )
+    got = read_running_counts(spark, f"{run}/ck", GEO_TOTALS_KEY)
     _same(got, Q.geo_ad_daily_counts(spark, data_dir))
+    # Changes are kept for the last epochs only, and the newest agree with the table.
+    changes = spark.read.parquet(f"{run}/out")
+    assert {r[0] for r in changes.select("changed_in").distinct().collect()} == {PARTS - 2, PARTS - 1}
+    newest = changes.where(F.col("changed_in") == PARTS - 1).select(*got.columns)
+    assert newest.count() > 0 and newest.exceptAll(got).count() == 0
+
+
+def test_running_counts_of_an_empty_table(spark, tmp_path):
+    spark.read.parquet(table_path(os.path.join(data_root(), "odd"), "click_lines")).limit(0).write.parquet(f"{tmp_path}/click_lines.parquet")
+    assert S.running_totals(spark, str(tmp_path)).count() == 0
 
 
 def test_watermarked_trend_independent_of_triggers(spark, data_dir, replay_parts):
