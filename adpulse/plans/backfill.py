@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from adpulse.functions.timeparts import utc_day
 from adpulse.operators import counts, fraud, merge, ranking, trend
 from adpulse.plans.inputs import ClickInputs
-from adpulse.schema import GEO_TOTALS_KEY, TOP_ADS_GROUP, TREND_KEY, USER_CLICKS_KEY
+from adpulse.schema import CLICK_FIELDS, GEO_TOTALS_KEY, TOP_ADS_GROUP, TREND_KEY, USER_CLICKS_KEY
 
 
 def store_tables(
     inputs: ClickInputs, admitted: DataFrame, blacklist_table: DataFrame, top_n: int = 5
 ) -> dict[str, DataFrame]:
     """The five store tables after applying all admitted clicks to the stored ones."""
-    once = fraud.valid_clicks(admitted, 1, "batch")
+    # Repeats and daily counts are both found within these columns, so the clicks are shuffled once for both.
+    dealt = admitted.select("batch", *CLICK_FIELDS).repartition(*[k for k in USER_CLICKS_KEY if k != "day"])
+    once = fraud.valid_clicks(dealt, 1, "batch")
     return {
         "blacklist": blacklist_table,
         "user_clicks": merge.merge_counts(
@@ -43,14 +45,19 @@ def store_tables(
 def write_backfill(spark: SparkSession, data_dir: str, out_dir: str, threshold: int = 50) -> dict[str, str]:
     """Compute and write all store tables below ``out_dir``; returns their paths.
 
-    The admitted clicks and the blacklist are written first and read back, so
-    the other tables do not each recompute the feedback loop.
+    The parsed clicks, the blacklist and the admitted clicks are written one after
+    the other and read back, so every record is parsed once and the other tables do not
+    each recompute the feedback loop.
     """
     inputs = ClickInputs(spark, data_dir, threshold)
-    admitted_path, blacklist_path = f"{out_dir}/admitted_clicks", f"{out_dir}/blacklist"
-    inputs.blacklist_table.write.mode("errorifexists").parquet(blacklist_path)
+    clicks_path, admitted_path, blacklist_path = (f"{out_dir}/{n}" for n in ("clicks", "admitted_clicks", "blacklist"))
+    inputs.batched.write.mode("errorifexists").parquet(clicks_path)
+    clicks = spark.read.parquet(clicks_path)
+    _, blacklist_table = fraud.dynamic_blacklist(clicks, inputs.seed, threshold)
+    blacklist_table.write.mode("errorifexists").parquet(blacklist_path)
+    admitted = fraud.admit_clicks(clicks, inputs.seed, spark.read.parquet(blacklist_path))
     (
-        inputs.admitted.withColumn("day", utc_day("event_time"))
+        admitted.withColumn("day", utc_day("event_time"))
         .write.mode("errorifexists").partitionBy("day").parquet(admitted_path)
     )
     admitted = spark.read.parquet(admitted_path).drop("day")

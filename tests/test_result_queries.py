@@ -6,9 +6,12 @@ import os
 
 import pytest
 
+from adpulse.operators import fraud
 from adpulse.plans import reference_sql as R
 from adpulse.plans import streams as S
-from tests.conftest import assert_same_rows, data_root, duck
+from adpulse.plans.backfill import store_tables, write_backfill
+from adpulse.plans.inputs import ClickInputs
+from tests.conftest import assert_same_rows, data_root, duck, normalize
 
 PAIRS = {
     "topic_offset_ranges": (S.topic_offset_ranges, R.TOPIC_OFFSET_RANGES),
@@ -26,3 +29,13 @@ def test_equals_reference_sql(spark, name, tables):
     folder = os.path.join(data_root(), tables)
     query, sql = PAIRS[name]
     assert assert_same_rows(query(spark, folder), duck(folder), sql) > 0
+
+
+def test_backfill_parses_every_record_once(spark, tmp_path, monkeypatch):
+    folder, read, admit = os.path.join(data_root(), "sf0.001"), [], fraud.admit_clicks
+    monkeypatch.setattr(fraud, "admit_clicks", lambda clicks, *rest: read.extend(clicks.inputFiles()) or admit(clicks, *rest))
+    paths = write_backfill(spark, folder, str(tmp_path / "store"))
+    assert read and not any("click_lines" in path for path in read)
+    inputs = ClickInputs(spark, folder)
+    for name, want in store_tables(inputs, inputs.admitted, inputs.blacklist_table).items():
+        assert normalize(spark.read.parquet(paths[name]).select(*want.columns).collect()) == normalize(want.collect())
