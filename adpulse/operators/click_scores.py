@@ -22,6 +22,8 @@ FEATURES = ["day_clicks", "ad_clicks", "most_ad_clicks"]
 FOLDS = 5
 #: The model for users without a verdict.
 ALL_LABELS = -1
+#: Parts of a user's rows that are joined with the verdicts apart from each other.
+SLICES = 16
 
 
 def batch_counts(clicks: DataFrame) -> DataFrame:
@@ -30,11 +32,19 @@ def batch_counts(clicks: DataFrame) -> DataFrame:
 
 
 def running_features(per_batch: DataFrame) -> DataFrame:
-    """``per_batch`` with each row's FEATURES as of its batch; later batches have no part in them."""
+    """``per_batch`` with each row's FEATURES as of its batch; later batches have no part in them.
+
+    What holds for a user's whole day is summed up by batch first, so no task orders more rows
+    of a user than a day has batches, however many ads the user clicks.
+    """
     in_order = lambda *keys: Window.partitionBy(*keys).orderBy("batch")  # all rows of the same batch count
     with_ad = per_batch.withColumn("ad_clicks", F.sum("n").over(in_order("user_id", "day", "ad_id")))
+    batches = with_ad.groupBy("user_id", "day", "batch").agg(F.sum("n").alias("_n"), F.max("ad_clicks").alias("_most"))
     day = in_order("user_id", "day")
-    return with_ad.withColumn("day_clicks", F.sum("n").over(day)).withColumn("most_ad_clicks", F.max("ad_clicks").over(day))
+    so_far = batches.select(
+        "user_id", "day", "batch", F.sum("_n").over(day).alias("day_clicks"), F.max("_most").over(day).alias("most_ad_clicks")
+    )
+    return with_ad.join(so_far, ["user_id", "day", "batch"]).select(*with_ad.columns, "day_clicks", "most_ad_clicks")
 
 
 def labelled_days(features: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -82,8 +92,11 @@ def load_models(path: str) -> dict[int, PipelineModel]:
 
 def score(features: DataFrame, labelled_users: DataFrame, models: dict[int, PipelineModel]) -> DataFrame:
     """``features`` with ``fraud_score``; users with a verdict get the model of their fold."""
-    users = labelled_users.select("user_id", F.lit(True).alias("known")).distinct()
-    rows = features.join(users, "user_id", "left").withColumn("fold", F.when(F.col("known"), fold_of()).otherwise(ALL_LABELS))
+    # By batch, the rows of a very busy user are dealt to several tasks.
+    slices = F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice")
+    users = labelled_users.select("user_id").distinct().select("user_id", slices, F.lit(True).alias("known"))
+    sliced = features.withColumn("slice", F.pmod("batch", F.lit(SLICES)).cast("int"))
+    rows = sliced.join(users, ["user_id", "slice"], "left").withColumn("fold", F.when(F.col("known"), fold_of()).otherwise(ALL_LABELS))
     rows, scored = _model_input(rows), None
     for fold, model in models.items():
         part = model.transform(rows.where(F.col("fold") == fold))

@@ -38,18 +38,21 @@ class ClickScorer:
             days = [row.day for row in batched.select("day").distinct().collect()]
             if not days:
                 return
-            new = click_scores.batch_counts(batched)
-            write_epoch(new, f"{self.root}/counts", epoch, ("day",))
+            write_epoch(click_scores.batch_counts(batched), f"{self.root}/counts", epoch, ("day",))
             known = read_epochs(self.spark, f"{self.root}/counts", COUNTS_SCHEMA, epoch + 1).where(F.col("day").isin(days))
             touched = batched.select("user_id", "day").distinct()
-            state = known.join(touched, ["user_id", "day"], "left_semi")
+            # The join need not sort the rows of a very busy user, and the next steps deal them by ad.
+            state = known.join(touched.hint("shuffle_hash"), ["user_id", "day"], "left_semi")
+            state = state.repartition("user_id", "day", "ad_id")
             # Triggers can cut a batch, so its parts are added up.
-            state = state.groupBy("day", "user_id", "ad_id", "batch").agg(F.sum("n").alias("n"))
-            keys = ["user_id", "day", "ad_id", "batch"]
-            features = click_scores.running_features(state).join(batched.select(keys).distinct(), keys, "left_semi")
-            scores = click_scores.score(features.persist(), self.labelled_users, self.models).select(*keys, "fraud_score")
-            write_epoch(batched.join(scores, keys).select(*RECORD_KEY, "fraud_score"), f"{self.root}/scores", epoch)
-            features.unpersist()
+            state = state.groupBy("day", "user_id", "ad_id", "batch").agg(F.sum("n").alias("n")).persist()
+            features = click_scores.running_features(state)
+            new = batched.select(*RECORD_KEY, "user_id", "day", "ad_id", "batch").join(features, ["user_id", "day", "ad_id", "batch"])
+            new = new.select(*RECORD_KEY, "user_id", "batch", *click_scores.FEATURES).persist()
+            scores = click_scores.score(new, self.labelled_users, self.models)
+            write_epoch(scores.select(*RECORD_KEY, "fraud_score"), f"{self.root}/scores", epoch)
+            new.unpersist()
+            state.unpersist()
         finally:
             batched.unpersist()
 

@@ -72,3 +72,22 @@ def test_one_sided_verdicts_still_give_models(spark, tmp_path):
     models = click_scores.load_models(str(tmp_path / "models"))
     few, many = [r.fraud_score for r in click_scores.score(features, verdicts, models).orderBy("batch").collect()]
     assert 0 <= few < many <= 1
+
+
+def test_a_busy_day_is_ordered_by_batch_and_not_by_click(spark):
+    """No window takes in all ads of a user's day at once. The user and the counts are made up."""
+    ads, batches = 40, 30
+    rows = spark.range(ads * batches).select(
+        F.lit("7").alias("user_id"), (F.col("id") % ads).cast("string").alias("ad_id"), F.floor(F.col("id") / ads).alias("batch"),
+        (F.col("id") % 3 + 1).alias("n"), F.to_date(F.lit("2026-03-03")).alias("day"),
+    )
+    features = click_scores.running_features(rows)
+    known = rows.collect()
+    for r in features.where("batch in (0, 17, 29)").collect():
+        before = [k for k in known if k.batch <= r.batch]
+        by_ad = {ad: sum(k.n for k in before if k.ad_id == ad) for ad in {k.ad_id for k in before}}
+        assert (r.day_clicks, r.ad_clicks, r.most_ad_clicks) == (sum(by_ad.values()), by_ad[r.ad_id], max(by_ad.values()))
+    plan = features._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    of_day = [at for at, line in enumerate(plan) if "Window [" in line and "ad_id" not in line.split("], [")[1]]
+    assert of_day and all("Aggregate [" in plan[at + 1] for at in of_day)  # one row for each batch
+    assert features.count() == ads * batches
