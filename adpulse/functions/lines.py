@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from adpulse.schema import MAX_EVENT_MS, TEXT_FIELDS
 
-_MAX_MS_TEXT = str(MAX_EVENT_MS)
-
 # Reasons a record is rejected, in the order they are tested.
 REJECT_REASONS = ("empty", "too_few_fields", "empty_field", "bad_time")
 
@@ -24,13 +22,14 @@ def split_fields(value: Column) -> Column:
     return F.split(value, "\t", -1)
 
 
-def _time_ok(first: Column) -> Column:
-    digits = first.rlike(r"\A[0-9]+\z")
-    stripped = F.regexp_replace(first, r"\A0+", "")
-    small = (F.length(stripped) < len(_MAX_MS_TEXT)) | (
-        (F.length(stripped) == len(_MAX_MS_TEXT)) & (stripped <= F.lit(_MAX_MS_TEXT))
-    )
-    return digits & small
+def _event_ms(first: Column) -> Column:
+    """The time in milliseconds, or null if the text is anything but ASCII digits or the time is too late.
+
+    A number that is written back without its leading zeros had digits only; this takes no regular expression.
+    """
+    ms, significant = first.try_cast("long"), F.ltrim(first, F.lit("0"))
+    only_digits = (significant == ms.cast("string")) | (significant == F.lit(""))
+    return F.when(ms.between(0, MAX_EVENT_MS) & only_digits, ms)
 
 
 def reject_reason(value: Column, parts: Column | None = None) -> Column:
@@ -49,7 +48,7 @@ def reject_reason(value: Column, parts: Column | None = None) -> Column:
         F.when(value.isNull() | (value == F.lit("")), F.lit("empty"))
         .when(F.size(parts) < 6, F.lit("too_few_fields"))
         .when(any_empty, F.lit("empty_field"))
-        .when(~_time_ok(F.get(parts, 0)), F.lit("bad_time"))
+        .when(_event_ms(F.get(parts, 0)).isNull(), F.lit("bad_time"))
     )
 
 
@@ -59,9 +58,7 @@ def parse_value(value: Column, parts: Column | None = None) -> list[Column]:
     Only meaningful where ``reject_reason`` is null; elsewhere event_time is null.
     """
     parts = split_fields(value) if parts is None else parts
-    first = F.get(parts, 0)
-    event_ms = F.when(_time_ok(first), first.cast("long"))
-    return [F.timestamp_millis(event_ms)] + [F.get(parts, i + 1) for i in range(len(TEXT_FIELDS))]
+    return [F.timestamp_millis(_event_ms(F.get(parts, 0)))] + [F.get(parts, i + 1) for i in range(len(TEXT_FIELDS))]
 
 
 def encode_line(event_time: str | Column = "event_time") -> Column:

@@ -21,6 +21,7 @@ from adpulse.plans.inputs import ClickInputs
 from adpulse.schema import CLICK_FIELDS, GEO_TOTALS_KEY, RECORD_KEY
 from adpulse.session import new_run_folder
 from adpulse.sources.jdbc import read_jdbc, write_jdbc
+from adpulse.sources.records import spread_input
 from adpulse.sources.replay import clicks_in_span, write_replay
 from adpulse.sources.stream import read_click_stream
 from adpulse.sources.tables import read_table, table_path
@@ -41,18 +42,20 @@ RESULT_COLUMNS = (
 )
 
 
-def click_record_stream(spark: SparkSession, data_dir: str, bytes_per_trigger: int = 8 << 30) -> DataFrame:
+def click_record_stream(
+    spark: SparkSession, data_dir: str, bytes_per_trigger: int = 8 << 30, spread: bool = False
+) -> DataFrame:
     """The folder's click table, one file or a folder of parts, as a stream of topic records.
 
-    A replayed table arrives as few large files, each scanned by one task, so
-    records are dealt round-robin to every core before they are parsed. A missing
-    table is an error.
+    A replayed table arrives as few large files, each scanned by one task. Jobs that parse
+    while they scan set ``spread``, which deals records round-robin to every core first. A
+    missing table is an error.
     """
     read_table(spark, data_dir, "click_lines")
     # As a pattern, the path may name a file as well as a folder.
     path = table_path(data_dir, "click_line[s]")
     records = read_click_stream(spark, "parquet", path, options={"maxBytesPerTrigger": str(bytes_per_trigger)})
-    return records.repartition(spark.sparkContext.defaultParallelism)
+    return records.repartition(spark.sparkContext.defaultParallelism) if spread else records
 
 
 def _finish(*queries) -> None:
@@ -81,7 +84,7 @@ def topic_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _running(spark: SparkSession, data_dir: str, name: str, keys: list[str]) -> DataFrame:
     run = new_run_folder(spark, name)
-    _finish(start_running_counts(click_record_stream(spark, data_dir), keys, f"{run}/changes", f"{run}/checkpoint"))
+    _finish(start_running_counts(click_record_stream(spark, data_dir, spread=True), keys, f"{run}/changes", f"{run}/checkpoint"))
     return read_running_counts(spark, f"{run}/checkpoint", keys)
 
 
@@ -231,21 +234,22 @@ def click_job_split_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "split-batches")
     in_batch = F.pmod(F.unix_micros("broker_time"), F.lit(5_000_000))
     half = (in_batch >= 2_500_000).cast("int")
-    records = read_table(spark, data_dir, "click_lines")
+    records = spread_input(read_table(spark, data_dir, "click_lines"))
     layout = StoreLayout(
         root=f"{run}/store", blacklist_path=table_path(data_dir, "blacklist_users"),
         user_clicks_path=table_path(data_dir, "store_user_clicks"),
     )
     job = ClickJob(spark, layout)
+    epochs = []
     for number in (0, 1):
         # A stop between the halves: the second run goes on from the checkpoint of the first.
         records.where(half == number).write.mode("append").parquet(f"{run}/records")
         _finish(job.start(read_click_stream(spark, "parquet", f"{run}/records"), f"{run}/checkpoint"))
-    arrived = records.select(*RECORD_KEY, half.alias("half")).distinct()
+        epochs.append(job.last_epoch())
     copies = F.count(F.lit(1)).over(Window.partitionBy("batch", *CLICK_FIELDS))
-    return job.admitted().withColumn("copies", copies).join(arrived, RECORD_KEY).select(
-        *RECORD_KEY, "batch", "half", "copies", (F.col("copies") == 1).alias("counted")
-    )
+    return job.admitted(with_epoch=True).select(
+        *RECORD_KEY, "batch", (F.col("epoch") > epochs[0]).cast("int").alias("half"), copies.alias("copies")
+    ).withColumn("counted", F.col("copies") == 1)
 
 
 def train_click_models(spark: SparkSession, data_dir: str, path: str) -> DataFrame:

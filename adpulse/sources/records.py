@@ -48,14 +48,15 @@ def tag_records(records: DataFrame) -> DataFrame:
     )
     accepted = F.col("reason").isNull()
     fields = parse_value(F.col("value"), F.col("_parts"))
-    # The parsed fields come out of a generator: predicates on them (such as the
-    # not-null filters a join infers) are not pushed below it, so every line is
-    # parsed exactly once, after any spreading of the input.
+    # The reason and the parsed fields come out of a generator: predicates on them (such as
+    # the test for accepted lines, or the not-null filters a join infers) are not pushed below
+    # it, so every line is split and parsed exactly once, after any spreading of the input.
     parsed = F.struct(
+        "reason",
         *[F.when(accepted, f).alias(name) for f, name in zip(fields, CLICK_FIELDS)],
         F.when(~accepted, F.col("value")).alias("value"),
     )
-    return tagged.select(*RECORD_KEY, "broker_time", "reason", F.inline(F.array(parsed)))
+    return tagged.select(*RECORD_KEY, "broker_time", F.inline(F.array(parsed)))
 
 
 def parse_records(records: DataFrame) -> DataFrame:

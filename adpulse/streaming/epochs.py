@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -28,6 +29,12 @@ def write_epoch(df: DataFrame, path: str, epoch: int, by: tuple[str, ...] = ())
     )
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that Spark knows to be empty, so that plans leave out joins and unions with it."""
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    return spark.range(1).select(*columns).limit(0)
+
+
 def output_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything was ever written to ``path``; other read errors are raised."""
     try:
@@ -51,7 +58,7 @@ def read_epochs(
     if not output_exists(spark, path):
         if written_after and output_exists(spark, written_after):
             raise FileNotFoundError(f"{path} is missing although {written_after} was written after it")
-        return spark.createDataFrame([], f"{schema}, epoch BIGINT")
+        return no_rows(spark, f"{schema}, epoch BIGINT")
     df = spark.read.schema(f"{schema}, epoch BIGINT").parquet(path)
     if before is not None:
         df = df.where(F.col("epoch") < before)

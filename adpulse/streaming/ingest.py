@@ -21,6 +21,10 @@ from adpulse.streaming.epochs import write_epochs
 from adpulse.streaming.offsets import SeenOffsets
 
 
+#: What parsing needs of a record.
+RECORD_COLUMNS = [*RECORD_KEY, "broker_time", "value"]
+
+
 def distinct_tagged(records: DataFrame) -> DataFrame:
     """Tagged records (reason + parsed fields) with redeliveries dropped by Spark's own state."""
     return tag_records(records).dropDuplicates(RECORD_KEY)
@@ -42,13 +46,16 @@ def start_clicks(
     trigger: dict | None = None,
     first_epoch: int = 0,
 ) -> StreamingQuery:
-    """Hand the accepted clicks of a record stream to ``process``, each in exactly one epoch."""
+    """Hand the accepted clicks of a record stream to ``process``, each in exactly one epoch.
+
+    Records are parsed after they were dealt by offset, so the number of input files does not matter.
+    """
 
     def then(new: DataFrame, epoch: int) -> None:
-        process(accepted(new), epoch)
+        process(accepted(tag_records(new)), epoch)
 
     seen = SeenOffsets(records.sparkSession, offsets_path)
-    return seen.start(tag_records(records), checkpoint_dir, then, trigger, first_epoch)
+    return seen.start(records.select(*RECORD_COLUMNS), checkpoint_dir, then, trigger, first_epoch)
 
 
 def start_ingest(
@@ -64,8 +71,8 @@ def start_ingest(
     ``availableNow``); use ``{"processingTime": "5 seconds"}`` for a live topic.
     """
 
-    def land(tagged: DataFrame, epoch: int) -> None:
-        tagged = tagged.persist()
+    def land(new: DataFrame, epoch: int) -> None:
+        tagged = tag_records(new).persist()
         try:
             clicks = accepted(tagged).withColumn("day", utc_day("event_time"))
             write_epochs([(clicks, landed_path, ("day",)), (quarantined(tagged), quarantine_path)], epoch)
@@ -73,4 +80,4 @@ def start_ingest(
             tagged.unpersist()
 
     seen = SeenOffsets(records.sparkSession, f"{checkpoint_dir}/offsets")
-    return seen.start(tag_records(records), f"{checkpoint_dir}/query", land, trigger)
+    return seen.start(records.select(*RECORD_COLUMNS), f"{checkpoint_dir}/query", land, trigger)

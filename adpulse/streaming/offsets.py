@@ -14,26 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.schema import RECORD_KEY
-from adpulse.streaming.epochs import output_exists
+from adpulse.streaming.epochs import no_rows, output_exists
 
 PARTITION = ["topic", "kafka_partition"]
 RANGE_SCHEMA = "topic STRING, kafka_partition INT, first_offset BIGINT, last_offset BIGINT, deliveries BIGINT"
-#: Offsets are compared in blocks of 2^16, so a busy topic partition spreads over many tasks.
-BLOCK_BITS = 16
+#: Offsets are compared in blocks of 2^14, so a busy topic partition spreads over many tasks.
+BLOCK_BITS = 14
 #: Versions of the ranges that are kept; a replayed epoch needs the one before it.
 VERSIONS = 4
 
 
 def offset_ranges(records: DataFrame) -> DataFrame:
     """Unbroken ranges of the offsets in ``records``, cut at the blocks, with their number of rows."""
-    offsets = records.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("n"))
-    offsets = offsets.withColumn("block", F.shiftright("kafka_offset", BLOCK_BITS))
+    offsets = records.select(*RECORD_KEY, F.shiftright("kafka_offset", BLOCK_BITS).alias("block"))
     in_block = Window.partitionBy(*PARTITION, "block").orderBy("kafka_offset")
-    # Offset minus position stays the same until an offset is missing.
-    runs = offsets.withColumn("run", F.col("kafka_offset") - F.row_number().over(in_block))
+    # Offset minus position stays the same until an offset is missing; copies share a position.
+    runs = offsets.withColumn("run", F.col("kafka_offset") - F.dense_rank().over(in_block))
     return runs.groupBy(*PARTITION, "block", "run").agg(
         F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"),
-        F.sum("n").alias("deliveries"),
+        F.count(F.lit(1)).alias("deliveries"),
     ).drop("block", "run")
 
 
@@ -85,7 +84,7 @@ class SeenOffsets:
 
     def _ranges(self, before: int | None = None) -> DataFrame:
         if not output_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], RANGE_SCHEMA)
+            return no_rows(self.spark, RANGE_SCHEMA)
         rows = self.spark.read.schema(f"{RANGE_SCHEMA}, epoch BIGINT, version INT").parquet(self.path)
         if before is not None:
             rows = rows.where(F.col("epoch") < before)
@@ -100,21 +99,20 @@ class SeenOffsets:
         )
 
     def process(self, records: DataFrame, epoch: int, then: Callable[[DataFrame, int], None] | None = None) -> None:
-        """Hand the records that no earlier epoch has read to ``then``, and remember them."""
-        records = records.persist()
-        try:
-            if records.isEmpty():
-                return
-            seen = self._ranges(before=epoch)
-            if then is not None:
-                then(unseen_records(records, seen), epoch)
-            merged = merge_ranges(seen.unionByName(offset_ranges(records)))
-            (
-                merged.select("*", F.lit(epoch).cast("long").alias("epoch"), F.lit(epoch % VERSIONS).alias("version"))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self.path)
-            )
-        finally:
-            records.unpersist()
+        """Hand the records that no earlier epoch has read to ``then``, and remember them.
+
+        Only the record keys are read a second time, so ``records`` should come straight from their source.
+        """
+        if records.isEmpty():
+            return
+        seen = self._ranges(before=epoch)
+        if then is not None:
+            then(unseen_records(records, seen), epoch)
+        merged = merge_ranges(seen.unionByName(offset_ranges(records)))
+        (
+            merged.select("*", F.lit(epoch).cast("long").alias("epoch"), F.lit(epoch % VERSIONS).alias("version"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self.path)
+        )
 
     def start(
         self,

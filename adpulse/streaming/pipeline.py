@@ -26,9 +26,10 @@ committed deltas (``read_store``).
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,7 +46,7 @@ from adpulse.schema import (
     USER_CLICKS_KEY,
 )
 from adpulse.streaming.board import PER_HOUR, TrendingBoard
-from adpulse.streaming.epochs import read_epochs, write_epoch, write_epochs
+from adpulse.streaming.epochs import no_rows, read_epochs, write_epoch, write_epochs
 from adpulse.streaming.ingest import start_clicks
 from adpulse.streaming.jdbc_store import JdbcStore
 from adpulse.streaming.published import PublishedTables
@@ -76,6 +77,9 @@ DELTA_KEYS = {
 }
 
 
+#: The feedback rule limits the clicks of a user on one ad and day.
+USER_DAY_AD = ["user_id", "day", "ad_id"]
+
 #: Selects rows of a table.
 Part = Callable[[DataFrame], DataFrame]
 
@@ -84,6 +88,14 @@ def whole(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _keep(rows: DataFrame, until: ExitStack) -> DataFrame:
+    """Compute ``rows`` once. Spark then knows their size, and sends small tables to the clicks instead of shuffling these."""
+    rows = rows.persist()
+    until.callback(rows.unpersist)
+    rows.count()
+    return rows
+
+
 @dataclass
 class StoreLayout:
     """Where one run of the job keeps its state and outputs.
@@ -199,73 +211,88 @@ class ClickJob:
 
     def process(self, clicks: DataFrame, epoch: int) -> None:
         """Apply one epoch of parsed clicks (RECORD_KEY, broker_time, six fields)."""
-        batched = counts.with_batch(clicks).persist()
+        batched = counts.with_batch(clicks).select(*RECORD_KEY, *CLICK_FIELDS, "batch").persist()
         try:
+            span = counts.with_day(batched).agg(
+                F.min("batch").alias("first"), F.max("batch").alias("last"), F.collect_set("day").alias("days")
+            ).first()
             # Spark runs an empty micro-batch when only the watermark moved; it changes nothing.
-            if not batched.isEmpty():
-                self._process(batched, epoch)
+            if span.last is not None:
+                self._process(batched, span, epoch)
         finally:
             batched.unpersist()
 
-    def _process(self, batched: DataFrame, epoch: int) -> None:
+    def _process(self, batched: DataFrame, span: Row, epoch: int) -> None:
+        with ExitStack() as kept:
+            self._apply(batched, span, epoch, lambda rows: _keep(rows, kept))
+
+    def _apply(self, batched: DataFrame, span: Row, epoch: int, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """One epoch's flags, admitted clicks and deltas; ``keep`` holds small tables that several steps read."""
         seed = self.seed()
         prior = self.flags(before=epoch)
-        # Only the (user, day, ad) groups this epoch touches can cross the threshold now,
-        # and only the folders of their days are read.
-        touched = counts.with_day(batched).select("user_id", "day", "ad_id").distinct()
-        days = [row.day for row in touched.select("day").distinct().collect()]
-        carried = self.carried_counts(epoch).where(F.col("day").isin(days))
-        carried = carried.join(touched, ["user_id", "day", "ad_id"], "left_semi")
-        new_flags = fraud.flag_users(batched, seed, self.threshold, prior_counts=carried, prior_flags=prior)
-        suspects = self._suspects(batched, carried, prior, epoch)
-        if suspects is not None:
-            history = self._arrived(epoch).drop("arrival_day").join(suspects, "user_id", "left_semi")
-            theirs = batched.select(*RECORD_KEY, *CLICK_FIELDS, "batch").join(suspects, "user_id", "left_semi")
-            moved = fraud.reflag_users(history.unionByName(theirs), prior, self.threshold)
-            new_flags = fraud.drop_blacklisted(new_flags, suspects).unionByName(moved)
+        counted = fraud.drop_blacklisted(fraud.drop_blacklisted(batched, seed), prior)
+        write_epoch(counts.count_by(counts.with_day(counted), USER_DAY_AD), self.layout.out("carry"), epoch, ("day",))
+        over, carried = self._over_threshold(span.days, epoch)
+        over = keep(over)
+        theirs = counts.with_day(batched).join(over, USER_DAY_AD, "left_semi").drop("day")
+        carried = carried.join(over, USER_DAY_AD, "left_semi").groupBy(*USER_DAY_AD).agg(
+            F.sum("click_count").alias("click_count"))
+        new_flags = fraud.flag_users(theirs, seed, self.threshold, prior_counts=carried, prior_flags=prior)
+
+        last = self.last_batch(before=epoch)
+        history = None
+        if last is not None and span.first < last:
+            suspects = keep(self._suspects(batched.where(F.col("batch") < last), over, prior))
+            if not suspects.isEmpty():
+                history = keep(self._arrived(epoch).drop("arrival_day").join(suspects, "user_id", "left_semi"))
+                theirs = batched.join(suspects, "user_id", "left_semi").select(*history.columns)
+                moved = fraud.reflag_users(history.unionByName(theirs), prior, self.threshold)
+                new_flags = fraud.drop_blacklisted(new_flags, suspects).unionByName(moved)
         write_epoch(new_flags, self.layout.out("flags"), epoch)
         all_flags = self.flags(before=epoch + 1)
 
-        carry = fraud.drop_blacklisted(fraud.drop_blacklisted(batched, seed), prior)
-        admitted = fraud.admit_clicks(batched, seed, all_flags).select(*RECORD_KEY, *CLICK_FIELDS, "batch")
+        admitted = fraud.admit_clicks(batched, seed, all_flags)
         arrival_day = F.floor(F.col("batch") / BATCHES_PER_DAY).alias("arrival_day")
+        mark = self.spark.range(1).select(F.lit(span.last).cast("long").alias("last_batch"))
         write_epochs([
-            (counts.count_by(counts.with_day(carry), ["user_id", "day", "ad_id"]), self.layout.out("carry"), ("day",)),
             (admitted.select("*", arrival_day), self.layout.out("admitted"), ("arrival_day",)),
-            (batched.agg(F.max("batch").alias("last_batch")), self.layout.out("marks")),
+            (mark, self.layout.out("marks")),
         ], epoch)
         admitted = read_epochs(self.spark, self.layout.out("admitted"), ADMITTED_SCHEMA).where(
             F.col("epoch") == epoch
         ).drop("epoch", "arrival_day")
         taken_back = None
-        if suspects is not None:
+        if history is not None:
             # Clicks admitted under the former flags, but not under the present ones.
             taken_back = history.join(prior.withColumnRenamed("since_batch", "_old"), "user_id", "left").where(
                 "_old is null or batch <= _old").drop("_old")
-            taken_back = taken_back.join(all_flags, "user_id").where("batch > since_batch").drop("since_batch").persist()
-        try:
-            self._write_deltas(admitted, taken_back, epoch)
-        finally:
-            if taken_back is not None:
-                taken_back.unpersist()
+            taken_back = keep(taken_back.join(all_flags, "user_id").where("batch > since_batch").drop("since_batch"))
+            if taken_back.isEmpty():
+                taken_back = None
+        self._write_deltas(admitted, taken_back, span, last, epoch)
 
-    def _suspects(self, batched: DataFrame, carried: DataFrame, prior: DataFrame, epoch: int) -> DataFrame | None:
-        """Users whose flag late clicks may set or move; None if no click is late."""
-        last = self.last_batch(before=epoch)
-        if last is None or batched.agg(F.min("batch")).first()[0] >= last:
-            return None
-        late = batched.where(F.col("batch") < last)
+    def _over_threshold(self, days: list, epoch: int) -> tuple[DataFrame, DataFrame]:
+        """The (user, day, ad) groups that this epoch adds to and that now have too many clicks, and the counts before it.
+
+        Few groups get there, so all later steps of the feedback rule read few clicks. Only the folders of ``days`` are read.
+        """
+        on_days = F.col("day").isin(days)
+        carried = self._state("carry", CARRY_SCHEMA, epoch).where(on_days)
+        added = read_epochs(self.spark, self.layout.out("carry"), CARRY_SCHEMA).where(F.col("epoch") == epoch)
+        totals = carried.withColumn("added", F.lit(0)).unionByName(
+            added.where(on_days).drop("epoch").withColumn("added", F.lit(1))
+        ).groupBy(*USER_DAY_AD).agg(F.sum("click_count").alias("n"), F.max("added").alias("added"))
+        return totals.where((F.col("n") > self.threshold) & (F.col("added") == 1)).select(*USER_DAY_AD), carried
+
+    def _suspects(self, late: DataFrame, over: DataFrame, prior: DataFrame) -> DataFrame:
+        """Users whose flag ``late`` clicks may set or move."""
         moved = late.join(prior, "user_id").where("batch <= since_batch").select("user_id")
-        keys = ["user_id", "day", "ad_id"]
-        totals = counts.count_by(counts.with_day(batched), keys).unionByName(carried).groupBy(*keys).agg(
-            F.sum("click_count").alias("n")
-        )
-        over = totals.where(F.col("n") > self.threshold).join(late.select("user_id"), "user_id", "left_semi")
-        over = fraud.drop_blacklisted(over, prior)
-        users = fraud.drop_blacklisted(moved.union(over.select("user_id")).distinct(), self.seed())
-        return users.checkpoint()
+        passed = late.join(over.select("user_id"), "user_id", "left_semi").select("user_id")
+        return fraud.drop_blacklisted(moved.union(passed).distinct(), self.seed())
 
-    def _write_deltas(self, admitted: DataFrame, taken_back: DataFrame | None, epoch: int) -> None:
+    def _write_deltas(
+        self, admitted: DataFrame, taken_back: DataFrame | None, span: Row, last: int | None, epoch: int
+    ) -> None:
         """Write what this epoch changes in each table, and apply it to the stores that follow."""
         def change(count, keys: list[str]) -> DataFrame:
             added = count(admitted)
@@ -282,10 +309,12 @@ class ClickJob:
         ]
         if self.with_user_clicks:
             # A trigger may cut a batch: earlier clicks of this epoch's batches take part.
-            first, last = admitted.agg(F.min("batch"), F.max("batch")).first()
-            earlier = self._arrived(epoch).where(F.col("batch").between(first, last))
-            if first is not None:
-                earlier = earlier.where(F.col("arrival_day").between(first // BATCHES_PER_DAY, last // BATCHES_PER_DAY))
+            earlier = no_rows(self.spark, ADMITTED_SCHEMA)
+            if last is not None and last >= span.first:
+                low, high = admitted.agg(F.min("batch"), F.max("batch")).first()
+                if low is not None:
+                    earlier = self._arrived(epoch).where(F.col("batch").between(low, high)).where(
+                        F.col("arrival_day").between(low // BATCHES_PER_DAY, high // BATCHES_PER_DAY))
             changes = fraud.single_click_changes(admitted, earlier)
             if taken_back is not None:
                 # A user's clicks of a batch go together, so each single one takes its count back.
@@ -326,15 +355,14 @@ class ClickJob:
 
     def _base(self, path: str | None, name: str) -> DataFrame:
         if path is None:
-            return self.spark.createDataFrame([], DELTA_SCHEMAS[name] if name != "top_ads" else
-                                              "day DATE, province STRING, ad_id STRING, "
-                                              "click_count BIGINT, rank INT")
+            return no_rows(self.spark, DELTA_SCHEMAS[name] if name != "top_ads" else
+                           "day DATE, province STRING, ad_id STRING, click_count BIGINT, rank INT")
         return self.spark.read.parquet(path)
 
     def _new(self, name: str, keys: list[str], with_deltas: bool) -> DataFrame:
         if with_deltas:
             return self._deltas(name, keys)
-        return self.spark.createDataFrame([], DELTA_SCHEMAS[name])
+        return no_rows(self.spark, DELTA_SCHEMAS[name])
 
     def user_clicks(self, with_deltas: bool = True, part: Part = whole) -> DataFrame:
         return merge.merge_counts(
@@ -363,9 +391,15 @@ class ClickJob:
         seeds = self.seed().select("user_id", F.lit(-1).cast("long").alias("since_batch"))
         return seeds.unionByName(self.flags())
 
-    def admitted(self) -> DataFrame:
-        clicks = read_epochs(self.spark, self.layout.out("admitted"), ADMITTED_SCHEMA).drop("epoch", "arrival_day")
-        return fraud.admit_clicks(clicks, self.seed().limit(0), self.flags())
+    def admitted(self, with_epoch: bool = False) -> DataFrame:
+        """Admitted clicks, if asked with the epoch that they arrived in."""
+        clicks = read_epochs(self.spark, self.layout.out("admitted"), ADMITTED_SCHEMA).drop("arrival_day")
+        return fraud.admit_clicks(clicks if with_epoch else clicks.drop("epoch"), self.seed().limit(0), self.flags())
+
+    def last_epoch(self) -> int:
+        """The last epoch that had clicks; -1 if none had."""
+        last = read_epochs(self.spark, self.layout.out("marks"), MARKS_SCHEMA).agg(F.max("epoch")).first()[0]
+        return -1 if last is None else last
 
     def preview(self, n: int = 10) -> None:
         """Print the first rows of the totals, the ranking and the trend."""

@@ -350,3 +350,16 @@ def test_trigger_inside_a_batch_raises_no_watermark(spark, tmp_path):
     assert [r.kafka_offset for r in job.late_clicks().collect()] == [6]
     assert sorted((r.minute, r.click_count) for r in job.trend().collect()) == [(0, 2), (1, 1), (30, 2)]
     assert sorted((r.minute, r.click_count) for r in job.trend(final_only=True).collect()) == [(0, 2), (1, 1)]
+
+
+def test_every_line_is_split_once(spark):
+    from adpulse.schema import RECORD_SCHEMA
+    from adpulse.sources.records import tag_records
+    from adpulse.streaming.ingest import accepted
+
+    # Made-up times: leading zeros are fine, signs, blanks and other digits are not.
+    times = ["1772539200000", "0001772539200000", "000", "0", "253402300799999", "253402300800000", "+5", "-0", " 5", "5\n", "٥", "9" * 30, ""]
+    rows = [("clk-events.live", 0, k, dt.datetime(2026, 3, 3, 12), None, f"{t}\t192.0.2.1\t7\t3\tArvell\tTolmar") for k, t in enumerate(times)]
+    clicks = accepted(tag_records(spark.createDataFrame(rows, RECORD_SCHEMA)))
+    assert sorted(r.kafka_offset for r in clicks.collect()) == [0, 1, 2, 3, 4]
+    assert clicks._jdf.queryExecution().optimizedPlan().toString().count("split(value") == 1
