@@ -22,6 +22,21 @@ def merge_counts(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFram
     return both.groupBy(*keys).agg(F.sum("click_count").cast("long").alias("click_count"))
 
 
+def merge_changes(stored: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """``merge_counts`` with new counts that are still spread over several ``changes`` of a key.
+
+    Changes that add up to zero count as no new count.
+    """
+    both = stored.select(*keys, F.col("click_count").alias("_old"), F.lit(None).cast("long").alias("_new"), F.lit(1).alias("_stored")) \
+        .unionByName(changes.select(*keys, F.lit(None).cast("long").alias("_old"), F.col("click_count").alias("_new"),
+                                    F.lit(0).alias("_stored")))
+    summed = both.groupBy(*keys).agg(
+        F.sum("_old").alias("_old"), F.coalesce(F.sum("_new"), F.lit(0)).alias("_new"), F.max("_stored").alias("_stored")
+    )
+    count = F.when(F.col("_new") == 0, F.col("_old")).otherwise(F.coalesce("_old", F.lit(0)) + F.col("_new"))
+    return summed.where("_stored = 1 or _new <> 0").select(*keys, count.cast("long").alias("click_count"))
+
+
 def upsert_points(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """New counts overwrite stored ones; untouched keys keep their largest stored count."""
     both = stored.select(*keys, F.col("click_count").alias("_old"), F.lit(None).cast("long").alias("_new")) \

@@ -359,21 +359,26 @@ class ClickJob:
                            "day DATE, province STRING, ad_id STRING, click_count BIGINT, rank INT")
         return self.spark.read.parquet(path)
 
+    def _changes_so_far(self, name: str, with_deltas: bool) -> DataFrame:
+        """The counts that each epoch added to a store table or took back, not yet summed."""
+        schema = DELTA_SCHEMAS[name]
+        return self._state(f"delta_{name}", schema, None) if with_deltas else no_rows(self.spark, schema)
+
     def _new(self, name: str, keys: list[str], with_deltas: bool) -> DataFrame:
         if with_deltas:
             return self._deltas(name, keys)
         return no_rows(self.spark, DELTA_SCHEMAS[name])
 
     def user_clicks(self, with_deltas: bool = True, part: Part = whole) -> DataFrame:
-        return merge.merge_counts(
+        return merge.merge_changes(
             part(self._base(self.layout.user_clicks_path, "user_clicks")),
-            part(self._new("user_clicks", USER_CLICKS_KEY, with_deltas)), USER_CLICKS_KEY,
+            part(self._changes_so_far("user_clicks", with_deltas)), USER_CLICKS_KEY,
         )
 
     def geo_totals(self, with_deltas: bool = True, part: Part = whole) -> DataFrame:
-        return merge.merge_counts(
+        return merge.merge_changes(
             part(self._base(self.layout.geo_totals_path, "geo_totals")),
-            part(self._new("geo_totals", GEO_TOTALS_KEY, with_deltas)), GEO_TOTALS_KEY,
+            part(self._changes_so_far("geo_totals", with_deltas)), GEO_TOTALS_KEY,
         )
 
     def top_ads(self, with_deltas: bool = True, part: Part = whole) -> DataFrame:

@@ -44,7 +44,9 @@ def restore_job(job: ClickJob, as_of: dt.datetime, root: str, reach: dt.timedelt
         restored.published = job.published.next_generation()
     arrived = F.timestamp_seconds(F.col("batch") * BATCH_SECONDS).alias("broker_time")
     clicks = job.admitted().where(F.col("batch") < int(cut)).select(*RECORD_KEY, arrived, *CLICK_FIELDS)
-    SeenOffsets(job.spark, restored.layout.out("offsets")).process(clicks, 0, restored.process)
+    # The old job admitted each record once, so none has to be looked up.
+    restored.process(clicks, 0)
+    SeenOffsets(job.spark, restored.layout.out("offsets")).process(clicks.select(*RECORD_KEY), 0)
     if restored.published is not None:
         restored.published.publish(restored, 0)  # if there was no click yet, only the stored history is left
     return restored

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from adpulse.schema import RECORD_SCHEMA
 from adpulse.sources.stream import read_click_stream
 from adpulse.streaming import published
+from adpulse.streaming.epochs import write_epoch
 from adpulse.streaming.jdbc_store import JdbcStore, create_statement, row_key, upsert_statements
 from adpulse.streaming.pipeline import ClickJob, StoreLayout
 from adpulse.streaming.published import TABLES, PublishedTables
@@ -150,3 +151,17 @@ def test_row_keys_compare_exact_text(spark):
     values = [("a", "b"), ("A", "b"), ("a ", "b"), ("a", None), (None, "a"), ("a,b", ""), ("a", ",b"), ("é", "b"), ("é", "b"), ("null", "b"), (None, "b")]
     keys = spark.createDataFrame(values, "x string, y string").select(row_key(["x", "y"]))
     assert keys.distinct().count() == len(values)
+
+
+def test_result_tables_are_summed_in_one_shuffle(spark, tables):
+    """Made-up changes of three epochs: one count is taken back, one meets a stored null."""
+    day = dt.date(2026, 3, 3)
+    job = ClickJob(spark, tables)
+    schema = "day date, ip string, user_id string, ad_id string, province string, city string, click_count long"
+    for epoch, rows in enumerate([[("7", 2), ("8", 1)], [("8", -1), ("9", 4)], [("7", 1)]]):
+        changes = [(day, "192.0.2.1", user, "3", "Arvell", "Tolmar", n) for user, n in rows]
+        write_epoch(spark.createDataFrame(changes, schema), job.layout.out("delta_user_clicks"), epoch)
+    table = job.user_clicks()
+    assert {(r.user_id, r.click_count) for r in table.collect()} == {("7", 3), ("9", 4), ("1", 4)}
+    plan = job.user_clicks()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
